@@ -246,7 +246,7 @@ def _components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     return labels.withColumnRenamed("label", "component")
 
 
-def _resolve_group(key, frame: pd.DataFrame) -> pd.DataFrame:
+def _resolve_group(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     """Replay one component's logins in order against its accounts (small, in one task)."""
     accounts = frame[frame["kind"] == "account"]
     by_ext: dict[str, dict] = {}

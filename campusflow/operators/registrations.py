@@ -253,7 +253,8 @@ def review_payments(
     status other than confirmed; the status in force is set by the latest decision
     before it (approve blocks, reject allows) or, with none, by the stored status.
     Each audit column is then taken from the last counted action that writes it.
-    Returns one row per registration with an eligible action.
+    Returns one row per registration with an eligible action; ``applied`` counts
+    the actions that took effect (0 when only refused submissions arrived).
     """
     owner = events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("__owner"))
     reg = regs.select(
@@ -283,21 +284,22 @@ def review_payments(
         ~F.coalesce(F.col("__status0").isin(*CONFIRMED), F.lit(False))
     )
     counts = F.when(F.col("action") == "submit", F.coalesce(utr != "", F.lit(False)) & unblocked).otherwise(True)
-    acts = acts.withColumn("__counts", counts).filter("__counts")
+    acts = acts.withColumn("__counts", counts)
 
+    counted = F.col("__counts")
     is_submit = F.col("action") == "submit"
     key = F.struct("ts", "id")
 
     def last_of(cond: Column, value: Column) -> Column:
         # The value of the latest counted action matching cond, wrapped so a NULL survives.
-        return F.max_by(F.struct(value.alias("v")), F.when(cond, key))
+        return F.max_by(F.struct(value.alias("v")), F.when(counted & cond, key))
 
     folded = acts.groupBy("registration_id").agg(
         F.first("__status0").alias("__status0"), F.first("__utr0").alias("__utr0"),
         F.first("__ptime0").alias("__ptime0"), F.first("__by0").alias("__by0"),
         F.first("__at0").alias("__at0"), F.first("__reason0").alias("__reason0"),
         F.first("__proof0").alias("__proof0"),
-        F.max_by("action", key).alias("__last"),
+        F.max_by("action", F.when(counted, key)).alias("__last"),
         last_of(is_submit, utr).alias("__utr"),
         last_of(is_submit, F.col("ts")).alias("__ptime"),
         last_of(is_submit, F.coalesce("__proof", F.lit(""))).alias("__proof"),
@@ -307,10 +309,11 @@ def review_payments(
             ~is_submit,
             F.when(F.col("action") == "reject", F.coalesce("reason", F.lit("Payment not verified"))),
         ).alias("__reason"),
-        F.count(F.lit(1)).cast("int").alias("applied"),
+        F.count_if(counted).cast("int").alias("applied"),
     )
     status = (
-        F.when(F.col("__last") == "submit", F.lit("payment_submitted"))
+        F.when(F.col("__last").isNull(), F.col("__status0"))
+        .when(F.col("__last") == "submit", F.lit("payment_submitted"))
         .when(F.col("__last") == "approve", F.lit("confirmed"))
         .otherwise(F.lit("rejected"))
     )
