@@ -301,7 +301,7 @@ def delete_events(spark: SparkSession, base: str, store: TableStore | None = Non
 DELETE_EVENTS_SQL = """
 WITH q AS (SELECT r.id, r.ts, r.actor_id, r.target_id FROM api_requests r
            WHERE r.kind = 'event_delete' AND r.target_id IS NOT NULL),
-j AS (SELECT q.*, e.organizer_id IS NOT NULL AND e.organizer_id = q.actor_id AS owned,
+j AS (SELECT q.*, coalesce(e.organizer_id = q.actor_id, false) AS owned,
         EXISTS (SELECT 1 FROM payments p WHERE p.event_id = q.target_id)
         OR EXISTS (SELECT 1 FROM payments p JOIN registrations r ON r.id = p.registration_id
                    WHERE r.event_id = q.target_id) AS blocked
