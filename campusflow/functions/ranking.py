@@ -106,3 +106,30 @@ def count_before(
         .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
         .drop(_PID, _ORD, "__offset", "__local", "__flag")
     )
+
+
+def last_before(
+    df: DataFrame,
+    value: str | Column,
+    order: Sequence[str | Column],
+    by: Sequence[str],
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add, per row, the last non-NULL ``value`` among earlier rows of its group."""
+    val = F.col(value) if isinstance(value, str) else value
+    keys = [_asc(c) for c in by] + [_asc(c) for c in order]
+    ranged = _ranged(df.withColumn("__val", val), keys, partitions)
+    # The last value seen in each partition's slice of a group, carried to later slices.
+    stats = ranged.groupBy(*by, _PID).agg(
+        F.max_by("__val", F.when(F.col("__val").isNotNull(), F.col(_ORD))).alias("__part_last")
+    )
+    before_part = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carry = stats.withColumn("__carry", F.last("__part_last", ignorenulls=True).over(before_part)).drop("__part_last")
+    local = Window.partitionBy(*by, _PID).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, -1)
+    seen = ranged.withColumn("__local", F.last("__val", ignorenulls=True).over(local))
+    return (
+        seen.join(carry, [*by, _PID], "inner")
+        .withColumn(name, F.coalesce("__local", "__carry"))
+        .drop(_PID, _ORD, "__val", "__local", "__carry")
+    )

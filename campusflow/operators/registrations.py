@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.functions.ranking import count_before
+from campusflow.functions.ranking import count_before, last_before
 from campusflow.functions.text import labelled_join, or_fallback, present, rupees_text, strip
 
 # Labels under which the registration form's fields are packed into the notes text.
@@ -275,11 +275,11 @@ def review_payments(
     else:
         acts = acts.withColumn("__proof", F.lit(None).cast("string"))
 
-    w = Window.partitionBy("registration_id").orderBy("ts", "id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     decision = F.when(F.col("action") != "submit", F.col("action"))
     utr = strip("utr_number")
-    acts = acts.withColumn("__prior", F.last(decision, ignorenulls=True).over(before))
+    # The decision in force before each action, carried over range partitions so a
+    # registration with very many actions is not sorted in one task.
+    acts = last_before(acts, decision, ["ts", "id"], ["registration_id"], "__prior")
     unblocked = F.when(F.col("__prior").isNotNull(), F.col("__prior") == "reject").otherwise(
         ~F.coalesce(F.col("__status0").isin(*CONFIRMED), F.lit(False))
     )

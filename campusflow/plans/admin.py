@@ -33,8 +33,7 @@ def seed_users_by_email(spark: SparkSession, base: str, store: TableStore | None
     t = Tables(spark, base)
     store = _store(spark, store)
     seeded = AC.seed_users_by_email(t.users, t.api_requests)
-    store.write("seeded_users", seeded, "seed_users_by_email")
-    seeded = store.read("seeded_users", "seed_users_by_email")
+    seeded = store.stage("seeded_users", seeded, "seed_users_by_email")
     new_users = seeded.filter(F.col("source") == "incoming").join(
         t.api_requests.select(F.col("id").alias("request_id"), "ts"), "request_id", "inner"
     ).select(
@@ -64,8 +63,7 @@ def intake_accounts(spark: SparkSession, base: str, store: TableStore | None = N
     t = Tables(spark, base)
     store = _store(spark, store)
     decided = AC.intake_accounts(t.api_requests, t.users)
-    store.write("signup_decisions", decided, "intake_accounts")
-    decided = store.read("signup_decisions", "intake_accounts")
+    decided = store.stage("signup_decisions", decided, "intake_accounts")
     created = decided.filter(F.col("outcome") == "created").withColumn("id", stable_id("account", "request_id"))
     users = created.select(
         "id", "email", "name", F.lit(None).cast("string").alias("avatar_url"), F.lit("local").alias("auth_provider"),
@@ -113,8 +111,7 @@ def upsert_profiles(spark: SparkSession, base: str, store: TableStore | None = N
     t = Tables(spark, base)
     store = _store(spark, store)
     merged = AC.upsert_profiles(t.api_requests, t.users, t.user_profiles)
-    store.write("profile_merges", merged, "upsert_profiles")
-    merged = store.read("profile_merges", "upsert_profiles")
+    merged = store.stage("profile_merges", merged, "upsert_profiles")
     changed = merged.withColumnRenamed("user_id", "__uid")
     old = t.user_profiles
     kept = old.join(changed.select("__uid"), old["user_id"] == F.col("__uid"), "left_anti")
@@ -174,8 +171,7 @@ def merge_accounts(spark: SparkSession, base: str, store: TableStore | None = No
         *[b.getItem(c).alias(c) for c in AC.SEED_FILL_ONLY],
     ), F.struct("ts", "id")).alias("s")).select("email", "s.*")
     merged = AC.merge_accounts(t.users, t.user_profiles, seeds)
-    store.write("merged_accounts", merged, "merge_accounts")
-    return store.read("merged_accounts", "merge_accounts")
+    return store.stage("merged_accounts", merged, "merge_accounts")
 
 
 def resolve_identities(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
@@ -183,8 +179,7 @@ def resolve_identities(spark: SparkSession, base: str, store: TableStore | None
     t = Tables(spark, base)
     store = _store(spark, store)
     resolved = AC.resolve_identities(t.api_requests, t.users)
-    store.write("identity_logins", resolved, "resolve_identities")
-    resolved = store.read("identity_logins", "resolve_identities")
+    resolved = store.stage("identity_logins", resolved, "resolve_identities")
     store.write("users", AC.users_after_logins(t.users, resolved), "resolve_identities")
     new_profiles = resolved.filter(F.col("outcome") == "created").select(*[
         (F.col("user_id") if f.name == "user_id" else F.lit(False) if f.name == "verified"
@@ -200,8 +195,7 @@ def link_identities(spark: SparkSession, base: str, store: TableStore | None = N
     t = Tables(spark, base)
     store = _store(spark, store)
     links = AC.link_identities(t.api_requests, t.users)
-    store.write("identity_links", links, "link_identities")
-    links = store.read("identity_links", "link_identities")
+    links = store.stage("identity_links", links, "link_identities")
     store.write("users", AC.users_after_links(t.users, links), "link_identities")
     return links.select("request_id", "user_id", "outcome")
 
@@ -211,8 +205,7 @@ def intake_events(spark: SparkSession, base: str, store: TableStore | None = Non
     t = Tables(spark, base)
     store = _store(spark, store)
     decided = EA.intake_events(t.api_requests, approval_status(t.settings))
-    store.write("event_intake", decided, "intake_events")
-    decided = store.read("event_intake", "intake_events")
+    decided = store.stage("event_intake", decided, "intake_events")
     store.write("campus_events", t.campus_events.unionByName(EA.new_event_rows(decided)), "intake_events")
     return decided.select(
         "request_id", "outcome", "missing", "organizer_id", "name", "event_type", "max_registrations", "is_paid",
@@ -225,8 +218,7 @@ def intake_events_legacy(spark: SparkSession, base: str, store: TableStore | Non
     t = Tables(spark, base)
     store = _store(spark, store)
     decided = EA.intake_events_legacy(t.api_requests, t.user_profiles)
-    store.write("event_intake_legacy", decided, "intake_events_legacy")
-    decided = store.read("event_intake_legacy", "intake_events_legacy")
+    decided = store.stage("event_intake_legacy", decided, "intake_events_legacy")
     store.write("campus_events", t.campus_events.unionByName(EA.new_event_rows(decided)), "intake_events_legacy")
     return decided.select(
         "request_id", "outcome", "missing", "status", "max_registrations", "registration_fee",
@@ -260,9 +252,8 @@ def patch_events(spark: SparkSession, base: str, store: TableStore | None = None
     t = Tables(spark, base)
     store = _store(spark, store)
     winners, verdicts = EA.patch_events(t.api_requests, t.campus_events)
-    store.write("event_patches", winners, "patch_events")
+    winners = store.stage("event_patches", winners, "patch_events")
     store.write("event_patch_verdicts", verdicts, "patch_events")
-    winners = store.read("event_patches", "patch_events")
     store.write("campus_events", EA.events_after_patches(t.campus_events, winners), "patch_events")
     return winners
 
@@ -286,8 +277,7 @@ def delete_events(spark: SparkSession, base: str, store: TableStore | None = Non
     t = Tables(spark, base)
     store = _store(spark, store)
     decided = EA.delete_events(t.api_requests, t.campus_events, t.registrations, t.team_members, t.payments)
-    store.write("event_deletions", decided, "delete_events")
-    decided = store.read("event_deletions", "delete_events")
+    decided = store.stage("event_deletions", decided, "delete_events")
     gone = decided.filter(F.col("outcome") == "deleted").select(F.col("event_id").alias("id"))
     events = t.campus_events.join(gone, "id", "left_anti")
     regs = t.registrations.join(gone.withColumnRenamed("id", "event_id"), "event_id", "left_anti")
@@ -321,8 +311,7 @@ def approve_events(spark: SparkSession, base: str, store: TableStore | None = No
     t = Tables(spark, base)
     store = _store(spark, store)
     decided = EA.approve_events(t.api_requests, t.users, t.campus_events)
-    store.write("event_approvals", decided, "approve_events")
-    decided = store.read("event_approvals", "approve_events")
+    decided = store.stage("event_approvals", decided, "approve_events")
     changes = decided.filter(F.col("outcome") == "approved").select(
         F.col("event_id").alias("id"), F.lit("active").alias("status"), "updated_at"
     ).distinct()
@@ -347,8 +336,7 @@ def reassign_events(spark: SparkSession, base: str, store: TableStore | None = N
     t = Tables(spark, base)
     store = _store(spark, store)
     moved = EA.reassign_events(t.api_requests, t.campus_events)
-    store.write("event_reassignments", moved, "reassign_events")
-    moved = store.read("event_reassignments", "reassign_events")
+    moved = store.stage("event_reassignments", moved, "reassign_events")
     store.write("campus_events", rows_with_changes(t.campus_events, moved.withColumnRenamed("event_id", "id"), "id", ["organizer_id"]), "reassign_events")
     return moved
 

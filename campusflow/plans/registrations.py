@@ -19,8 +19,7 @@ def admit_registrations(spark: SparkSession, base: str, store: TableStore | None
     t = Tables(spark, base)
     store = store or TableStore.default(spark)
     decisions = R.admit_registrations(t.attempts, t.campus_events, t.registrations)
-    store.write("admission_decisions", decisions, "admit_registrations")
-    decided = store.read("admission_decisions", "admit_registrations")
+    decided = store.stage("admission_decisions", decisions, "admit_registrations")
     new_rows = R.accepted_registrations(decided)
     store.write("registrations", t.registrations.unionByName(new_rows), "admit_registrations")
     return decided.select(
@@ -139,8 +138,7 @@ def review_payments(spark: SparkSession, base: str, store: TableStore | None = N
     store = store or TableStore.default(spark)
     proofs = R.extract_payment_proofs(t.payment_actions)
     folded = R.review_payments(t.registrations, t.payment_actions, t.campus_events, proofs)
-    store.write("payment_reviews", folded, "review_payments")
-    reviewed = store.read("payment_reviews", "review_payments")
+    reviewed = store.stage("payment_reviews", folded, "review_payments")
     changed = ["payment_status", "utr_number", "payment_time", "approved_by", "approved_at",
                "rejection_reason", "payment_screenshot"]
     nxt = R.rows_with_changes(t.registrations, reviewed.withColumnRenamed("registration_id", "id"), "id", changed)

@@ -41,6 +41,16 @@ class TableStore:
         ).text(self._manifest(table))
         return path
 
+    def stage(self, table: str, df: DataFrame, version: str) -> DataFrame:
+        """Write an intermediate result without publishing it, and read it back.
+
+        Later steps read the written rows instead of recomputing them, and a lost
+        executor recomputes from these files rather than from the raw logs.
+        """
+        path = self.path(table, version)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def current_version(self, table: str) -> str | None:
         try:
             row = self.spark.read.text(self._manifest(table)).first()

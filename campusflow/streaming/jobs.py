@@ -196,8 +196,7 @@ def stream_admissions(spark: SparkSession, base: str, root: str | None = None, r
         regs = store.read("registrations", _label(last)) if last is not None else t.registrations
         label = _label(batch_id)
         decisions = R.admit_registrations(batch, t.campus_events, regs)
-        store.write("admission_decisions", decisions, label)
-        decided = store.read("admission_decisions", label)
+        decided = store.stage("admission_decisions", decisions, label)
         store.write("registrations", regs.unionByName(R.accepted_registrations(decided)), label)
         ledger.mark(batch_id)
 

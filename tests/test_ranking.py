@@ -43,3 +43,19 @@ def test_count_before(spark, parts):
     pdf = pd.DataFrame(rows, columns=["g", "t", "id", "flag"]).sort_values(["g", "t", "id"])
     pdf["before"] = pdf.groupby("g")["flag"].cumsum() - pdf["flag"].astype(int)
     assert got == dict(zip(pdf["id"], pdf["before"]))
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_last_before(spark, parts):
+    from campusflow.functions.ranking import last_before
+
+    rows, df = _data(spark, 12)
+    value = F.when(F.col("flag"), F.col("id"))
+    got = {r["id"]: r["prev"] for r in last_before(df, value, ["t", "id"], ["g"], "prev", partitions=parts).collect()}
+    want = {}
+    last = {}
+    for g, t, i, flag in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        want[i] = last.get(g)
+        if flag:
+            last[g] = i
+    assert got == want
