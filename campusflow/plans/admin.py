@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from campusflow.operators import accounts as AC
 from campusflow.operators import event_admin as EA
 from campusflow.operators import lifecycle as L
-from campusflow.operators.audit import check_constraints
+from campusflow.operators.audit import DOMAINS, PRIMARY_KEYS, REFERENCES, UNIQUE, check_constraints
 from campusflow.operators.payments import approval_status
 from campusflow.operators.registrations import rows_with_changes, stable_id
-from campusflow.sources.schemas import USER_PROFILES
+from campusflow.sources.schemas import REQUIRED, SCHEMAS, USER_PROFILES
 from campusflow.sources.store import TableStore
 from campusflow.sources.tables import Tables
 
@@ -408,3 +408,91 @@ def audit_constraints(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     names = ["users", "user_profiles", "campus_events", "registrations", "team_members", "payments"]
     return check_constraints({n: t[n] for n in names})
+
+
+def _audit_sql() -> str:
+    parts = []
+
+    def first(table: str) -> str:
+        return SCHEMAS[table].fields[0].name
+
+    for table, key in PRIMARY_KEYS.items():
+        parts.append(
+            f"SELECT '{table}' AS table_name, 'pk' AS rule, '{key}' AS column_name, min(CAST({first(table)} AS VARCHAR)) AS row_id, "
+            f"CAST({key} AS VARCHAR) AS value FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"
+        )
+    for table, groups in UNIQUE.items():
+        for cols in groups:
+            filled = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+            value = " || ',' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+            parts.append(
+                f"SELECT '{table}', 'unique', '{','.join(cols)}', min(CAST({first(table)} AS VARCHAR)), {value} "
+                f"FROM {table} WHERE {filled} GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+            )
+    for table, cols in REQUIRED.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{table}', 'not_null', '{c}', CAST({first(table)} AS VARCHAR), NULL FROM {table} WHERE {c} IS NULL"
+            )
+    for (table, c), allowed in DOMAINS.items():
+        values = ", ".join(f"'{v}'" for v in allowed)
+        parts.append(
+            f"SELECT '{table}', 'enum', '{c}', CAST({first(table)} AS VARCHAR), CAST({c} AS VARCHAR) FROM {table} "
+            f"WHERE {c} IS NOT NULL AND {c} NOT IN ({values})"
+        )
+    for table, c, target in REFERENCES:
+        parts.append(
+            f"SELECT '{table}', 'fk', '{c}', CAST({first(table)} AS VARCHAR), CAST({c} AS VARCHAR) FROM {table} "
+            f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT id FROM {target} WHERE id IS NOT NULL)"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+AUDIT_CONSTRAINTS_SQL = _audit_sql()
+
+INTAKE_EVENTS_SQL = """
+WITH q AS (
+  SELECT id, actor_id, body,
+    list_filter([
+      CASE WHEN trim(coalesce(body['name'], '')) = '' THEN 'name' END,
+      CASE WHEN trim(coalesce(body['event_type'], '')) = '' THEN 'event_type' END,
+      CASE WHEN trim(coalesce(body['college'], '')) = '' THEN 'college' END,
+      CASE WHEN trim(coalesce(body['city'], '')) = '' THEN 'city' END,
+      CASE WHEN trim(coalesce(body['event_date'], '')) = '' THEN 'event_date' END,
+      CASE WHEN NOT coalesce(TRY_CAST(trim(body['max_registrations']) AS DOUBLE) > 0, false) THEN 'max_registrations' END
+    ], lambda x: x IS NOT NULL) AS missing_list,
+    coalesce(body['is_paid'] = 'true', false) AS paid
+  FROM api_requests WHERE kind = 'event_create'),
+v AS (
+  SELECT *,
+    TRY_CAST(trim(body['max_registrations']) AS INTEGER) AS cap,
+    CASE WHEN paid THEN TRY_CAST(trim(CASE WHEN coalesce(body['registration_fee'], '') = '' THEN '0' ELSE body['registration_fee'] END) AS BIGINT) ELSE 0 END AS fee,
+    CASE WHEN coalesce(body['min_team_size'], '') = '' OR coalesce(TRY_CAST(trim(body['min_team_size']) AS DOUBLE) = 0, false) THEN 1
+         ELSE TRY_CAST(trim(body['min_team_size']) AS INTEGER) END AS tmin,
+    CASE WHEN coalesce(body['max_team_size'], '') = '' OR coalesce(TRY_CAST(trim(body['max_team_size']) AS DOUBLE) = 0, false) THEN 4
+         ELSE TRY_CAST(trim(body['max_team_size']) AS INTEGER) END AS tmax,
+    CASE WHEN coalesce(body['mode'], '') = '' OR coalesce(TRY_CAST(trim(body['mode']) AS DOUBLE) = 0, false) THEN 'Offline' ELSE body['mode'] END AS mode,
+    CASE WHEN coalesce(body['participation_type'], '') = '' OR coalesce(TRY_CAST(trim(body['participation_type']) AS DOUBLE) = 0, false) THEN 'individual'
+         ELSE body['participation_type'] END AS ptype,
+    TRY_CAST(body['event_date'] AS TIMESTAMPTZ) AS edate
+  FROM q),
+o AS (
+  SELECT *, CASE WHEN len(missing_list) > 0 THEN 'rejected'
+                 WHEN cap IS NULL OR fee IS NULL OR tmin IS NULL OR tmax IS NULL OR edate IS NULL THEN 'error'
+                 ELSE 'created' END AS outcome FROM v),
+s AS (SELECT CASE WHEN json_valid(value) AND json_extract_string(value, '$.mode') = 'active' THEN 'active'
+                  ELSE 'pending_review' END AS status FROM settings WHERE key = 'event_approval_mode')
+SELECT id AS request_id, outcome, CASE WHEN outcome = 'rejected' THEN array_to_string(missing_list, ', ') END AS missing,
+  CASE WHEN outcome = 'created' THEN actor_id END AS organizer_id,
+  CASE WHEN outcome = 'created' THEN body['name'] END AS name,
+  CASE WHEN outcome = 'created' THEN body['event_type'] END AS event_type,
+  CASE WHEN outcome = 'created' THEN cap END AS max_registrations,
+  CASE WHEN outcome = 'created' THEN paid END AS is_paid,
+  CASE WHEN outcome = 'created' THEN fee END AS registration_fee,
+  CASE WHEN outcome = 'created' THEN mode END AS mode,
+  CASE WHEN outcome = 'created' THEN ptype END AS participation_type,
+  CASE WHEN outcome = 'created' THEN tmin END AS min_team_size,
+  CASE WHEN outcome = 'created' THEN tmax END AS max_team_size,
+  CASE WHEN outcome = 'created' THEN coalesce((SELECT status FROM s), 'pending_review') END AS status
+FROM o
+"""

@@ -86,9 +86,13 @@ class Tables:
 
 
 def null_cells(df: DataFrame) -> Column:
-    """Total NULL cells over all top-level columns; a NULL list or map counts once."""
-    terms = [F.count_if(F.col(f"`{c}`").isNull()) for c in df.columns]
-    return reduce(lambda a, b: a + b, terms).cast("bigint")
+    """Total NULL cells over all top-level columns; a NULL list or map counts once.
+
+    Each row's NULLs are added up first, so the aggregate keeps one running sum
+    however wide the table is.
+    """
+    per_row = reduce(lambda a, b: a + b, [F.col(f"`{c}`").isNull().cast("int") for c in df.columns])
+    return F.coalesce(F.sum(per_row), F.lit(0)).cast("bigint")
 
 
 def table_profile(name: str, df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from campusflow.sources.schemas import SCHEMAS
@@ -36,11 +37,15 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, np.ndarray):
+        return tuple(_norm_value(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (bytes, str)):
         try:
             return v.item()
         except (ValueError, AttributeError):
             pass
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
