@@ -25,6 +25,18 @@ def _b(key: str) -> Column:
     return F.col("body").getItem(key)
 
 
+def insert_absent(target: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Idempotent load: rows of ``incoming`` whose keys are new, the first per key by ``order``.
+
+    Existing rows win; running again with the result as ``target`` adds nothing.
+    Returns only the rows to add.
+    """
+    fresh = incoming.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    others = [c for c in fresh.columns if c not in keys]
+    first = fresh.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("__w"))
+    return first.select(*keys, *[F.col(f"__w.{c}").alias(c) for c in others])
+
+
 def seed_users_by_email(users: DataFrame, requests: DataFrame) -> DataFrame:
     """Idempotent bulk insert of accounts from signup requests, keyed by exact email.
 
@@ -34,13 +46,9 @@ def seed_users_by_email(users: DataFrame, requests: DataFrame) -> DataFrame:
     incoming = requests.filter(F.col("kind") == "signup").select(
         "id", "ts", _b("email").alias("email"), _b("name").alias("name"), _b("role").alias("role")
     ).filter(present("email"))
-    fresh = incoming.join(users.select("email"), "email", "left_anti")
-    winners = fresh.groupBy("email").agg(
-        F.min_by(F.struct("id", "name", "role"), F.struct("ts", "id")).alias("__w")
-    ).select(
-        "email", stable_id("account", F.col("__w.id")).alias("id"), F.col("__w.name").alias("name"),
-        F.col("__w.role").alias("role"), F.lit("incoming").alias("source"),
-        F.col("__w.id").alias("request_id"),
+    winners = insert_absent(users, incoming, ["email"], ["ts", "id"]).select(
+        "email", stable_id("account", F.col("id")).alias("id"), "name", "role",
+        F.lit("incoming").alias("source"), F.col("id").alias("request_id"),
     )
     existing = users.select(
         "email", "id", "name", "role", F.lit("existing").alias("source"),
@@ -49,18 +57,36 @@ def seed_users_by_email(users: DataFrame, requests: DataFrame) -> DataFrame:
     return existing.unionByName(winners)
 
 
-def intake_accounts(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Validate signups; the earliest valid signup per free email creates the account."""
+def intake_accounts(requests: DataFrame, users: DataFrame, legacy: bool = False) -> DataFrame:
+    """Validate signups; the earliest valid signup per free email creates the account.
+
+    Current rules require name, email, college and city, and an email is taken by
+    any account. Older rules require both names of a student or the college name,
+    email, city and state of an organizer, and an email is only taken within a role.
+    """
     reqs = requests.filter(F.col("kind") == "signup").select(
         F.col("id").alias("request_id"), "ts",
         F.when(_b("role") == "organizer", F.lit("organizer")).otherwise(F.lit("student")).alias("role"),
         _b("email").alias("email"), _b("name").alias("name"), _b("college").alias("college"),
         _b("city").alias("city"), _b("phone").alias("phone"), _b("organization").alias("organization"),
+        _b("first_name").alias("first_name"), _b("last_name").alias("last_name"),
+        _b("college_name").alias("college_name"), _b("state").alias("state"),
     )
-    complete = present("name") & present("email") & present("college") & present("city")
-    taken = users.select("email").distinct().withColumn("__taken", F.lit(True))
-    valid = reqs.filter(complete).join(taken, "email", "left").filter(F.col("__taken").isNull())
-    firsts = valid.groupBy("email").agg(F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id"))
+    if legacy:
+        student_ok = present("first_name") & present("last_name") & present("email") & present("college") & present("city")
+        org_ok = present("college_name") & present("email") & present("city") & present("state")
+        complete = F.when(F.col("role") == "organizer", org_ok).otherwise(student_ok)
+        reqs = reqs.withColumn(
+            "name", F.when(F.col("role") == "organizer", F.col("college_name"))
+            .otherwise(F.concat_ws(" ", "first_name", "last_name"))
+        ).withColumn("college", F.coalesce("college", "college_name"))
+        scope = ["email", "role"]
+    else:
+        complete = present("name") & present("email") & present("college") & present("city")
+        scope = ["email"]
+    taken = users.select(*scope).distinct().withColumn("__taken", F.lit(True))
+    valid = reqs.filter(complete).join(taken, scope, "left").filter(F.col("__taken").isNull())
+    firsts = valid.groupBy(*scope).agg(F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id"))
     firsts = firsts.select("request_id", F.lit(True).alias("__first"))
     rows = reqs.join(firsts, "request_id", "left")
     outcome = (

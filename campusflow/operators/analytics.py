@@ -190,25 +190,60 @@ def user_directory(users: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def event_details(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Every event of a known organizer with that organizer's name and email."""
+def event_details(
+    events: DataFrame, users: DataFrame, profiles: DataFrame | None = None,
+    regs: DataFrame | None = None, legacy: bool = False,
+) -> DataFrame:
+    """Every event of a known organizer with that organizer's name and email.
+
+    ``legacy`` gives the older detail view instead: the organizer's name, verified
+    flag and UPI id, and the event's live registration counts.
+    """
     org = users.select(
         F.col("id").alias("organizer_id"),
         F.col("name").alias("organizer_name"),
         F.col("email").alias("organizer_email"),
     )
-    return events.join(org, "organizer_id", "inner").select(
-        "id", "name", "event_type", "college", "city", "event_date", "status",
-        "registration_fee", "views", "organizer_id", "organizer_name", "organizer_email",
+    if not legacy:
+        return events.join(org, "organizer_id", "inner").select(
+            "id", "name", "event_type", "college", "city", "event_date", "status",
+            "registration_fee", "views", "organizer_id", "organizer_name", "organizer_email",
+        )
+    prof = profiles.select(
+        F.col("user_id").alias("organizer_id"),
+        F.coalesce("verified", F.lit(False)).alias("organizer_verified"),
+        F.col("upi_id").alias("organizer_upi_id"),
+    )
+    counts = registration_counts(regs).withColumnRenamed("event_id", "id")
+    return (
+        events.join(org, "organizer_id", "inner")
+        .join(prof, "organizer_id", "left")
+        .join(counts, "id", "left")
+        .fillna(0, subset=["reg_count", "confirmed_count", "pending_count"])
+        .select(
+            "id", "name", "event_type", "college", "city", "event_date", "status", "registration_fee",
+            "views", "organizer_id", "organizer_name",
+            F.coalesce("organizer_verified", F.lit(False)).alias("organizer_verified"),
+            "organizer_upi_id", "reg_count", "confirmed_count", "pending_count",
+        )
     )
 
 
-def organizer_events(events: DataFrame) -> DataFrame:
-    """Each organizer's events in any status, newest first, with the stored counter."""
+def organizer_events(events: DataFrame, regs: DataFrame | None = None, legacy: bool = False) -> DataFrame:
+    """Each organizer's events in any status, newest first.
+
+    ``reg_count`` is the stored counter, or with ``legacy`` the live count of
+    registrations in any status.
+    """
     ev = events.select(
         "organizer_id", F.col("id").alias("event_id"), "name", "status", "created_at",
         F.col("current_registrations").alias("reg_count"),
     )
+    if legacy:
+        live = regs.groupBy("event_id").agg(F.count(F.lit(1)).cast("int").alias("__live"))
+        ev = ev.join(live, "event_id", "left").withColumn(
+            "reg_count", F.coalesce("__live", F.lit(0)).cast("int")
+        ).drop("__live")
     return with_position(ev, [F.col("created_at").desc_nulls_last(), "event_id"], by=["organizer_id"])
 
 
@@ -283,9 +318,19 @@ def outstanding_payments(regs: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def organizer_registrations(
-    regs: DataFrame, users: DataFrame, profiles: DataFrame, events: DataFrame
+    regs: DataFrame, users: DataFrame, profiles: DataFrame, events: DataFrame,
+    event_id: str | None = None, status: str | None = None, registration_id: str | None = None,
 ) -> DataFrame:
-    """Registrations with student and event, form values falling back to the profile."""
+    """Registrations with student and event, form values falling back to the profile.
+
+    The optional filters keep one event, one payment status or one registration.
+    """
+    if event_id:
+        regs = regs.filter(F.col("event_id") == event_id)
+    if status:
+        regs = regs.filter(F.col("payment_status") == status)
+    if registration_id:
+        regs = regs.filter(F.col("id") == registration_id)
     students = users.select(
         F.col("id").alias("student_id"),
         F.col("name").alias("student_name"),
@@ -373,14 +418,19 @@ def registration_funnel(
 ) -> DataFrame:
     """Per event: views, attempts, attempting students, registrations, confirmed."""
     views = _distinct_count(view_log, "event_id", "id", "views")
-    tries = _distinct_count(attempts, "event_id", "id", "attempts")
-    people = _distinct_count(attempts, "event_id", "student_id", "attempting_students")
+    per_student = (
+        attempts.select("id", "event_id", "student_id").dropDuplicates(["id"])
+        .groupBy("event_id", "student_id").agg(F.count(F.lit(1)).alias("n"))
+    )
+    tries = per_student.groupBy("event_id").agg(
+        F.sum("n").cast("bigint").alias("attempts"), F.count("student_id").alias("attempting_students")
+    )
     counts = regs.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("registrations"),
         F.count_if(_is("payment_status", *CONFIRMED)).alias("confirmed"),
     )
     out = events.select(F.col("id").alias("event_id"))
-    for part in (views, tries, people, counts):
+    for part in (views, tries, counts):
         out = out.join(part, "event_id", "left")
     cols = ["views", "attempts", "attempting_students", "registrations", "confirmed"]
     return _zero(out, cols).select("event_id", *cols)
@@ -421,26 +471,22 @@ def payment_review_backlog(events: DataFrame, regs: DataFrame, as_of: str) -> Da
 
 
 def daily_views_by_event(events: DataFrame, view_log: DataFrame) -> DataFrame:
-    """Per known event and UTC day: distinct views, signed-in viewers and anonymous views."""
+    """Per known event and UTC day: distinct views, signed-in viewers and anonymous views.
+
+    Views are deduplicated by id, counted per (event, day, viewer) and then rolled up
+    per (event, day): one chain of shuffles, each keyed finely enough that one popular
+    event is spread over many tasks.
+    """
     views = (
-        view_log.select("id", "event_id", "viewer_id", F.to_date("ts").alias("day"))
+        view_log.join(events.select(F.col("id").alias("event_id")), "event_id", "left_semi")
+        .select("id", "event_id", "viewer_id", F.to_date("ts").alias("day"))
         .dropDuplicates(["id"])
-        .join(events.select(F.col("id").alias("event_id")), "event_id", "left_semi")
-    )
-    totals = views.groupBy("event_id", "day").agg(
-        F.count(F.lit(1)).alias("views"),
-        F.count_if(F.col("viewer_id").isNull()).alias("anonymous"),
     )
-    viewers = (
-        views.filter(F.col("viewer_id").isNotNull())
-        .select("event_id", "day", "viewer_id")
-        .distinct()
-        .groupBy("event_id", "day")
-        .agg(F.count(F.lit(1)).alias("viewers"))
-    )
-    return (
-        totals.join(viewers, ["event_id", "day"], "left")
-        .select("event_id", "day", "views", F.coalesce("viewers", F.lit(0)).alias("viewers"), "anonymous")
+    per_viewer = views.groupBy("event_id", "day", "viewer_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_viewer.groupBy("event_id", "day").agg(
+        F.sum("n").cast("bigint").alias("views"),
+        F.count("viewer_id").alias("viewers"),
+        F.coalesce(F.sum(F.when(F.col("viewer_id").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("anonymous"),
     )
 
 
