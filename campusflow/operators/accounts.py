@@ -250,12 +250,13 @@ RESOLVED_SCHEMA = (
 def _components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Connected components of an undirected edge list ``(a, b)``: ``node``, ``component``.
 
-    Smallest-label propagation; each round is one join and aggregate, and the loop
-    stops when no label moves. People rarely share an email or provider id, so
-    components are tiny and this settles in a few rounds.
+    Smallest-label propagation: each round is one join and aggregate over the edges,
+    checkpointed, and the loop stops when no label moved. Keys are emails and provider
+    ids, which people rarely share, so components are tiny and this settles in a few
+    rounds.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
+    both = both.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint(eager=True)
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
     labels = labels.checkpoint(eager=True)
     for _ in range(max_rounds):
@@ -263,59 +264,67 @@ def _components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
             F.min("label").alias("pulled")
         )
         nxt = labels.join(pulled.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("pulled", "label")).alias("label")
+            "node", F.least("label", F.coalesce("pulled", "label")).alias("label"),
+            (F.coalesce(F.col("pulled"), F.col("label")) < F.col("label")).alias("moved"),
         ).checkpoint(eager=True)
-        moved = nxt.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if moved == 0:
+        labels = nxt.drop("moved")
+        if nxt.filter("moved").limit(1).count() == 0:
             break
     return labels.withColumnRenamed("label", "component")
 
 
-def _resolve_group(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component's logins in order against its accounts (small, in one task)."""
-    accounts = frame[frame["kind"] == "account"]
-    by_ext: dict[str, dict] = {}
-    by_email: dict[str, dict] = {}
-    for rec in accounts.to_dict("records"):
-        acct = {"id": rec["user_id"], "external_id": rec["external_id"], "avatar_url": rec["avatar_url"],
-                "role": rec["role"], "email": rec["email"]}
-        if acct["external_id"] is not None:
-            by_ext.setdefault(acct["external_id"], acct)
-        if acct["email"] is not None:
-            by_email.setdefault(acct["email"], acct)
-    out = []
-    logins = frame[frame["kind"] == "login"].sort_values(["ts", "request_id"])
-    for rec in logins.to_dict("records"):
-        email, ext = rec["email"], rec["external_id"]
-        if email is None or email == "":
-            out.append((rec["request_id"], "no_email", None, None, None, None, None, None, rec["ts"]))
-            continue
-        acct = by_ext.get(ext) if ext is not None else None
-        if acct is None:
-            acct = by_email.get(email)
-        if acct is not None and acct["external_id"] is None:
-            acct["external_id"] = ext
-            if acct["avatar_url"] is None:
-                acct["avatar_url"] = rec["avatar_url"]
-            if ext is not None:
-                by_ext.setdefault(ext, acct)
-            outcome = "linked"
-        elif acct is not None:
-            outcome = "matched"
-        else:
-            role = rec["role"] if rec["role"] in ("student", "organizer") else "student"
-            acct = {"id": rec["new_id"], "external_id": ext, "avatar_url": rec["avatar_url"],
-                    "role": role, "email": email, "name": rec["name"]}
-            if ext is not None:
-                by_ext.setdefault(ext, acct)
-            by_email.setdefault(email, acct)
-            outcome = "created"
-        out.append((rec["request_id"], outcome, acct["id"], acct["external_id"], acct["avatar_url"],
-                    acct["role"], email if outcome == "created" else None,
-                    rec["name"] if outcome == "created" else None, rec["ts"]))
-    cols = ["request_id", "outcome", "user_id", "external_id", "avatar_url", "role", "email", "name", "ts"]
-    return pd.DataFrame(out, columns=cols)
+def _login_replayer():
+    """The per-component replay, built here so it is shipped to workers by value.
+
+    Workers then need only pandas, not this package.
+    """
+
+    def _resolve_group(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        """Replay one component's logins in order against its accounts (small, in one task)."""
+        accounts = frame[frame["kind"] == "account"]
+        by_ext: dict[str, dict] = {}
+        by_email: dict[str, dict] = {}
+        for rec in accounts.to_dict("records"):
+            acct = {"id": rec["user_id"], "external_id": rec["external_id"], "avatar_url": rec["avatar_url"],
+                    "role": rec["role"], "email": rec["email"]}
+            if acct["external_id"] is not None:
+                by_ext.setdefault(acct["external_id"], acct)
+            if acct["email"] is not None:
+                by_email.setdefault(acct["email"], acct)
+        out = []
+        logins = frame[frame["kind"] == "login"].sort_values(["ts", "request_id"])
+        for rec in logins.to_dict("records"):
+            email, ext = rec["email"], rec["external_id"]
+            if email is None or email == "":
+                out.append((rec["request_id"], "no_email", None, None, None, None, None, None, rec["ts"]))
+                continue
+            acct = by_ext.get(ext) if ext is not None else None
+            if acct is None:
+                acct = by_email.get(email)
+            if acct is not None and acct["external_id"] is None:
+                acct["external_id"] = ext
+                if acct["avatar_url"] is None:
+                    acct["avatar_url"] = rec["avatar_url"]
+                if ext is not None:
+                    by_ext.setdefault(ext, acct)
+                outcome = "linked"
+            elif acct is not None:
+                outcome = "matched"
+            else:
+                role = rec["role"] if rec["role"] in ("student", "organizer") else "student"
+                acct = {"id": rec["new_id"], "external_id": ext, "avatar_url": rec["avatar_url"],
+                        "role": role, "email": email, "name": rec["name"]}
+                if ext is not None:
+                    by_ext.setdefault(ext, acct)
+                by_email.setdefault(email, acct)
+                outcome = "created"
+            out.append((rec["request_id"], outcome, acct["id"], acct["external_id"], acct["avatar_url"],
+                        acct["role"], email if outcome == "created" else None,
+                        rec["name"] if outcome == "created" else None, rec["ts"]))
+        cols = ["request_id", "outcome", "user_id", "external_id", "avatar_url", "role", "email", "name", "ts"]
+        return pd.DataFrame(out, columns=cols)
+
+    return _resolve_group
 
 
 def resolve_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -334,26 +343,44 @@ def resolve_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
     ekey = F.concat(F.lit("e:"), F.col("email"))
     xkey = F.concat(F.lit("x:"), F.col("external_id"))
     rkey = F.concat(F.lit("r:"), F.col("request_id").cast("string"))
-    login_edges = logins.select(rkey.alias("a"), ekey.alias("b")).unionByName(
-        logins.select(rkey.alias("a"), xkey.alias("b"))
-    ).unionByName(logins.select(rkey.alias("a"), rkey.alias("b")))
+    ukey = F.concat(F.lit("u:"), F.col("id"))
     emails = logins.select("email").filter(F.col("email").isNotNull()).distinct()
     exts = logins.select("external_id").filter(F.col("external_id").isNotNull()).distinct()
     touched = users.join(emails, "email", "left_semi").unionByName(users.join(exts, "external_id", "left_semi")).distinct()
-    ukey = F.concat(F.lit("u:"), F.col("id"))
-    acct_edges = touched.select(ukey.alias("a"), ekey.alias("b")).unionByName(touched.select(ukey.alias("a"), xkey.alias("b")))
-    comp = _components(login_edges.unionByName(acct_edges))
-    login_rows = logins.withColumn("node", rkey).join(comp, "node", "inner").select(
+    # Each login or account joins at most two keys (its email and provider id), so the
+    # components are found on the much smaller graph of keys.
+    key_edges = logins.select(ekey.alias("a"), xkey.alias("b")).unionByName(
+        touched.select(ekey.alias("a"), xkey.alias("b"))
+    )
+    lone = logins.select(ekey.alias("a"), ekey.alias("b")).unionByName(logins.select(xkey.alias("a"), xkey.alias("b")))
+    comp = _components(key_edges.unionByName(lone))
+
+    def component_of(own: Column) -> Column:
+        return F.coalesce(F.col("__ce"), F.col("__cx"), own)
+
+    ce = comp.select(F.col("node").alias("__ek"), F.col("component").alias("__ce"))
+    cx = comp.select(F.col("node").alias("__xk"), F.col("component").alias("__cx"))
+
+    def attach(df: DataFrame, own: Column) -> DataFrame:
+        return (
+            df.withColumn("__ek", ekey).withColumn("__xk", xkey)
+            .join(ce, "__ek", "left").join(cx, "__xk", "left")
+            .withColumn("component", component_of(own))
+        )
+
+    logins = attach(logins, rkey)
+    touched = attach(touched, ukey)
+    login_rows = logins.select(
         "component", F.lit("login").alias("kind"), "request_id", "ts", "email", "external_id", "name",
         "avatar_url", "role", stable_id("identity", "request_id").alias("new_id"),
         F.lit(None).cast("string").alias("user_id"),
     )
-    acct_rows = touched.withColumn("node", ukey).join(comp, "node", "inner").select(
+    acct_rows = touched.select(
         "component", F.lit("account").alias("kind"), F.lit(None).cast("bigint").alias("request_id"),
         F.lit(None).cast("timestamp").alias("ts"), "email", "external_id", "name", "avatar_url", "role",
         F.lit(None).cast("string").alias("new_id"), F.col("id").alias("user_id"),
     )
-    return login_rows.unionByName(acct_rows).groupBy("component").applyInPandas(_resolve_group, RESOLVED_SCHEMA)
+    return login_rows.unionByName(acct_rows).groupBy("component").applyInPandas(_login_replayer(), RESOLVED_SCHEMA)
 
 
 def account_rows_from_logins(resolved: DataFrame) -> DataFrame:
