@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ EXPORT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
 def export_rosters(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Write one registration roster per event as CSV and return the rows read back."""
     t = Tables(spark, base)
-    path = path or f"{work_dir(spark)}/rosters"
+    path = path or f"{work_dir(spark)}/rosters/run={uuid.uuid4().hex[:12]}"
     rows = roster_rows(t.campus_events, t.registrations, t.users, t.team_members)
     write_rosters(rows, path)
     back = read_rosters(spark, path)

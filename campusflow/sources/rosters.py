@@ -37,13 +37,16 @@ CSV_OPTIONS = {
 
 
 def write_rosters(rows: DataFrame, path: str) -> None:
-    """Write roster rows under ``path/event_id=<id>/slug=<slug>/`` as CSV with a header."""
+    """Write roster rows under ``path/event_id=<id>/slug=<slug>/`` as CSV with a header.
+
+    ``path`` must not exist yet; the export never replaces files.
+    """
     data_cols = [f.name for f in ROSTER_SCHEMA.fields if f.name not in ("event_id", "slug")]
     (
         rows.repartition("event_id")
         .sortWithinPartitions("event_id", "slug", "position")
         .select(*data_cols, "event_id", "slug")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .options(**CSV_OPTIONS)
         .partitionBy("event_id", "slug")
         .csv(path)

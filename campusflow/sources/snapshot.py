@@ -7,6 +7,8 @@ reading a snapshot back gives the saved rows exactly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,17 @@ def _stamp(as_of: str) -> str:
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, as_of: str) -> str:
-    """Write every table whole under one snapshot folder, with the save time beside them."""
-    path = snapshot_path(root, _stamp(as_of))
+    """Write every table whole under a new snapshot folder, with the save time beside them.
+
+    The folder is named by the save time plus a unique suffix and must not exist yet;
+    nothing already under ``root`` is touched.
+    """
+    path = snapshot_path(root, f"{_stamp(as_of)}-{uuid.uuid4().hex[:12]}")
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
     spark.createDataFrame([(as_of, sorted(tables))], "saved_at string, tables array<string>").select(
         F.to_timestamp("saved_at").alias("saved_at"), "tables"
-    ).coalesce(1).write.mode("overwrite").json(f"{path}/_saved_at")
+    ).coalesce(1).write.mode("errorifexists").json(f"{path}/_saved_at")
     return path
 
 

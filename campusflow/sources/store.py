@@ -1,44 +1,55 @@
 """Versioned table folders: how a job publishes the next version of a table.
 
 Plain Parquet has no MERGE, UPDATE or DELETE, so a job that changes a table writes
-the whole next version into its own folder and then points a one-line manifest at
-it. Readers follow the manifest, so they never see a half-written version, and a
-rerun that writes the same version label replaces that version wholesale.
-There must be one writer per table at a time.
+the whole next version into a new folder and then appends a line to the table's
+manifest log. Readers follow the newest manifest line, so they never see a
+half-written version. Nothing is ever overwritten or removed: every write goes to a
+folder of its own (``root/<table>/version=<label>/run=<id>``), and a rerun or a
+replayed micro-batch publishes a newer line for the same label. There must be one
+writer per table at a time.
 """
 
 from __future__ import annotations
 
+import itertools
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.session import work_dir
 
+_MANIFEST_SCHEMA = "seq string, version string, path string"
+
 
 class TableStore:
-    """Versions of tables under one root folder: ``root/<table>/version=<label>``."""
+    """Versions of tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+        self._writes = itertools.count()
 
     @classmethod
     def default(cls, spark: SparkSession) -> TableStore:
         """The store in the session's shared work folder."""
         return cls(spark, f"{work_dir(spark)}/tables")
 
-    def path(self, table: str, version: str) -> str:
-        return f"{self.root}/{table}/version={version}"
+    def _new_path(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/version={version}/run={self.run}-{next(self._writes):04d}"
 
     def _manifest(self, table: str) -> str:
-        return f"{self.root}/{table}/_current"
+        return f"{self.root}/{table}/_manifest"
 
     def write(self, table: str, df: DataFrame, version: str) -> str:
         """Write ``df`` as ``version`` of ``table`` and make it the current version."""
-        path = self.path(table, version)
-        df.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(self._manifest(table))
+        path = self._new_path(table, version)
+        df.write.mode("errorifexists").parquet(path)
+        seq = f"{time.time_ns():020d}-{self.run}"
+        self.spark.createDataFrame([(seq, version, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).json(self._manifest(table))
         return path
 
     def stage(self, table: str, df: DataFrame, version: str) -> DataFrame:
@@ -47,19 +58,30 @@ class TableStore:
         Later steps read the written rows instead of recomputing them, and a lost
         executor recomputes from these files rather than from the raw logs.
         """
-        path = self.path(table, version)
-        df.write.mode("overwrite").parquet(path)
+        path = self._new_path(table, version)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def current_version(self, table: str) -> str | None:
+    def entries(self, table: str) -> list[tuple[str, str, str]]:
+        """Published (seq, version, path) lines of a table, oldest first."""
         try:
-            row = self.spark.read.text(self._manifest(table)).first()
+            rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest(table)).collect()
         except Exception:
-            return None
-        return row[0] if row else None
+            return []
+        return sorted((r["seq"], r["version"], r["path"]) for r in rows)
+
+    def published(self, table: str) -> dict[str, str]:
+        """Latest published path per version label."""
+        return {version: path for _, version, path in self.entries(table)}
+
+    def current_version(self, table: str) -> str | None:
+        lines = self.entries(table)
+        return lines[-1][1] if lines else None
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        version = version or self.current_version(table)
-        if version is None:
-            raise FileNotFoundError(f"no published version of {table} under {self.root}")
-        return self.spark.read.parquet(self.path(table, version))
+        lines = self.entries(table)
+        if version is not None:
+            lines = [line for line in lines if line[1] == version]
+        if not lines:
+            raise FileNotFoundError(f"no published version {version or ''} of {table} under {self.root}")
+        return self.spark.read.parquet(lines[-1][2])

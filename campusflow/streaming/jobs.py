@@ -82,12 +82,12 @@ def stream_views(spark: SparkSession, base: str, root: str | None = None, restar
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     root = root or stream_root(spark, "stream_views", base)
-    out = f"{root}/counts"
+    out = f"{root}/running_counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out}/batch={_label(batch_id)}"
-        )
+        # Appended, never replaced: a replayed batch adds the same counts again under
+        # the same batch id, which leaves the latest count per event unchanged.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out)
 
     def build():
         counts = log_stream(spark, base, "view_log").dropDuplicates(["id"]).groupBy("event_id").agg(
@@ -112,7 +112,7 @@ SELECT event_id, count(DISTINCT id)::BIGINT AS views FROM view_log GROUP BY even
 
 def current_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Latest emitted count per event across all written batches."""
-    rows = spark.read.schema("event_id string, views bigint, batch_id bigint").parquet(f"{folder}/batch=*")
+    rows = spark.read.schema("event_id string, views bigint, batch_id bigint").parquet(folder)
     return rows.groupBy("event_id").agg(F.max_by("views", "batch_id").cast("bigint").alias("views"))
 
 
@@ -166,13 +166,13 @@ def stream_captures(
 
 
 def _finished_rows(spark: SparkSession, store: TableStore, ledger: BatchLedger, table: str, schema: str) -> DataFrame:
-    last = ledger.finished()
-    if last is None:
+    """Rows of ``table`` published by every finished batch, one version per batch."""
+    finished = sorted(int(v) for v in store.published("_progress"))
+    paths = store.published(table)
+    chosen = [paths[_label(b)] for b in finished if _label(b) in paths]
+    if not chosen:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema + ", version string").option("basePath", f"{store.root}/{table}").parquet(
-        f"{store.root}/{table}/version=*"
-    )
-    return rows.filter(F.col("version") <= _label(last)).drop("version")
+    return spark.read.schema(schema).parquet(*chosen)
 
 
 def stream_admissions(spark: SparkSession, base: str, root: str | None = None, restarts: int = 1) -> DataFrame:
@@ -196,7 +196,8 @@ def stream_admissions(spark: SparkSession, base: str, root: str | None = None, r
         regs = store.read("registrations", _label(last)) if last is not None else t.registrations
         label = _label(batch_id)
         decisions = R.admit_registrations(batch, t.campus_events, regs)
-        decided = store.stage("admission_decisions", decisions, label)
+        store.write("admission_decisions", decisions, label)
+        decided = store.read("admission_decisions", label)
         store.write("registrations", regs.unionByName(R.accepted_registrations(decided)), label)
         ledger.mark(batch_id)
 

@@ -69,3 +69,22 @@ def test_store_publishes_current_version(spark, tmp_path):
     assert store.current_version("t") == "b"
     assert store.read("t").count() == 5
     assert store.read("t", "a").count() == 3
+
+
+def test_store_never_replaces_files(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first = store.write("t", spark.range(2), "v")
+    second = store.write("t", spark.range(4), "v")
+    assert first != second
+    assert os.path.isdir(first) and os.path.isdir(second)
+    assert store.read("t", "v").count() == 4
+
+
+def test_roster_export_refuses_existing_folder(spark, tmp_path):
+    base = os.path.join(data_root(), "sf0.001")
+    out = tmp_path / "taken"
+    out.mkdir()
+    (out / "keep.txt").write_text("someone else's file")
+    with pytest.raises(Exception):
+        export_rosters(spark, base, path=str(out))
+    assert (out / "keep.txt").read_text() == "someone else's file"
