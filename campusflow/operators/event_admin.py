@@ -284,11 +284,14 @@ def reassign_events(requests: DataFrame, events: DataFrame) -> DataFrame:
         _b("organizer_id").alias("organizer_id"),
     )
     star = reqs.filter(F.col("event_name") == "*").orderBy(F.desc("ts"), F.desc("request_id")).limit(1).collect()
-    named = reqs.filter(F.col("event_name") != "*").join(
-        events.select(F.col("id").alias("event_id"), F.col("name").alias("event_name")), "event_name", "inner"
-    ).groupBy("event_id").agg(
+    # Every request naming the same event name matches the same events, so only the
+    # latest request per name can win; reducing first keeps the join one row per event.
+    latest_per_name = reqs.filter(F.col("event_name") != "*").groupBy("event_name").agg(
         F.max_by(F.struct("organizer_id", "request_id", "ts"), F.struct("ts", "request_id")).alias("__n")
     )
+    named = events.select(F.col("id").alias("event_id"), F.col("name").alias("event_name")).join(
+        latest_per_name, "event_name", "inner"
+    ).select("event_id", "__n")
     if not star:
         return named.select("event_id", F.col("__n.organizer_id").alias("organizer_id"), F.col("__n.request_id").alias("request_id"))
     s = star[0]

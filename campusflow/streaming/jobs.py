@@ -141,11 +141,15 @@ def stream_captures(
         last = ledger.finished()
         if last is not None and last >= batch_id:
             return
-        finalize_gateway_payments(
-            spark, base, store=store, label=_label(batch_id), webhooks=batch,
-            payments=state("payments", last).select(*SCHEMAS["payments"].fieldNames()),
-            registrations=state("registrations", last), events=state("campus_events", last),
-        )
+        batch.persist()
+        try:
+            finalize_gateway_payments(
+                spark, base, store=store, label=_label(batch_id), webhooks=batch,
+                payments=state("payments", last).select(*SCHEMAS["payments"].fieldNames()),
+                registrations=state("registrations", last), events=state("campus_events", last),
+            )
+        finally:
+            batch.unpersist()
         ledger.mark(batch_id)
 
     def build():
@@ -195,8 +199,12 @@ def stream_admissions(spark: SparkSession, base: str, root: str | None = None, r
             return
         regs = store.read("registrations", _label(last)) if last is not None else t.registrations
         label = _label(batch_id)
-        decisions = R.admit_registrations(batch, t.campus_events, regs)
-        store.write("admission_decisions", decisions, label)
+        batch.persist()
+        try:
+            decisions = R.admit_registrations(batch, t.campus_events, regs)
+            store.write("admission_decisions", decisions, label)
+        finally:
+            batch.unpersist()
         decided = store.read("admission_decisions", label)
         store.write("registrations", regs.unionByName(R.accepted_registrations(decided)), label)
         ledger.mark(batch_id)
