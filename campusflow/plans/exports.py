@@ -20,8 +20,13 @@ AS_OF = "2026-06-01T00:00:00Z"
 
 
 def load_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Every raw table read with its declared schema: rows, columns and NULL cells each."""
+    """Every raw table read with its declared schema: rows, columns and NULL cells each.
+
+    The typed tables are also registered as temporary views under their own names
+    for the SQL and jobs that follow in the same session.
+    """
     t = Tables(spark, base)
+    t.register()
     return reduce(lambda a, b: a.unionByName(b), [table_profile(name, t[name]) for name in SCHEMAS])
 
 

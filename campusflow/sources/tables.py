@@ -84,6 +84,16 @@ class Tables:
     def __getitem__(self, table: str) -> DataFrame:
         return getattr(self, table)
 
+    def register(self) -> list[str]:
+        """Register every table as a temporary view under its own name, typed.
+
+        Later SQL in the same session (``spark.sql("... FROM registrations")``)
+        then reads the declared schemas, never inferred ones.
+        """
+        for name in SCHEMAS:
+            self[name].createOrReplaceTempView(name)
+        return list(SCHEMAS)
+
 
 def null_cells(df: DataFrame) -> Column:
     """Total NULL cells over all top-level columns; a NULL list or map counts once.

@@ -88,3 +88,22 @@ def test_roster_export_refuses_existing_folder(spark, tmp_path):
     with pytest.raises(Exception):
         export_rosters(spark, base, path=str(out))
     assert (out / "keep.txt").read_text() == "someone else's file"
+
+
+def test_load_tables_registers_typed_views(spark):
+    from campusflow.plans.exports import load_tables
+
+    load_tables(spark, os.path.join(data_root(), "sf0.001")).collect()
+    assert spark.table("attempts").schema == SCHEMAS["attempts"]
+    assert spark.sql("SELECT count(*) AS n FROM campus_events").first()["n"] > 0
+
+
+def test_seeding_again_from_its_own_output_adds_nothing(spark):
+    from campusflow.operators.accounts import seed_users_by_email
+
+    t = Tables(spark, os.path.join(data_root(), "odd"))
+    first = seed_users_by_email(t.users, t.api_requests)
+    assert first.filter("source = 'incoming'").count() > 0
+    again = seed_users_by_email(first.select("email", "id", "name", "role"), t.api_requests)
+    assert again.filter("source = 'incoming'").count() == 0
+    assert again.count() == first.count()
