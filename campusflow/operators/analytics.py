@@ -495,3 +495,22 @@ def approx_distinct_viewers(view_log: DataFrame, rsd: float = 0.01) -> DataFrame
     return view_log.groupBy("event_id").agg(
         F.approx_count_distinct("viewer_id", rsd=rsd).cast("double").alias("viewers")
     )
+
+
+def organizer_payouts(users: DataFrame, profiles: DataFrame, events: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per organizer: completed registration revenue owed, and how it can be paid out.
+
+    ``payout_method`` is ``upi`` when the profile has a UPI id, else ``bank`` when the
+    holder, bank name, account number and IFSC are all filled, else NULL (the money
+    cannot be settled yet).
+    """
+    revenue = revenue_by_organizer(users, events, payments).select("organizer_id", "registration_revenue")
+    prof = profiles.select(
+        F.col("user_id").alias("organizer_id"), "upi_id", "bank_account_holder", "bank_name",
+        "bank_account_number", "bank_ifsc",
+    )
+    bank_ok = present("bank_account_holder") & present("bank_name") & present("bank_account_number") & present("bank_ifsc")
+    method = F.when(present("upi_id"), F.lit("upi")).when(bank_ok, F.lit("bank"))
+    return revenue.join(prof, "organizer_id", "left").select(
+        "organizer_id", "registration_revenue", method.alias("payout_method"), "upi_id", "bank_account_number",
+    )

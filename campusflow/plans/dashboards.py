@@ -372,3 +372,26 @@ def apply_views_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stored view counter plus distinct logged views, per event (no table written)."""
     t = Tables(spark, base)
     return A.apply_views(t.campus_events, t.view_log)
+
+
+def organizer_payouts(spark: SparkSession, base: str) -> DataFrame:
+    """Per organizer: completed registration revenue and the payout method on file."""
+    t = Tables(spark, base)
+    return A.organizer_payouts(t.users, t.user_profiles, t.campus_events, t.payments)
+
+
+ORGANIZER_PAYOUTS_SQL = """
+WITH rev AS (
+  SELECT u.id AS organizer_id,
+         coalesce(sum(p.amount) FILTER (WHERE p.type = 'registration'), 0)::BIGINT AS registration_revenue
+  FROM users u
+  LEFT JOIN campus_events e ON e.organizer_id = u.id
+  LEFT JOIN payments p ON p.event_id = e.id AND p.status = 'completed'
+  WHERE u.role = 'organizer' GROUP BY u.id)
+SELECT r.organizer_id, r.registration_revenue,
+  CASE WHEN coalesce(pr.upi_id, '') <> '' THEN 'upi'
+       WHEN coalesce(pr.bank_account_holder, '') <> '' AND coalesce(pr.bank_name, '') <> ''
+        AND coalesce(pr.bank_account_number, '') <> '' AND coalesce(pr.bank_ifsc, '') <> '' THEN 'bank' END AS payout_method,
+  pr.upi_id, pr.bank_account_number
+FROM rev r LEFT JOIN user_profiles pr ON pr.user_id = r.organizer_id
+"""
