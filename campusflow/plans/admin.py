@@ -76,8 +76,10 @@ def intake_accounts(spark: SparkSession, base: str, store: TableStore | None = N
     profiles = created.select(*[
         given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in USER_PROFILES.fields
     ])
-    store.write("users", t.users.unionByName(users), "intake_accounts")
-    store.write("user_profiles", t.user_profiles.unionByName(profiles), "intake_accounts")
+    store.commit("intake_accounts", {
+        "users": store.put("users", t.users.unionByName(users), "intake_accounts"),
+        "user_profiles": store.put("user_profiles", t.user_profiles.unionByName(profiles), "intake_accounts"),
+    })
     return decided.drop("ts")
 
 
@@ -123,8 +125,11 @@ def upsert_profiles(spark: SparkSession, base: str, store: TableStore | None = N
          else F.lit(False) if f.name == "verified" else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in USER_PROFILES.fields
     ])
-    store.write("user_profiles", kept.unionByName(updated).unionByName(inserted), "upsert_profiles")
-    store.write("users", rows_with_changes(t.users, merged.select(F.col("user_id").alias("id"), "name"), "id", ["name"]), "upsert_profiles")
+    renamed = rows_with_changes(t.users, merged.select(F.col("user_id").alias("id"), "name"), "id", ["name"])
+    store.commit("upsert_profiles", {
+        "user_profiles": store.put("user_profiles", kept.unionByName(updated).unionByName(inserted), "upsert_profiles"),
+        "users": store.put("users", renamed, "upsert_profiles"),
+    })
     return merged
 
 
@@ -180,13 +185,16 @@ def resolve_identities(spark: SparkSession, base: str, store: TableStore | None
     store = _store(spark, store)
     resolved = AC.resolve_identities(t.api_requests, t.users)
     resolved = store.stage("identity_logins", resolved, "resolve_identities")
-    store.write("users", AC.users_after_logins(t.users, resolved), "resolve_identities")
+    users_path = store.put("users", AC.users_after_logins(t.users, resolved), "resolve_identities")
     new_profiles = resolved.filter(F.col("outcome") == "created").select(*[
         (F.col("user_id") if f.name == "user_id" else F.lit(False) if f.name == "verified"
          else F.col("ts") if f.name in ("created_at", "updated_at") else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in USER_PROFILES.fields
     ])
-    store.write("user_profiles", t.user_profiles.unionByName(new_profiles), "resolve_identities")
+    store.commit("resolve_identities", {
+        "users": users_path,
+        "user_profiles": store.put("user_profiles", t.user_profiles.unionByName(new_profiles), "resolve_identities"),
+    })
     return resolved.select("request_id", "outcome", "user_id", "external_id", "avatar_url", "role")
 
 
@@ -253,8 +261,10 @@ def patch_events(spark: SparkSession, base: str, store: TableStore | None = None
     store = _store(spark, store)
     winners, verdicts = EA.patch_events(t.api_requests, t.campus_events)
     winners = store.stage("event_patches", winners, "patch_events")
-    store.write("event_patch_verdicts", verdicts, "patch_events")
-    store.write("campus_events", EA.events_after_patches(t.campus_events, winners), "patch_events")
+    store.commit("patch_events", {
+        "event_patch_verdicts": store.put("event_patch_verdicts", verdicts, "patch_events"),
+        "campus_events": store.put("campus_events", EA.events_after_patches(t.campus_events, winners), "patch_events"),
+    })
     return winners
 
 
@@ -282,9 +292,11 @@ def delete_events(spark: SparkSession, base: str, store: TableStore | None = Non
     events = t.campus_events.join(gone, "id", "left_anti")
     regs = t.registrations.join(gone.withColumnRenamed("id", "event_id"), "event_id", "left_anti")
     members = t.team_members.join(regs.select(F.col("id").alias("registration_id")), "registration_id", "left_semi")
-    store.write("campus_events", events, "delete_events")
-    store.write("registrations", regs, "delete_events")
-    store.write("team_members", members, "delete_events")
+    store.commit("delete_events", {
+        "campus_events": store.put("campus_events", events, "delete_events"),
+        "registrations": store.put("registrations", regs, "delete_events"),
+        "team_members": store.put("team_members", members, "delete_events"),
+    })
     return decided
 
 

@@ -1,12 +1,13 @@
 """Versioned table folders: how a job publishes the next version of a table.
 
-Plain Parquet has no MERGE, UPDATE or DELETE, so a job that changes a table writes
-the whole next version into a new folder and then appends a line to the table's
-manifest log. Readers follow the newest manifest line, so they never see a
-half-written version. Nothing is ever overwritten or removed: every write goes to a
-folder of its own (``root/<table>/version=<label>/run=<id>``), and a rerun or a
-replayed micro-batch publishes a newer line for the same label. There must be one
-writer per table at a time.
+Plain Parquet has no MERGE, UPDATE or DELETE, so a job that changes tables writes
+the whole next version of each into a new folder and then commits them together by
+appending one file to the store's manifest log. Readers follow the newest manifest
+line per table, so they never see a half-written version, and the tables a job
+changes become visible together. Nothing is ever overwritten or removed: every
+write goes to a folder of its own (``root/<table>/version=<label>/run=<id>``), and
+a rerun or a replayed micro-batch commits newer lines for the same label. There
+must be one writer per store at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.session import work_dir
 
-_MANIFEST_SCHEMA = "seq string, version string, path string"
+_MANIFEST_SCHEMA = "seq string, table string, version string, path string"
 
 
 class TableStore:
@@ -39,17 +40,25 @@ class TableStore:
     def _new_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/version={version}/run={self.run}-{next(self._writes):04d}"
 
-    def _manifest(self, table: str) -> str:
-        return f"{self.root}/{table}/_manifest"
+    def _manifest(self) -> str:
+        return f"{self.root}/_manifest"
 
-    def write(self, table: str, df: DataFrame, version: str) -> str:
-        """Write ``df`` as ``version`` of ``table`` and make it the current version."""
+    def put(self, table: str, df: DataFrame, version: str) -> str:
+        """Write ``df`` as ``version`` of ``table`` without publishing it yet."""
         path = self._new_path(table, version)
         df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, version: str, paths: dict[str, str]) -> None:
+        """Publish written table versions together, with one append to the manifest log."""
         seq = f"{time.time_ns():020d}-{self.run}"
-        self.spark.createDataFrame([(seq, version, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(self._manifest(table))
+        rows = [(seq, table, version, path) for table, path in paths.items()]
+        self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self._manifest())
+
+    def write(self, table: str, df: DataFrame, version: str) -> str:
+        """Write ``df`` as ``version`` of ``table`` and make it the current version."""
+        path = self.put(table, df, version)
+        self.commit(version, {table: path})
         return path
 
     def stage(self, table: str, df: DataFrame, version: str) -> DataFrame:
@@ -65,7 +74,8 @@ class TableStore:
     def entries(self, table: str) -> list[tuple[str, str, str]]:
         """Published (seq, version, path) lines of a table, oldest first."""
         try:
-            rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest(table)).collect()
+            log = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest())
+            rows = log.filter(log["table"] == table).collect()
         except Exception:
             return []
         return sorted((r["seq"], r["version"], r["path"]) for r in rows)

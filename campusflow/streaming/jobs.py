@@ -201,12 +201,14 @@ def stream_admissions(spark: SparkSession, base: str, root: str | None = None, r
         label = _label(batch_id)
         batch.persist()
         try:
-            decisions = R.admit_registrations(batch, t.campus_events, regs)
-            store.write("admission_decisions", decisions, label)
+            decisions_path = store.put("admission_decisions", R.admit_registrations(batch, t.campus_events, regs), label)
         finally:
             batch.unpersist()
-        decided = store.read("admission_decisions", label)
-        store.write("registrations", regs.unionByName(R.accepted_registrations(decided)), label)
+        decided = spark.read.parquet(decisions_path)
+        store.commit(label, {
+            "admission_decisions": decisions_path,
+            "registrations": store.put("registrations", regs.unionByName(R.accepted_registrations(decided)), label),
+        })
         ledger.mark(batch_id)
 
     def build():
