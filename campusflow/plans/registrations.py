@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campusflow.operators import registrations as R
 from campusflow.sources.store import TableStore

@@ -20,7 +20,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators import payments as P
 from campusflow.operators import registrations as R
 from campusflow.session import work_dir
 from campusflow.sources.schemas import SCHEMAS
