@@ -72,7 +72,10 @@ def _label(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def stream_views(spark: SparkSession, base: str, root: str | None = None, restarts: int = 1) -> DataFrame:
+def stream_views(
+    spark: SparkSession, base: str, root: str | None = None, restarts: int = 1,
+    glob: str | None = None, max_files: int | None = None,
+) -> DataFrame:
     """Running view count per event from the view log stream; late and repeated rows handled.
 
     Each distinct view id counts once however late it arrives. Counts are emitted as
@@ -89,7 +92,7 @@ def stream_views(spark: SparkSession, base: str, root: str | None = None, restar
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out)
 
     def build():
-        counts = log_stream(spark, base, "view_log").dropDuplicates(["id"]).groupBy("event_id").agg(
+        counts = log_stream(spark, base, "view_log", glob, max_files).dropDuplicates(["id"]).groupBy("event_id").agg(
             F.count(F.lit(1)).alias("views")
         )
         return (
@@ -115,17 +118,42 @@ def current_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("event_id").agg(F.max_by("views", "batch_id").cast("bigint").alias("views"))
 
 
+CHANGED_TABLES = ("payments", "registrations", "campus_events")
+
+
+def current_state(store: TableStore, ledger: BatchLedger, base: DataFrame, table: str) -> DataFrame:
+    """A table as of the last finished batch: its stored rows overlaid with every changed row.
+
+    Batches append only the rows they change (``<table>_changes``), so a batch costs
+    what it changes rather than a rewrite of the table; the latest change of a row wins.
+    """
+    from campusflow.plans.payments import overlay
+
+    last = ledger.finished()
+    paths = store.published(f"{table}_changes")
+    chosen = [paths[_label(b)] for b in range(0, (last if last is not None else -1) + 1) if _label(b) in paths]
+    if not chosen:
+        return base
+    spark = store.spark
+    deltas = spark.read.parquet(*chosen)
+    cols = [c for c in deltas.columns if c != "__batch"]
+    latest = deltas.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("__batch")).alias("__row")).select("__row.*")
+    return overlay(base, latest)
+
+
 def stream_captures(
     spark: SparkSession, base: str, root: str | None = None, delay: str = "3650 days", restarts: int = 1,
+    glob: str | None = None, max_files: int | None = None,
 ) -> DataFrame:
     """Gateway notifications finalized as they arrive; each capture applied at most once.
 
     Redeliveries are dropped by delivery id within the watermark on receipt time
     (``delay`` must exceed the input's lateness), and a capture already recorded on a
-    completed payment changes nothing in any later batch. Returns the effect rows of
-    every finished batch.
+    completed payment changes nothing in any later batch. Each batch appends only the
+    payment, registration and event rows it changes, plus its receipts and effects,
+    and commits them together. Returns the effect rows of every finished batch.
     """
-    from campusflow.plans.payments import finalize_gateway_payments
+    from campusflow.plans.payments import gateway_changes, gateway_run
 
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     root = root or stream_root(spark, "stream_captures", base)
@@ -133,27 +161,35 @@ def stream_captures(
     ledger = BatchLedger(store)
     t = Tables(spark, base)
 
-    def state(table: str, last: int | None) -> DataFrame:
-        return store.read(table, _label(last)) if last is not None else t[table]
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         last = ledger.finished()
         if last is not None and last >= batch_id:
             return
+        label = _label(batch_id)
+        state = {name: current_state(store, ledger, t[name], name) for name in CHANGED_TABLES}
         batch.persist()
         try:
-            finalize_gateway_payments(
-                spark, base, store=store, label=_label(batch_id), webhooks=batch,
-                payments=state("payments", last).select(*SCHEMAS["payments"].fieldNames()),
-                registrations=state("registrations", last), events=state("campus_events", last),
+            run = gateway_run(
+                spark, base, store, label, webhooks=batch,
+                payments=state["payments"].select(*SCHEMAS["payments"].fieldNames()),
             )
+            changes = gateway_changes(run, state["payments"].select(*SCHEMAS["payments"].fieldNames()),
+                                      state["registrations"], state["campus_events"], label)
+            written = {
+                name: store.put(name, changes[name], label)
+                for name in ("registration_receipts", "organizer_receipts", "unmatched_captures", "payment_effects")
+            }
+            for name in CHANGED_TABLES:
+                stamped = changes[name].withColumn("__batch", F.lit(batch_id).cast("bigint"))
+                written[f"{name}_changes"] = store.put(f"{name}_changes", stamped, label)
         finally:
             batch.unpersist()
+        store.commit(label, written)
         ledger.mark(batch_id)
 
     def build():
         hooks = (
-            log_stream(spark, base, "webhooks")
+            log_stream(spark, base, "webhooks", glob, max_files)
             .withWatermark("received_at", delay)
             .dropDuplicatesWithinWatermark(["id", "body"])
         )
@@ -178,7 +214,10 @@ def _finished_rows(spark: SparkSession, store: TableStore, ledger: BatchLedger,
     return spark.read.schema(schema).parquet(*chosen)
 
 
-def stream_admissions(spark: SparkSession, base: str, root: str | None = None, restarts: int = 1) -> DataFrame:
+def stream_admissions(
+    spark: SparkSession, base: str, root: str | None = None, restarts: int = 1,
+    glob: str | None = None, max_files: int | None = None,
+) -> DataFrame:
     """Registration attempts admitted per micro-batch against the registrations committed so far.
 
     A copy of an attempt (same id) is decided once, however late it arrives. An
@@ -211,7 +250,7 @@ def stream_admissions(spark: SparkSession, base: str, root: str | None = None, r
         ledger.mark(batch_id)
 
     def build():
-        tries = log_stream(spark, base, "attempts").dropDuplicates(["id"])
+        tries = log_stream(spark, base, "attempts", glob, max_files).dropDuplicates(["id"])
         return (
             tries.writeStream.option("checkpointLocation", f"{root}/checkpoint")
             .trigger(availableNow=True)

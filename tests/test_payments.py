@@ -75,13 +75,13 @@ def test_finalize_rerun_completes_nothing_new(spark, tmp_path):
     first = finalize_gateway_payments(spark, base, store=store, label="one")
     assert first.count() > 0
     t = Tables(spark, base)
-    again = finalize_gateway_payments(
-        spark, base, store=store, label="two",
-        payments=store.read("payments", "one").select(*PAYMENTS.fieldNames()),
-        registrations=store.read("registrations", "one"), events=store.read("campus_events", "one"),
-    )
+    nxt = store.read("payments", "one").select(*PAYMENTS.fieldNames())
+    assert nxt.count() == t.payments.count()
+    again = P.completed_payments(nxt, P.reconcile_payments(nxt, P.parse_captures(t.webhooks)))
     assert again.count() == 0
-    assert store.read("payments", "two").count() == t.payments.count()
+    # The changed tables and the receipts were published together.
+    seqs = {store.entries(name)[-1][0] for name in ("payments", "registrations", "campus_events", "organizer_receipts")}
+    assert len(seqs) == 1
 
 
 def test_boost_days_reads_numbers_and_text(spark):

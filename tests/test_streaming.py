@@ -40,3 +40,38 @@ def test_stream_captures_equals_batch_and_restart_adds_nothing(spark, tmp_path):
     assert _rows(got) == _rows(want)
     again = S.stream_captures(spark, base, root=str(tmp_path / "c"), restarts=0)
     assert _rows(again) == _rows(want)
+
+
+def _split_log(spark, src, dst, table, column, parts):
+    """Copy every table of ``src`` into ``dst`` and add ``table`` again as several files in time order."""
+    import shutil
+    import time as _time
+
+    import pyarrow.parquet as pq
+
+    os.makedirs(dst, exist_ok=True)
+    for name in os.listdir(src):
+        shutil.copy(os.path.join(src, name), os.path.join(dst, name))
+    rows = pq.read_table(os.path.join(src, f"{table}.parquet")).sort_by([(column, "ascending"), ("id", "ascending")])
+    size = -(-rows.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(rows.slice(i * size, size), os.path.join(dst, f"{table}-part{i}.parquet"))
+        _time.sleep(0.05)
+
+
+def test_stream_captures_over_several_batches(spark, tmp_path):
+    src = os.path.join(data_root(), "sf0.01")
+    dst = str(tmp_path / "tables")
+    _split_log(spark, src, dst, "webhooks", "received_at", 4)
+    got = S.stream_captures(spark, dst, root=str(tmp_path / "c"), glob="webhooks-part*.parquet", max_files=1)
+    want = finalize_gateway_payments(spark, src, store=TableStore(spark, str(tmp_path / "batch")))
+    assert _rows(got) == _rows(want)
+
+
+def test_stream_admissions_over_several_batches(spark, tmp_path):
+    src = os.path.join(data_root(), "sf0.01")
+    dst = str(tmp_path / "tables")
+    _split_log(spark, src, dst, "attempts", "ts", 3)
+    got = S.stream_admissions(spark, dst, root=str(tmp_path / "a"), glob="attempts-part*.parquet", max_files=1)
+    want = admit_registrations(spark, src, store=TableStore(spark, str(tmp_path / "batch")))
+    assert _rows(got) == _rows(want)
