@@ -222,8 +222,8 @@ def stream_admissions(
 
     A copy of an attempt (same id) is decided once, however late it arrives. An
     attempt in a later batch is judged against registrations that already include
-    every earlier admission, so it can never displace one. Returns the decisions of
-    every finished batch.
+    every earlier admission, so it can never displace one. Each batch appends only
+    the registrations it accepted. Returns the decisions of every finished batch.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     root = root or stream_root(spark, "stream_admissions", base)
@@ -235,17 +235,20 @@ def stream_admissions(
         last = ledger.finished()
         if last is not None and last >= batch_id:
             return
-        regs = store.read("registrations", _label(last)) if last is not None else t.registrations
+        # Registrations so far: the stored ones plus every batch's accepted rows.
+        regs = current_state(store, ledger, t.registrations, "registrations")
         label = _label(batch_id)
         batch.persist()
         try:
             decisions_path = store.put("admission_decisions", R.admit_registrations(batch, t.campus_events, regs), label)
         finally:
             batch.unpersist()
-        decided = spark.read.parquet(decisions_path)
+        accepted = R.accepted_registrations(spark.read.parquet(decisions_path))
         store.commit(label, {
             "admission_decisions": decisions_path,
-            "registrations": store.put("registrations", regs.unionByName(R.accepted_registrations(decided)), label),
+            "registrations_changes": store.put(
+                "registrations_changes", accepted.withColumn("__batch", F.lit(batch_id).cast("bigint")), label
+            ),
         })
         ledger.mark(batch_id)
 
