@@ -18,7 +18,7 @@ from campusflow.operators.payments import approval_status
 from campusflow.operators.registrations import rows_with_changes, stable_id
 from campusflow.sources.schemas import REQUIRED, SCHEMAS, USER_PROFILES
 from campusflow.sources.store import TableStore
-from campusflow.sources.tables import Tables
+from campusflow.sources.tables import Tables, table_path
 
 # The time the maintenance sweep runs as.
 AS_OF = "2026-06-01T00:00:00Z"
@@ -41,7 +41,9 @@ def seed_users_by_email(spark: SparkSession, base: str, store: TableStore | None
         F.lit(None).cast("string").alias("external_id"), "role", F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"),
     )
-    store.write("users", t.users.unionByName(new_users), "seed_users_by_email")
+    store.commit("seed_users_by_email", {
+        "users": store.put_append("users", new_users, "seed_users_by_email", [table_path(base, "users")]),
+    })
     return seeded
 
 
@@ -77,8 +79,10 @@ def intake_accounts(spark: SparkSession, base: str, store: TableStore | None = N
         given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in USER_PROFILES.fields
     ])
     store.commit("intake_accounts", {
-        "users": store.put("users", t.users.unionByName(users), "intake_accounts"),
-        "user_profiles": store.put("user_profiles", t.user_profiles.unionByName(profiles), "intake_accounts"),
+        "users": store.put_append("users", users, "intake_accounts", [table_path(base, "users")]),
+        "user_profiles": store.put_append(
+            "user_profiles", profiles, "intake_accounts", [table_path(base, "user_profiles")]
+        ),
     })
     return decided.drop("ts")
 
@@ -214,7 +218,11 @@ def intake_events(spark: SparkSession, base: str, store: TableStore | None = Non
     store = _store(spark, store)
     decided = EA.intake_events(t.api_requests, approval_status(t.settings))
     decided = store.stage("event_intake", decided, "intake_events")
-    store.write("campus_events", t.campus_events.unionByName(EA.new_event_rows(decided)), "intake_events")
+    store.commit("intake_events", {
+        "campus_events": store.put_append(
+            "campus_events", EA.new_event_rows(decided), "intake_events", [table_path(base, "campus_events")]
+        ),
+    })
     return decided.select(
         "request_id", "outcome", "missing", "organizer_id", "name", "event_type", "max_registrations", "is_paid",
         "registration_fee", "mode", "participation_type", "min_team_size", "max_team_size", "status",
@@ -227,7 +235,11 @@ def intake_events_legacy(spark: SparkSession, base: str, store: TableStore | Non
     store = _store(spark, store)
     decided = EA.intake_events_legacy(t.api_requests, t.user_profiles)
     decided = store.stage("event_intake_legacy", decided, "intake_events_legacy")
-    store.write("campus_events", t.campus_events.unionByName(EA.new_event_rows(decided)), "intake_events_legacy")
+    store.commit("intake_events_legacy", {
+        "campus_events": store.put_append(
+            "campus_events", EA.new_event_rows(decided), "intake_events_legacy", [table_path(base, "campus_events")]
+        ),
+    })
     return decided.select(
         "request_id", "outcome", "missing", "status", "max_registrations", "registration_fee",
         "min_team_size", "max_team_size", "mode", "upi_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.operators import registrations as R
 from campusflow.sources.store import TableStore
-from campusflow.sources.tables import Tables
+from campusflow.sources.tables import Tables, table_path
 
 
 def admit_registrations(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
@@ -20,7 +20,12 @@ def admit_registrations(spark: SparkSession, base: str, store: TableStore | None
     decisions = R.admit_registrations(t.attempts, t.campus_events, t.registrations)
     decided = store.stage("admission_decisions", decisions, "admit_registrations")
     new_rows = R.accepted_registrations(decided)
-    store.write("registrations", t.registrations.unionByName(new_rows), "admit_registrations")
+    # Appended: the published version is the stored registrations plus the new rows.
+    store.commit("admit_registrations", {
+        "registrations": store.put_append(
+            "registrations", new_rows, "admit_registrations", [table_path(base, "registrations")]
+        ),
+    })
     return decided.select(
         "attempt_id", "event_id", "student_id", "outcome", "payment_status", "payment_amount", "notes"
     )

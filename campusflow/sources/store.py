@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.session import work_dir
 
-_MANIFEST_SCHEMA = "seq string, table string, version string, path string"
+_MANIFEST_SCHEMA = "seq string, table string, version string, path string, parts array<string>"
 
 
 class TableStore:
@@ -49,10 +49,17 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, version: str, paths: dict[str, str]) -> None:
-        """Publish written table versions together, with one append to the manifest log."""
+    def commit(self, version: str, paths: dict[str, str | list[str]]) -> None:
+        """Publish written table versions together, with one append to the manifest log.
+
+        A version is one folder, or a list of folders whose union is the table (an
+        append publishes the stored parts plus the folder of new rows).
+        """
         seq = f"{time.time_ns():020d}-{self.run}"
-        rows = [(seq, table, version, path) for table, path in paths.items()]
+        rows = [
+            (seq, table, version, path, None) if isinstance(path, str) else (seq, table, version, path[-1], list(path))
+            for table, path in paths.items()
+        ]
         self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self._manifest())
 
     def write(self, table: str, df: DataFrame, version: str) -> str:
@@ -61,6 +68,13 @@ class TableStore:
         self.commit(version, {table: path})
         return path
 
+    def put_append(self, table: str, new_rows: DataFrame, version: str, on_top_of: list[str]) -> list[str]:
+        """Write only ``new_rows``; the version is the folders ``on_top_of`` plus the new one.
+
+        Nothing already stored is copied: the published version lists its parts.
+        """
+        return [*on_top_of, self.put(table, new_rows, version)]
+
     def stage(self, table: str, df: DataFrame, version: str) -> DataFrame:
         """Write an intermediate result without publishing it, and read it back.
 
@@ -72,13 +86,25 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def entries(self, table: str) -> list[tuple[str, str, str]]:
-        """Published (seq, version, path) lines of a table, oldest first."""
+        """Published (seq, version, location) lines of a table, oldest first.
+
+        The location is a folder, or folders joined by newlines for an appended version.
+        """
         try:
             log = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest())
             rows = log.filter(log["table"] == table).collect()
         except Exception:
             return []
-        return sorted((r["seq"], r["version"], r["path"]) for r in rows)
+        return sorted((r["seq"], r["version"], "\n".join(r["parts"]) if r["parts"] else r["path"]) for r in rows)
+
+    def parts(self, table: str, version: str | None = None) -> list[str]:
+        """The folders whose union is a published version (the current one by default)."""
+        lines = self.entries(table)
+        if version is not None:
+            lines = [line for line in lines if line[1] == version]
+        if not lines:
+            raise FileNotFoundError(f"no published version {version or ''} of {table} under {self.root}")
+        return lines[-1][2].split("\n")
 
     def published(self, table: str) -> dict[str, str]:
         """Latest published path per version label."""
@@ -89,9 +115,4 @@ class TableStore:
         return lines[-1][1] if lines else None
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        lines = self.entries(table)
-        if version is not None:
-            lines = [line for line in lines if line[1] == version]
-        if not lines:
-            raise FileNotFoundError(f"no published version {version or ''} of {table} under {self.root}")
-        return self.spark.read.parquet(lines[-1][2])
+        return self.spark.read.parquet(*self.parts(table, version))

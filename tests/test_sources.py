@@ -107,3 +107,20 @@ def test_seeding_again_from_its_own_output_adds_nothing(spark):
     again = seed_users_by_email(first.select("email", "id", "name", "role"), t.api_requests)
     assert again.filter("source = 'incoming'").count() == 0
     assert again.count() == first.count()
+
+
+def test_append_publishes_parts_without_copying(spark, tmp_path):
+    from campusflow.plans.registrations import admit_registrations
+    from campusflow.sources.tables import table_path
+
+    base = os.path.join(data_root(), "sf0.001")
+    store = TableStore(spark, str(tmp_path / "store"))
+    decided = admit_registrations(spark, base, store=store)
+    parts = store.parts("registrations")
+    assert parts[0] == table_path(base, "registrations") and len(parts) == 2
+    accepted = decided.filter("outcome = 'accepted'").count()
+    t = Tables(spark, base)
+    nxt = store.read("registrations")
+    assert nxt.count() == t.registrations.count() + accepted
+    assert nxt.select("id").distinct().count() == nxt.count()
+    assert spark.read.parquet(parts[1]).count() == accepted
