@@ -40,10 +40,15 @@ def log_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
     return reader.parquet(folder)
 
 
+# Layout of the state each job keeps beside its checkpoint; a new layout starts new folders
+# instead of resuming from state it cannot read.
+STATE_FORMAT = "3"
+
+
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
     """Checkpoint and output folder of one job over one source folder."""
     key = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}/{key}"
+    return f"{work_dir(spark)}/streams/{job}/format={STATE_FORMAT}/{key}"
 
 
 def _run(query_builder: Callable[[], object], restarts: int = 1) -> None:
