@@ -7,11 +7,11 @@ multiplies another table's rows, and each aggregate runs a map-side partial step
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.ranking import with_position
-from campusflow.functions.text import or_fallback, present
+from campusflow.functions.text import or_fallback, present, slug
 
 CONFIRMED = ("confirmed", "free_confirmed")
 
@@ -146,8 +146,6 @@ def roster_rows(
     events: DataFrame, regs: DataFrame, users: DataFrame, members: DataFrame
 ) -> DataFrame:
     """The nine-column export roster of every event, with its slug and newest-first position."""
-    from campusflow.functions.text import slug
-
     students = users.select(
         F.col("id").alias("student_id"),
         F.col("name").alias("student_name"),
@@ -365,8 +363,6 @@ def top_registrant_cities(
     regs: DataFrame, events: DataFrame, profiles: DataFrame, k: int = 8
 ) -> DataFrame:
     """Per organizer, the k profile cities with most registrations of their events."""
-    from pyspark.sql import Window
-
     ev = events.select(F.col("id").alias("event_id"), "organizer_id")
     city = profiles.filter(F.col("city").isNotNull()).select(
         F.col("user_id").alias("student_id"), "city"

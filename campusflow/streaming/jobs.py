@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators import registrations as R
+from campusflow.plans.payments import gateway_changes, gateway_run, overlay
 from campusflow.session import work_dir
 from campusflow.sources.schemas import SCHEMAS
 from campusflow.sources.store import TableStore
@@ -132,8 +133,6 @@ def current_state(store: TableStore, ledger: BatchLedger, base: DataFrame, table
     Batches append only the rows they change (``<table>_changes``), so a batch costs
     what it changes rather than a rewrite of the table; the latest change of a row wins.
     """
-    from campusflow.plans.payments import overlay
-
     last = ledger.finished()
     paths = store.published(f"{table}_changes")
     chosen = [paths[_label(b)] for b in range(0, (last if last is not None else -1) + 1) if _label(b) in paths]
@@ -158,8 +157,6 @@ def stream_captures(
     payment, registration and event rows it changes, plus its receipts and effects,
     and commits them together. Returns the effect rows of every finished batch.
     """
-    from campusflow.plans.payments import gateway_changes, gateway_run
-
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     root = root or stream_root(spark, "stream_captures", base)
     store = TableStore(spark, f"{root}/tables")
