@@ -520,3 +520,18 @@ SELECT id AS request_id, outcome, CASE WHEN outcome = 'rejected' THEN array_to_s
   CASE WHEN outcome = 'created' THEN coalesce((SELECT status FROM s), 'pending_review') END AS status
 FROM o
 """
+
+LINK_IDENTITIES_SQL = """
+WITH q AS (SELECT id, ts, actor_id AS user_id, body['external_id'] AS x FROM api_requests WHERE kind = 'identity_link'),
+k AS (
+  SELECT q.*, coalesce(q.user_id IN (SELECT id FROM users WHERE id IS NOT NULL), false) AS known,
+         EXISTS (SELECT 1 FROM users u WHERE u.external_id = q.x AND u.id <> q.user_id) AS held
+  FROM q),
+c AS (
+  SELECT DISTINCT ON (x) x, user_id AS claimer FROM k
+  WHERE known AND NOT held AND x IS NOT NULL ORDER BY x, ts, id)
+SELECT k.id AS request_id, k.user_id,
+  CASE WHEN NOT k.known THEN 'not_found' WHEN k.held THEN 'conflict'
+       WHEN k.x IS NOT NULL AND c.claimer <> k.user_id THEN 'conflict' ELSE 'linked' END AS outcome
+FROM k LEFT JOIN c ON c.x = k.x
+"""
