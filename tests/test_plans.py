@@ -28,3 +28,26 @@ def test_plan_has_no_python_or_pairs(spark, job):
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(dashboards.event_counts(spark, os.path.join(data_root(), "sf0.001")))
     assert "ReadSchema: struct<event_id:string,payment_status:string>" in plan
+
+
+def _windows(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Window [" in line]
+
+
+def test_hot_groups_are_windowed_by_range_partition(spark, tmp_path):
+    """Running counts and positions never window over a whole event or organizer."""
+    from campusflow.operators.analytics import organizer_registrations
+    from campusflow.operators.registrations import admit_registrations
+    from campusflow.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root(), "sf0.001"))
+    jobs = [
+        admit_registrations(t.attempts, t.campus_events, t.registrations),
+        organizer_registrations(t.registrations, t.users, t.user_profiles, t.campus_events),
+    ]
+    for df in jobs:
+        lines = _windows(df)
+        assert lines
+        for line in lines:
+            assert "__part" in line, line
