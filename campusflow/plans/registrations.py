@@ -171,3 +171,47 @@ FROM (SELECT DISTINCT ON (id) * FROM payment_actions WHERE action IN ('approve',
 LEFT JOIN registrations r ON r.id = a.registration_id
 LEFT JOIN campus_events e ON e.id = r.event_id
 """
+
+
+REVIEW_PAYMENTS_SQL = r"""
+WITH a AS (SELECT DISTINCT ON (id) * FROM payment_actions WHERE action IN ('submit', 'approve', 'reject') ORDER BY id),
+r AS (
+  SELECT g.id AS rid, g.student_id, g.payment_status AS s0, g.utr_number AS utr0, g.payment_time AS pt0,
+         g.approved_by AS by0, g.approved_at AS at0, g.rejection_reason AS reason0, e.organizer_id AS owner
+  FROM registrations g LEFT JOIN campus_events e ON e.id = g.event_id),
+el AS (
+  SELECT a.id, a.ts, a.registration_id, a.actor_id, a.action, a.reason,
+         regexp_replace(coalesce(a.utr_number, ''), '^\s+|\s+$', '', 'g') AS utr, r.*
+  FROM a JOIN r ON r.rid = a.registration_id
+  WHERE (a.action = 'submit' AND a.actor_id = r.student_id) OR (a.action <> 'submit' AND a.actor_id = r.owner)),
+p AS (
+  SELECT *, last_value(CASE WHEN action <> 'submit' THEN action END IGNORE NULLS) OVER (
+      PARTITION BY registration_id ORDER BY ts, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM el),
+c AS (
+  SELECT *, CASE WHEN action <> 'submit' THEN true
+                 ELSE utr <> '' AND CASE WHEN prior IS NOT NULL THEN prior = 'reject'
+                                         ELSE coalesce(s0 NOT IN ('confirmed', 'free_confirmed'), true) END END AS counted
+  FROM p),
+last_any AS (SELECT DISTINCT ON (registration_id) registration_id, action FROM c WHERE counted
+             ORDER BY registration_id, ts DESC, id DESC),
+last_submit AS (SELECT DISTINCT ON (registration_id) registration_id, utr, ts FROM c WHERE counted AND action = 'submit'
+                ORDER BY registration_id, ts DESC, id DESC),
+last_decision AS (SELECT DISTINCT ON (registration_id) registration_id, action, actor_id, ts, reason FROM c
+                  WHERE counted AND action <> 'submit' ORDER BY registration_id, ts DESC, id DESC),
+g AS (SELECT registration_id, any_value(s0) AS s0, any_value(utr0) AS utr0, any_value(pt0) AS pt0,
+             any_value(by0) AS by0, any_value(at0) AS at0, any_value(reason0) AS reason0,
+             count(*) FILTER (WHERE counted)::INTEGER AS applied
+      FROM c GROUP BY registration_id)
+SELECT g.registration_id,
+  CASE WHEN la.action IS NULL THEN g.s0 WHEN la.action = 'submit' THEN 'payment_submitted'
+       WHEN la.action = 'approve' THEN 'confirmed' ELSE 'rejected' END AS payment_status,
+  CASE WHEN ls.registration_id IS NULL THEN g.utr0 ELSE ls.utr END AS utr_number,
+  CASE WHEN ls.registration_id IS NULL THEN g.pt0 ELSE ls.ts END AS payment_time,
+  CASE WHEN ld.registration_id IS NULL THEN g.by0 WHEN ld.action = 'approve' THEN ld.actor_id END AS approved_by,
+  CASE WHEN ld.registration_id IS NULL THEN g.at0 ELSE ld.ts END AS approved_at,
+  CASE WHEN ld.registration_id IS NULL THEN g.reason0 WHEN ld.action = 'reject' THEN coalesce(ld.reason, 'Payment not verified') END AS rejection_reason,
+  g.applied
+FROM g LEFT JOIN last_any la USING (registration_id) LEFT JOIN last_submit ls USING (registration_id)
+LEFT JOIN last_decision ld USING (registration_id)
+"""
