@@ -535,3 +535,31 @@ SELECT k.id AS request_id, k.user_id,
        WHEN k.x IS NOT NULL AND c.claimer <> k.user_id THEN 'conflict' ELSE 'linked' END AS outcome
 FROM k LEFT JOIN c ON c.x = k.x
 """
+
+MERGE_ACCOUNTS_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (body['email']) body['email'] AS email, body['name'] AS name,
+         CASE WHEN body['role'] = 'organizer' THEN 'organizer' ELSE 'student' END AS role,
+         body['email'] AS contact_email, body['upi_id'] AS upi_id, body['bank_account_holder'] AS bank_account_holder,
+         body['bank_name'] AS bank_name, body['bank_account_number'] AS bank_account_number, body['bank_ifsc'] AS bank_ifsc
+  FROM api_requests WHERE kind = 'signup' AND body['email'] IS NOT NULL ORDER BY body['email'], ts DESC, id DESC),
+cur AS (
+  SELECT u.id, u.email, u.name, u.role, p.contact_email, p.upi_id, p.bank_account_holder, p.bank_name,
+         p.bank_account_number, p.bank_ifsc
+  FROM users u LEFT JOIN user_profiles p ON p.user_id = u.id),
+j AS (SELECT cur.*, s.email AS n_email, s.name AS n_name, s.role AS n_role, s.contact_email AS n_contact,
+             s.upi_id AS n_upi, s.bank_account_holder AS n_holder, s.bank_name AS n_bank,
+             s.bank_account_number AS n_number, s.bank_ifsc AS n_ifsc, sha256('seed:' || s.email) AS h
+      FROM cur FULL OUTER JOIN s ON cur.email = s.email)
+SELECT coalesce(id, substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4)
+                    || '-' || substr(h, 21, 12)) AS id,
+  coalesce(email, n_email) AS email,
+  CASE WHEN id IS NULL THEN n_name ELSE name END AS name,
+  CASE WHEN n_email IS NOT NULL THEN n_role ELSE role END AS role,
+  CASE WHEN n_email IS NOT NULL THEN n_contact ELSE contact_email END AS contact_email,
+  coalesce(upi_id, n_upi) AS upi_id, coalesce(bank_account_holder, n_holder) AS bank_account_holder,
+  coalesce(bank_name, n_bank) AS bank_name, coalesce(bank_account_number, n_number) AS bank_account_number,
+  coalesce(bank_ifsc, n_ifsc) AS bank_ifsc,
+  CASE WHEN id IS NULL THEN 'inserted' WHEN n_email IS NOT NULL THEN 'updated' ELSE 'unchanged' END AS action
+FROM j
+"""

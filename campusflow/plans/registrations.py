@@ -215,3 +215,16 @@ SELECT g.registration_id,
 FROM g LEFT JOIN last_any la USING (registration_id) LEFT JOIN last_submit ls USING (registration_id)
 LEFT JOIN last_decision ld USING (registration_id)
 """
+
+
+EXTRACT_PAYMENT_PROOFS_SQL = r"""
+WITH a AS (SELECT DISTINCT ON (id) * FROM payment_actions ORDER BY id),
+s AS (SELECT id, registration_id, screenshot_base64 AS s FROM a
+      WHERE action = 'submit' AND starts_with(screenshot_base64, 'data:image') AND strpos(screenshot_base64, ',') > 0),
+d AS (SELECT id, registration_id,
+        CASE WHEN contains(split_part(s, ',', 1), 'jpeg') THEN 'jpg' ELSE 'png' END AS extension,
+        TRY(from_base64(regexp_replace(substr(s, strpos(s, ',') + 1), '[^A-Za-z0-9+/=]', '', 'g'))) AS bytes
+      FROM s)
+SELECT id AS action_id, registration_id, extension, bytes, octet_length(bytes)::INTEGER AS byte_count
+FROM d WHERE bytes IS NOT NULL
+"""

@@ -44,6 +44,8 @@ def _norm_value(v):
             return v.item()
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
     if hasattr(v, "asDict"):
         v = v.asDict(recursive=True)
     if isinstance(v, (list, tuple)):
