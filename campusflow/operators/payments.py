@@ -188,7 +188,9 @@ def registration_receipts(
     events: DataFrame, members: DataFrame,
 ) -> DataFrame:
     """A receipt per confirming payment, from the registration as it was before."""
-    team = members.groupBy("registration_id").agg(
+    # Only the confirmed registrations' members are gathered, not every team.
+    wanted = confirmed.select("registration_id")
+    team = members.join(wanted, "registration_id", "left_semi").groupBy("registration_id").agg(
         F.sort_array(F.collect_list(F.struct("created_at", "id", "name", "email", "college"))).alias("__m")
     ).select(
         "registration_id",
