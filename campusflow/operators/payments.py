@@ -80,10 +80,12 @@ def reconcile_payments(payments: DataFrame, captures: DataFrame) -> DataFrame:
     caps = captures.filter(F.col("outcome") == "capture").groupBy("capture_id").agg(
         F.min_by(F.struct("order_id", "received_at"), F.struct("received_at", "delivery_id")).alias("__c")
     ).select("capture_id", "__c.order_id", "__c.received_at")
-    recorded = payments.filter((F.col("status") == "completed") & F.col("gateway_payment_id").isNotNull()).select(
-        F.col("gateway_payment_id").alias("capture_id")
-    ).distinct().withColumn("__recorded", F.lit(True))
-    orders = payments.filter(F.col("gateway_order_id").isNotNull()).groupBy("gateway_order_id").agg(
+    # Only payments that the captures name (by capture id or order id) are looked at.
+    recorded = payments.filter((F.col("status") == "completed") & F.col("gateway_payment_id").isNotNull()).join(
+        caps.select(F.col("capture_id").alias("gateway_payment_id")), "gateway_payment_id", "left_semi"
+    ).select(F.col("gateway_payment_id").alias("capture_id")).distinct().withColumn("__recorded", F.lit(True))
+    named_orders = caps.select(F.col("order_id").alias("gateway_order_id")).distinct()
+    orders = payments.join(named_orders, "gateway_order_id", "left_semi").groupBy("gateway_order_id").agg(
         F.min_by(F.struct("id", "status"), F.col("id")).alias("__p")
     ).select(
         F.col("gateway_order_id").alias("order_id"),
@@ -170,8 +172,10 @@ def confirm_registrations(
     Registrations already confirmed (paid or free), or whose student or event is
     unknown, are left alone. Returns the payment that won per registration.
     """
+    named = completed.filter(F.col("type") == "registration").select(F.col("registration_id").alias("id")).distinct()
     eligible = (
-        regs.filter(~F.coalesce(F.col("payment_status").isin(*CONFIRMED), F.lit(False)))
+        regs.join(named, "id", "left_semi")
+        .filter(~F.coalesce(F.col("payment_status").isin(*CONFIRMED), F.lit(False)))
         .select(F.col("id").alias("registration_id"), "student_id", F.col("event_id").alias("reg_event_id"))
         .join(users.select(F.col("id").alias("student_id")), "student_id", "left_semi")
         .join(events.select(F.col("id").alias("reg_event_id")), "reg_event_id", "left_semi")
