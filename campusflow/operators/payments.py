@@ -151,14 +151,9 @@ def payments_after_reconcile(payments: DataFrame, decisions: DataFrame) -> DataF
     return joined.select(*cols)
 
 
-def _known_event_of_organizer(events: DataFrame, users: DataFrame, completed: DataFrame) -> DataFrame:
-    """Events named by ``completed`` whose organizer is an account, with that organizer.
-
-    Only the events the payments name are joined to the accounts, so a run that
-    completes a few payments does not join every event to every account.
-    """
-    named = completed.select(F.col("event_id").alias("id")).distinct()
-    return events.join(named, "id", "left_semi").select(
+def _known_event_of_organizer(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Events whose organizer is an account, with that organizer's name and email."""
+    return events.select(
         F.col("id").alias("event_id"), "organizer_id", F.col("name").alias("event_name")
     ).join(users.select(F.col("id").alias("organizer_id"), F.col("name").alias("organizer_name"),
                         F.col("email").alias("organizer_email")), "organizer_id", "inner")
@@ -234,7 +229,7 @@ def activate_listings(
     completed: DataFrame, events: DataFrame, users: DataFrame, approval: str
 ) -> DataFrame:
     """Events whose listing fee was paid: listed, paying transaction, approval-mode status."""
-    known = _known_event_of_organizer(events, users, completed).select("event_id")
+    known = _known_event_of_organizer(events, users).select("event_id")
     pays = completed.filter(F.col("type") == "listing").join(known, "event_id", "left_semi")
     return pays.groupBy("event_id").agg(
         F.max_by(F.struct("transaction_id", "completed_at"), F.struct("completed_at", "payment_id")).alias("__w")
@@ -255,7 +250,7 @@ def boost_days(metadata: str | Column) -> Column:
 
 def apply_boosts(completed: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
     """Boosted events: expiry the paid number of days after the latest qualifying payment."""
-    known = _known_event_of_organizer(events, users, completed).select("event_id")
+    known = _known_event_of_organizer(events, users).select("event_id")
     pays = (
         completed.filter(F.col("type") == "boost")
         .join(known, "event_id", "left_semi")
@@ -281,7 +276,7 @@ def receipt_key(kind: str | Column, payment_id: str | Column) -> Column:
 
 def organizer_receipts(completed: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
     """A receipt row per newly completed listing or boost payment of a known event."""
-    known = _known_event_of_organizer(events, users, completed)
+    known = _known_event_of_organizer(events, users)
     return (
         completed.filter(F.col("type").isin("listing", "boost"))
         .join(known, "event_id", "inner")
@@ -303,7 +298,7 @@ def finalize_effects(
     completed: DataFrame, confirmed: DataFrame, events: DataFrame, users: DataFrame
 ) -> DataFrame:
     """What each newly completed payment did: one effect per payment."""
-    known = _known_event_of_organizer(events, users, completed).select("event_id").withColumn("__known", F.lit(True))
+    known = _known_event_of_organizer(events, users).select("event_id").withColumn("__known", F.lit(True))
     won = confirmed.select("payment_id", F.lit(True).alias("__won"))
     rows = completed.join(known, "event_id", "left").join(won, "payment_id", "left")
     known_col = F.coalesce(F.col("__known"), F.lit(False))
