@@ -380,7 +380,59 @@ def resolve_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("ts"), "email", "external_id", "name", "avatar_url", "role",
         F.lit(None).cast("string").alias("new_id"), F.col("id").alias("user_id"),
     )
-    return login_rows.unionByName(acct_rows).groupBy("component").applyInPandas(_login_replayer(), RESOLVED_SCHEMA)
+    # A component with one login needs no replay: it is settled by joins alone. Only
+    # components where several logins interact are replayed in order.
+    sizes = login_rows.groupBy("component").agg(F.count(F.lit(1)).alias("__logins"))
+    single = login_rows.join(sizes.filter(F.col("__logins") == 1), "component", "left_semi")
+    shared = sizes.filter(F.col("__logins") > 1).select("component")
+    replayed = (
+        login_rows.join(shared, "component", "left_semi")
+        .unionByName(acct_rows.join(shared, "component", "left_semi"))
+        .groupBy("component")
+        .applyInPandas(_login_replayer(), RESOLVED_SCHEMA)
+    )
+    return _resolve_single_logins(single, users).unionByName(replayed)
+
+
+def _resolve_single_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
+    """Logins alone in their component: match by provider id, else by email, with joins."""
+    acct_cols = ["id", "external_id", "avatar_url", "role"]
+    by_ext = users.filter(F.col("external_id").isNotNull()).select(
+        F.col("external_id").alias("__x"), *[F.col(c).alias(f"__x_{c}") for c in acct_cols]
+    )
+    by_email = users.select(F.col("email").alias("__e"), *[F.col(c).alias(f"__e_{c}") for c in acct_cols])
+    rows = (
+        logins.join(by_ext, logins["external_id"] == by_ext["__x"], "left")
+        .join(by_email, logins["email"] == by_email["__e"], "left")
+    )
+    hit_x = F.col("__x_id").isNotNull()
+
+    def acct(c: str) -> Column:
+        return F.when(hit_x, F.col(f"__x_{c}")).otherwise(F.col(f"__e_{c}"))
+
+    found = acct("id").isNotNull()
+    no_email = ~present(logins["email"])
+    outcome = (
+        F.when(no_email, F.lit("no_email"))
+        .when(found & acct("external_id").isNull(), F.lit("linked"))
+        .when(found, F.lit("matched"))
+        .otherwise(F.lit("created"))
+    )
+    role = F.when(F.col("role").isin("student", "organizer"), F.col("role")).otherwise(F.lit("student"))
+    o = F.col("__outcome")
+    return rows.withColumn("__outcome", outcome).select(
+        F.col("request_id"), o.alias("outcome"),
+        F.when(o == "no_email", None).when(o == "created", F.col("new_id")).otherwise(acct("id")).alias("user_id"),
+        F.when(o == "no_email", None).when(o.isin("created", "linked"), logins["external_id"])
+        .otherwise(acct("external_id")).alias("external_id"),
+        F.when(o == "no_email", None).when(o == "created", logins["avatar_url"])
+        .when(o == "linked", F.coalesce(acct("avatar_url"), logins["avatar_url"]))
+        .otherwise(acct("avatar_url")).alias("avatar_url"),
+        F.when(o == "no_email", None).when(o == "created", role).otherwise(acct("role")).alias("role"),
+        F.when(o == "created", logins["email"]).alias("email"),
+        F.when(o == "created", logins["name"]).alias("name"),
+        F.col("ts"),
+    )
 
 
 def account_rows_from_logins(resolved: DataFrame) -> DataFrame:

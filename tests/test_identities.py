@@ -50,16 +50,18 @@ def resolve_model(users, requests):
     return out
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_resolve_identities_matches_model(spark, seed):
+@pytest.mark.parametrize("seed,people", [(3, 12), (4, 12), (5, 400)])
+def test_resolve_identities_matches_model(spark, seed, people):
     rnd = random.Random(seed)
-    # Made-up accounts and logins that share emails and provider ids in chains.
-    emails = [f"p{i}@mail.test" for i in range(12)] + ["P0@mail.test"]
-    users = [_user(f"u{i}", emails[i], ext=("x0" if i == 0 else None), avatar=rnd.choice([None, "old.png"]))
-             for i in range(5)]
+    # Made-up accounts and logins; a small pool makes logins share emails and provider ids
+    # in chains, a large one leaves most logins alone in their component.
+    emails = [f"p{i}@mail.test" for i in range(people)] + ["P0@mail.test"]
+    users = [_user(f"u{i}", emails[i], ext=("x0" if i == 0 else (f"x{i}" if i % 3 == 0 else None)),
+                   avatar=rnd.choice([None, "old.png"]))
+             for i in range(min(people, 40))]
     reqs = []
     for i in range(80):
-        body = {"email": rnd.choice(emails + ["", None]), "external_id": rnd.choice([f"x{j}" for j in range(8)]),
+        body = {"email": rnd.choice(emails + ["", None]), "external_id": rnd.choice([f"x{j}" for j in range(people - 4)]),
                 "avatar_url": rnd.choice([None, f"a{i}.png"]), "name": f"n{i}",
                 "requested_role": rnd.choice(["student", "organizer", "admin", None])}
         reqs.append(_req(i, "identity_login", body, minute=rnd.randint(0, 30)))
@@ -103,3 +105,27 @@ def test_link_identities_matches_model(spark):
     want = link_model(users, reqs)
     got = link_identities(spark.createDataFrame(reqs, API_REQUESTS), spark.createDataFrame(users, USERS)).collect()
     assert {r["request_id"]: r["outcome"] for r in got} == want
+
+
+def test_resolve_identities_on_tables_matches_model(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from campusflow.sources.tables import Tables
+    from conftest import data_root
+
+    base = os.path.join(data_root(), "odd")
+    users = pq.read_table(os.path.join(base, "users.parquet")).to_pylist()
+    reqs = [dict(r, body=dict(r["body"])) for r in pq.read_table(os.path.join(base, "api_requests.parquet")).to_pylist()
+            if r["kind"] == "identity_login"]
+    want = resolve_model(users, reqs)
+    t = Tables(spark, base)
+    got = resolve_identities(t.api_requests, t.users).collect()
+    new_ids = {r["user_id"]: f"new{r['request_id']}" for r in got if r["outcome"] == "created"}
+    got_map = {
+        r["request_id"]: (r["outcome"], "NEW" if r["outcome"] == "created" else new_ids.get(r["user_id"], r["user_id"]),
+                          r["external_id"], r["avatar_url"], r["role"])
+        for r in got
+    }
+    assert got_map == want
