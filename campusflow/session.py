@@ -33,10 +33,17 @@ def build_session(master: str | None = None, app: str = "campusflow", **conf: st
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written table versions."""
+    """The shared folder for checkpoints and written table versions.
+
+    It is the session's ``spark.checkpoint.dir``. Only a local session without one gets
+    a new temporary folder; on a cluster a machine-local folder would not be shared,
+    so the setting is required there.
+    """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="campusflow-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
