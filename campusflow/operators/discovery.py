@@ -166,10 +166,8 @@ def legacy_event_search(
 
 
 def _first_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
-    # The top k are taken per partition before one small final sort; numbering the
-    # k survivors in one task is bounded by k.
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    # The top k are taken per partition before one small final sort, then numbered.
+    return with_position(df.orderBy(*order).limit(k), order, partitions=1)
 
 
 def latest_open_events(events: DataFrame, regs: DataFrame, k: int = 50) -> DataFrame:
