@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import or_fallback, present
-from campusflow.operators.registrations import stable_id
+from campusflow.functions.tables import stable_id
 
 
 def _b(key: str) -> Column:

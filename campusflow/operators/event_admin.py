@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import blank, or_fallback, present, strip
-from campusflow.operators.registrations import stable_id
+from campusflow.functions.tables import stable_id
 from campusflow.sources.schemas import CAMPUS_EVENTS
 
 

@@ -15,7 +15,7 @@ from campusflow.operators import event_admin as EA
 from campusflow.operators import lifecycle as L
 from campusflow.operators.audit import DOMAINS, PRIMARY_KEYS, REFERENCES, UNIQUE, check_constraints
 from campusflow.operators.payments import approval_status
-from campusflow.operators.registrations import rows_with_changes, stable_id
+from campusflow.functions.tables import rows_with_changes, stable_id
 from campusflow.sources.schemas import REQUIRED, SCHEMAS, USER_PROFILES
 from campusflow.sources.store import TableStore
 from campusflow.sources.tables import Tables, table_path

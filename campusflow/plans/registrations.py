@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campusflow.functions.tables import rows_with_changes
 from campusflow.operators import registrations as R
 from campusflow.sources.store import TableStore
 from campusflow.sources.tables import Tables, table_path
@@ -145,7 +146,7 @@ def review_payments(spark: SparkSession, base: str, store: TableStore | None = N
     reviewed = store.stage("payment_reviews", folded, "review_payments")
     changed = ["payment_status", "utr_number", "payment_time", "approved_by", "approved_at",
                "rejection_reason", "payment_screenshot"]
-    nxt = R.rows_with_changes(t.registrations, reviewed.withColumnRenamed("registration_id", "id"), "id", changed)
+    nxt = rows_with_changes(t.registrations, reviewed.withColumnRenamed("registration_id", "id"), "id", changed)
     store.write("registrations", nxt, "review_payments")
     return reviewed.select(
         "registration_id", "payment_status", "utr_number", "payment_time", "approved_by",
