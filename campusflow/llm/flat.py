@@ -119,9 +119,10 @@ def shingles(hashed: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarra
             out[:n] = out[:n] * np.uint64(_BASE) + hashed[k:n + k]
     of = np.repeat(np.arange(len(counts)), counts)
     keep = np.arange(len(hashed)) <= rows[1:][of] - size
-    for row in np.flatnonzero((counts > 0) & (counts < size)):
-        at, value = rows[row], np.uint64(0)
-        for h in hashed[at:rows[row + 1]]:
-            value = np.multiply(value, np.uint64(_BASE), dtype=np.uint64) + h
-        out[at], keep[at] = value + np.uint64(counts[row]), True
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    at, value = rows[short], np.zeros(len(short), np.uint64)
+    for k in range(size - 1):
+        more = k < counts[short]
+        value[more] = value[more] * np.uint64(_BASE) + hashed[at[more] + k]
+    out[at], keep[at] = value + counts[short].astype(np.uint64), True
     return mix(out[keep]), of[keep]
