@@ -86,6 +86,24 @@ def merged(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[new], end[np.append(new[1:], True)[:len(end)]]
 
 
+def spread(lists: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The row of every entry in a column of struct lists, and the fields of the entries. Null is empty."""
+    counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists)), counts), [f.to_numpy(zero_copy_only=False) for f in lists.flatten().flatten()]
+
+
+def unsettled_seeds(batches: Iterator[pa.RecordBatch], back: int) -> Iterator[pa.RecordBatch]:
+    """Seeds with a string around them, starting up to ``back`` bytes earlier, that isn't settled."""
+    for batch in batches:
+        (of, (at, rank)), (by, (first, end)) = spread(batch.column("seeds")), spread(batch.column("settled"))
+        # Rows lie far apart on one line, so that ranges of all rows are looked up at once.
+        first, end = merged((by << 32) + first, (by << 32) + end)
+        place = np.searchsorted(first, (of << 32) + np.maximum(at - back, 0), "right") - 1
+        open_ = (place < 0) | (np.append(end, 0)[place] <= (of << 32) + at)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row").take(pa.array(of[open_])), pa.array(at[open_], pa.int32()), pa.array(rank[open_])], ["row", "at", "rank"])
+
+
 def ranked(rows: DataFrame, by: str) -> DataFrame:
     """Rows (row, id, ...) whose rank ``by`` also occurs under a smaller id."""
     least = rows.groupBy(by).agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
@@ -124,26 +142,26 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     by_row = shared(texts.select("row", "text").mapInArrow(seed_rows, "row bigint, at int, rank bigint")).groupBy("row").agg(
         F.collect_list(F.struct("at", "rank")).alias("seeds")).join(settled, "row", "left")
     back = length - SEED_BYTES
-    closed = F.exists("settled", lambda s: (s["first"] <= F.greatest(F.col("seed.at") - back, F.lit(0))) & (s["end"] > F.col("seed.at")))
-    open_ = by_row.select("row", "settled", F.explode("seeds").alias("seed")).filter(~F.coalesce(closed, F.lit(False)))
-    left = shared(staged(open_.select("row", "seed.at", "seed.rank"))).groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("seeds"))
+    open_ = staged(by_row.mapInArrow(lambda batches: unsettled_seeds(batches, back), "row bigint, at int, rank bigint"))
+    left = shared(open_).groupBy("row").agg(F.collect_list(F.struct("at")).alias("seeds"))
 
     def full_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, id_, near, done, (_, _, raw, _) in zip(
-                *(batch.column(c).to_pylist() for c in ("row", "id", "seeds", "settled")),
-                (next(flat.chunks(batch.column("text").slice(i, 1))) for i in range(batch.num_rows)), strict=True,
-            ):
-                near = np.array(near)
-                first, end = merged(np.maximum(near - back, 0), np.minimum(near + 1, len(raw) - length + 1))
-                keep = end > first
-                first, end = first[keep], end[keep]
-                at = np.repeat(first - np.append(0, np.cumsum(end - first)[:-1]), end - first) + np.arange((end - first).sum()) if len(first) else first
-                if done:
-                    at = at[~in_ranges(at, *np.array([(d["first"], d["end"]) for d in done]).T)]
+            for low, high, raw, starts in flat.chunks(batch.column("text")):
+                part = batch.slice(low, high - low)
+                (of, (near,)), (by, (first, end)) = spread(part.column("seeds")), spread(part.column("settled"))
+                done = merged(starts[by] + first, starts[by] + end)
+                # Strings that hold a seed start up to ``back`` bytes before it and end with the row.
+                first, end = starts[of] + np.maximum(near - back, 0), np.minimum(starts[of] + near + 1, starts[of + 1] - length + 1)
+                first, end = merged(first[end > first], end[end > first])
+                sizes = end - first
+                at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+                at = at[~in_ranges(at, *done)]
                 rank = flat.Strings(raw).hashes(at, at + length).view(np.int64)
+                of = np.searchsorted(starts, at, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), row)), pa.array(np.full(len(at), id_)), pa.array(at, pa.int32()), pa.array(rank)], ["row", "id", "at", "rank"])
+                    [part.column(c).take(pa.array(of)) for c in ("row", "id")] + [pa.array(at - starts[of], pa.int32()), pa.array(rank)],
+                    ["row", "id", "at", "rank"])
 
     near = texts.join(left, "row").join(settled, "row", "left")
     single = staged(near.select("row", "id", "text", "seeds", "settled").mapInArrow(full_rows, "row bigint, id bigint, at int, rank bigint"))
