@@ -1,20 +1,52 @@
 """Turns raw documents into packed training sequences, stage by stage.
 
 Each stage takes the documents that the stage before kept, and returns documents again; the
-last one returns the pieces of the packed sequences.
+last one returns the pieces of the packed sequences. Documents have doc_id, text, lang, source
+and n_chars; further columns are carried along.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from campusflow.llm import mixing, packing
+from campusflow.llm import boilerplate, language, mixing, near_duplicates, packing
 from campusflow.llm.tables import corpus, staged
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """Bring n_chars up to date after texts changed."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
+def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that are in one of the languages the corpus is labelled with.
+
+    Texts without a letter are in none. A missing language is filled in.
+    """
+    model = language.fit_languages(docs.select("text", "lang"))
+    found = docs.withColumn("found", language.identified(spark, model, F.col("text"))).filter(~F.col("found.rejected"))
+    return found.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(docs.columns)
+
+
+def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove the lines that a source repeats, and documents that had no others."""
+    cleaned = boilerplate.drop_boilerplate(docs, "source")
+    emptied = (F.col("lines_removed") > 0) & (F.btrim("text") == "")
+    return measured(cleaned.filter(~F.coalesce(emptied, F.lit(False))).select(docs.columns))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates; rows count each, whatever their doc_id."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    found = near_duplicates.find_near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    dropped = found.filter(~F.col("kept")).select(F.col("doc_id").alias("row"))
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights."""
-    return mixing.mixed_corpus(docs)
+    return measured(mixing.mixed_corpus(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +54,13 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs)
 
 
-STAGES = [("mixing", mix), ("packing", pack)]
+STAGES = [
+    ("language identification", identify),
+    ("line deduplication", clean_lines),
+    ("near-duplicate removal", drop_near_duplicates),
+    ("mixing", mix),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
