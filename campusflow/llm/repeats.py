@@ -29,6 +29,7 @@ SEED_BYTES = 18
 CUT_BYTES = 12
 PIECE_MASK = np.uint64(63)
 LAST = (1 << 63) - 1
+NONE = np.uint32(0xFFFFFFFF)
 
 
 def sliding(how: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -55,19 +56,23 @@ def pieces(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray
     return of, cuts - starts[of], until - starts[of], strings.hashes(cuts, until + length - 1)
 
 
-def seeds(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, position and rank of short strings, of which every string of ``length`` bytes holds one."""
-    grams = flat.Strings(raw).grams(SEED_BYTES)
-    window = length - SEED_BYTES + 1
+def seed_order(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Order in which short strings are preferred as seeds; those that cross rows come last."""
     order = (grams >> np.uint64(33)).astype(np.uint32)
-    none = np.uint32(0xFFFFFFFF)
     crossing = (starts[1:-1, None] - np.arange(1, SEED_BYTES)).ravel()
-    order[crossing[(crossing >= 0) & (crossing < len(order))]] = none
+    order[crossing[(crossing >= 0) & (crossing < len(order))]] = NONE
+    return order
+
+
+def seeds(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, position and rank of the first short string, in a fixed order, of every string of ``length`` bytes."""
+    grams, window = flat.Strings(raw).grams(SEED_BYTES), length - SEED_BYTES + 1
+    order = seed_order(grams, starts)
     if len(order) < window:
         return (np.zeros(0, np.int64),) * 3
     least = sliding(np.minimum, order, window)
     padded = np.concatenate([np.zeros(window - 1, np.uint32), least, np.zeros(window - 1, np.uint32)])
-    at = np.flatnonzero((sliding(np.maximum, padded, window) == order) & (order != none))
+    at = np.flatnonzero((sliding(np.maximum, padded, window) == order) & (order != NONE))
     of = np.searchsorted(starts, at, "right") - 1
     return of, at - starts[of], grams[at].view(np.int64)
 
@@ -106,6 +111,7 @@ def unsettled_seeds(batches: Iterator[pa.RecordBatch], back: int) -> Iterator[pa
 
 def ranked(rows: DataFrame, by: str) -> DataFrame:
     """Rows (row, id, ...) whose rank ``by`` also occurs under a smaller id."""
+    rows = rows.repartition(by)
     least = rows.groupBy(by).agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
     return rows.join(least, by).filter("id > least")
 
@@ -135,6 +141,7 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                     [batch.column("row").slice(low, high - low).take(pa.array(of)), pa.array(at, pa.int32()), pa.array(rank)], ["row", "at", "rank"])
 
     def shared(rows: DataFrame) -> DataFrame:
+        rows = rows.repartition("rank")
         several = rows.groupBy("rank").agg(F.min("row").alias("a"), F.max("row").alias("b")).filter("a < b").select("rank")
         return rows.join(several, "rank")
 
@@ -151,13 +158,16 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 part = batch.slice(low, high - low)
                 (of, (near,)), (by, (first, end)) = spread(part.column("seeds")), spread(part.column("settled"))
                 done = merged(starts[by] + first, starts[by] + end)
-                # Strings that hold a seed start up to ``back`` bytes before it and end with the row.
-                first, end = starts[of] + np.maximum(near - back, 0), np.minimum(starts[of] + near + 1, starts[of + 1] - length + 1)
-                first, end = merged(first[end > first], end[end > first])
-                sizes = end - first
-                at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+                # A string is only found elsewhere if its own seed is.
+                strings = flat.Strings(raw)
+                order = seed_order(strings.grams(SEED_BYTES), starts)
+                shared_only = np.full(len(order), NONE)
+                shared_only[starts[of] + near] = order[starts[of] + near]
+                least, found = (sliding(np.minimum, values, back + 1) for values in (order, shared_only))
+                at = np.flatnonzero((least == found) & (found != NONE)) if len(order) > back else near[:0]
                 at = at[~in_ranges(at, *done)]
-                rank = flat.Strings(raw).hashes(at, at + length).view(np.int64)
+                at = at[at <= starts[np.searchsorted(starts, at, "right")] - length]
+                rank = strings.hashes(at, at + length).view(np.int64)
                 of = np.searchsorted(starts, at, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c).take(pa.array(of)) for c in ("row", "id")] + [pa.array(at - starts[of], pa.int32()), pa.array(rank)],
