@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.graph import connected_components
 from campusflow.llm import flat
-from campusflow.llm.tables import corpus, staged
+from campusflow.llm.tables import broadcast_if_small, corpus, staged
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.85
@@ -31,6 +31,8 @@ MATCHES = 28
 BLOCK = 512
 # Rows of whole lists that a task compares at once.
 ROWS_AT_ONCE = 20_000
+# Ids of documents with partners are broadcast up to so many.
+BROADCAST_IDS = 1_000_000
 
 _FACTORS = flat.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -210,6 +212,11 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
     lists = in_blocks(post(classes)).join(classes.select("id", "n_shingles", "signature"), "id")
     member = "id bigint, list struct<key: bigint, one: int, two: int>, side int, across boolean"
     members = staged(lists.repartition("list").sortWithinPartitions("list").mapInArrow(colliding, member))
+    # Close copies meet in many lists with the same members; one of those lists is enough.
+    same = members.groupBy("list").agg(
+        F.count("*").alias("n"), *[F.sum(F.xxhash64(F.lit(k), "id", "side", "across") % (1 << 40)).alias(f"sum_{k}") for k in (1, 2)])
+    once = same.groupBy("n", "sum_1", "sum_2").agg(F.min("list").alias("list")).select("list")
+    members = staged(members.join(once, "list", "left_semi"))
     wanted = classes.select("id", "doc_id", *by).join(members.select("id").distinct(), "id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +227,8 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
                     [batch.column("doc_id").slice(low, high - low), pa.array(np.diff(starts)), *map(pa.array, fingerprints(hashed, starts)), pa.array(packed, pa.binary())],
                     ["doc_id", *by, "shingles"])
 
-    texts = named.select(F.col("doc_id").cast("long"), "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = named.select(F.col("doc_id").cast("long"), "text").join(
+        broadcast_if_small(staged(wanted.select("doc_id").distinct()), BROADCAST_IDS), "doc_id", "left_semi")
     full = staged(texts.mapInArrow(sets, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, shingles binary").join(
         wanted, ["doc_id", *by]).select("id", "shingles").dropDuplicates(["id"]))
     links = staged(members.join(full, "id").repartition("list").sortWithinPartitions("list").mapInArrow(linked, "one bigint, two bigint"))

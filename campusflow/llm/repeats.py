@@ -119,7 +119,7 @@ def ranked(rows: DataFrame, by: str) -> DataFrame:
 def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Starts of the strings of ``length`` bytes that also start in a row with a smaller id.
 
-    ``texts`` has row (unique), id and text. Returns row and ranges: an array of structs first, end.
+    ``texts`` has row (equal for equal rows only), id and text. Returns row and ranges: an array of structs first, end.
     """
 
     def piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +187,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     doc_id don't take from each other; a null doc_id counts as the largest. Returns doc_id, n_bytes,
     n_removed, n_spans (runs of removed bytes) and kept (the other bytes, joined).
     """
-    row: Column = F.monotonically_increasing_id()
+    # Equal rows share a number, and so do their ranges; it must not depend on how rows are dealt to tasks.
+    row: Column = F.xxhash64("doc_id", "text")
     texts = documents.select(row.alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), "doc_id", "text")
     ranges = staged(find_repeats(texts.select("row", "id", "text"), length))
 
