@@ -25,13 +25,13 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     before, now = None, state(stars)
     while now != before:
-        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = stars.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
-        larger = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        larger = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
         least = larger.groupBy("u").agg(F.min("v").alias("least"))
-        smaller = larger.join(least, "u").filter("v != least").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        stars = smaller.unionByName(least.withColumnRenamed("least", "v")).distinct().checkpoint()
+        smaller = F.inline(F.array(F.struct(F.col("v").alias("u"), F.col("least").alias("v")), F.struct("u", F.col("least").alias("v"))))
+        stars = larger.join(least, "u").select(smaller).filter("u != v").distinct().checkpoint()
         before, now = now, state(stars)
-    roots = stars.select("v").distinct()
-    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-        roots.select(F.col("v").alias("node"), F.col("v").alias("component")))
+    named = F.inline(F.array(F.struct(F.col("u").alias("node"), F.col("v").alias("component")),
+                             F.struct(F.col("v").alias("node"), F.col("v").alias("component"))))
+    return stars.select(named).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -34,6 +35,12 @@ def strip(c: str | Column) -> Column:
     return F.regexp_replace(col(c), r"^(?U)\s+|(?U)\s+$", "")
 
 
+def number(c: str | Column) -> Column:
+    """The number that a text holds and nothing else; NULL for ``30d``, ``NaN`` and the like."""
+    text = strip(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
 def or_fallback(value: str | Column, fallback: str | Column) -> Column:
     """The value unless it is NULL or ``''``, else the fallback (which may be NULL)."""
     fb = fallback if isinstance(fallback, Column) else F.lit(fallback)
@@ -49,8 +56,9 @@ def like_contains(value: str | Column, needle: str, legacy: bool = False) -> Col
     pattern = needle.lower()
     if legacy:
         pattern = pattern.replace("\\", "\\\\")
-    elif pattern.endswith("\\") and not pattern.endswith("\\\\"):
-        pattern = pattern + "\\"
+    else:
+        # An escaped ordinary character is itself; a lone backslash at the end stands for one.
+        pattern = re.sub(r"\\(.?)", lambda m: m[0] if m[1] and m[1] in "%_\\" else m[1] or "\\\\", pattern, flags=re.DOTALL)
     return F.coalesce(F.lower(col(value)).like(f"%{pattern}%"), F.lit(False))
 
 

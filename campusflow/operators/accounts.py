@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.functions.graph import connected_components
 from campusflow.functions.text import or_fallback, present
 from campusflow.functions.tables import stable_id
 
@@ -247,32 +248,6 @@ RESOLVED_SCHEMA = (
 )
 
 
-def _components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Connected components of an undirected edge list ``(a, b)``: ``node``, ``component``.
-
-    Smallest-label propagation: each round is one join and aggregate over the edges,
-    checkpointed, and the loop stops when no label moved. Keys are emails and provider
-    ids, which people rarely share, so components are tiny and this settles in a few
-    rounds.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint(eager=True)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        pulled = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("pulled")
-        )
-        nxt = labels.join(pulled.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-            (F.coalesce(F.col("pulled"), F.col("label")) < F.col("label")).alias("moved"),
-        ).checkpoint(eager=True)
-        labels = nxt.drop("moved")
-        if nxt.filter("moved").limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def _login_replayer():
     """The per-component replay, built here so it is shipped to workers by value.
 
@@ -353,7 +328,9 @@ def resolve_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
         touched.select(ekey.alias("a"), xkey.alias("b"))
     )
     lone = logins.select(ekey.alias("a"), ekey.alias("b")).unionByName(logins.select(xkey.alias("a"), xkey.alias("b")))
-    comp = _components(key_edges.unionByName(lone))
+    comp = connected_components(key_edges)
+    alone = lone.select(F.col("a").alias("node")).filter("node is not null").distinct().join(comp, "node", "left_anti")
+    comp = comp.unionByName(alone.withColumn("component", F.col("node")))
 
     def component_of(own: Column) -> Column:
         return F.coalesce(F.col("__ce"), F.col("__cx"), own)

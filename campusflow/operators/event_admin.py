@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.functions.text import blank, or_fallback, present, strip
+from campusflow.functions.text import blank, number, or_fallback, present, strip
 from campusflow.functions.tables import stable_id
 from campusflow.sources.schemas import CAMPUS_EVENTS
 
@@ -21,7 +21,7 @@ def _b(key: str) -> Column:
 
 def _zero_or_empty(c: Column) -> Column:
     """NULL, '' or a numeric zero: the values the current rules replace by a default."""
-    return c.isNull() | (c == "") | F.coalesce(strip(c).try_cast("double") == 0, F.lit(False))
+    return c.isNull() | (c == "") | F.coalesce(number(c) == 0, F.lit(False))
 
 
 def intake_events(requests: DataFrame, approval: str) -> DataFrame:
@@ -34,7 +34,7 @@ def intake_events(requests: DataFrame, approval: str) -> DataFrame:
     """
     reqs = requests.filter(F.col("kind") == "event_create")
     text_required = ["name", "event_type", "college", "city", "event_date"]
-    cap_ok = F.coalesce(strip(_b("max_registrations")).try_cast("double") > 0, F.lit(False))
+    cap_ok = F.coalesce(number(_b("max_registrations")) > 0, F.lit(False))
     missing = F.array_compact(F.array(
         *[F.when(blank(_b(f)), F.lit(f)) for f in text_required],
         F.when(~cap_ok, F.lit("max_registrations")),
@@ -167,8 +167,8 @@ def patch_events(requests: DataFrame, events: DataFrame) -> tuple[DataFrame, Dat
     has_allowed = F.size(F.array_intersect(F.map_keys("body"), allowed)) > 0
     judged = reqs.join(owners, "target_id", "left").select(
         F.col("id").alias("request_id"), "ts", F.col("target_id").alias("event_id"), "body",
-        F.when(~F.coalesce(F.col("__owner") == F.col("actor_id"), F.lit(False)), F.lit("not_found"))
-        .when(~has_allowed, F.lit("rejected"))
+        F.when(~F.coalesce(has_allowed, F.lit(False)), F.lit("rejected"))
+        .when(~F.coalesce(F.col("__owner") == F.col("actor_id"), F.lit(False)), F.lit("not_found"))
         .otherwise(F.lit("applied")).alias("verdict"),
     )
     fields = judged.filter(F.col("verdict") == "applied").select(

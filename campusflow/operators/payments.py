@@ -15,7 +15,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.functions.text import present, strip
+from campusflow.functions.text import number, present
 
 CONFIRMED = ("confirmed", "free_confirmed")
 
@@ -245,7 +245,7 @@ def boost_days(metadata: str | Column) -> Column:
     """Days of a boost from its metadata: a JSON number or numeric text, else 0."""
     m = F.col(metadata) if isinstance(metadata, str) else metadata
     raw = F.get_json_object(m, "$.days")
-    return F.coalesce(strip(raw).try_cast("double"), F.lit(0.0))
+    return F.coalesce(number(raw), F.lit(0.0))
 
 
 def apply_boosts(completed: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:

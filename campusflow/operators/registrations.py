@@ -69,7 +69,7 @@ def backfill_notes(regs: DataFrame) -> DataFrame:
     for label, column in targets:
         prefix = f"{label}: "
         hit = F.get(F.filter(parts, _starts_with(prefix)), 0)
-        found = F.when(qualifies, F.substring(hit, len(prefix) + 1, 1 << 30))
+        found = F.when(qualifies, F.substr(hit, F.lit(len(prefix) + 1)))
         cols.append(F.coalesce(F.col(column), found).alias(column))
         filled.append((F.col(column).isNull() & found.isNotNull()).cast("int"))
     total = filled[0]
@@ -215,7 +215,7 @@ def extract_payment_proofs(actions: DataFrame) -> DataFrame:
     s = F.col("screenshot_base64")
     comma = F.instr(s, ",")
     header = F.substring_index(s, ",", 1)
-    payload = F.regexp_replace(F.substring(s, comma + 1, 1 << 30), r"[^A-Za-z0-9+/=]", "")
+    payload = F.regexp_replace(F.substr(s, comma + 1), r"[^A-Za-z0-9+/=]", "")
     rows = subs.filter(comma > 0).select(
         F.col("id").alias("action_id"), "registration_id",
         F.when(header.contains("jpeg"), F.lit("jpg")).otherwise(F.lit("png")).alias("extension"),

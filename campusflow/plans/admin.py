@@ -303,7 +303,8 @@ def delete_events(spark: SparkSession, base: str, store: TableStore | None = Non
     gone = decided.filter(F.col("outcome") == "deleted").select(F.col("event_id").alias("id"))
     events = t.campus_events.join(gone, "id", "left_anti")
     regs = t.registrations.join(gone.withColumnRenamed("id", "event_id"), "event_id", "left_anti")
-    members = t.team_members.join(regs.select(F.col("id").alias("registration_id")), "registration_id", "left_semi")
+    removed = t.registrations.join(gone.withColumnRenamed("id", "event_id"), "event_id", "left_semi")
+    members = t.team_members.join(removed.select(F.col("id").alias("registration_id")), "registration_id", "left_anti")
     store.commit("delete_events", {
         "campus_events": store.put("campus_events", events, "delete_events"),
         "registrations": store.put("registrations", regs, "delete_events"),

@@ -16,6 +16,7 @@ import itertools
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.session import work_dir
@@ -93,7 +94,10 @@ class TableStore:
         try:
             log = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest())
             rows = log.filter(log["table"] == table).collect()
-        except Exception:
+        except AnalysisException as error:
+            # Only a log that was never written means that nothing is published.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((r["seq"], r["version"], "\n".join(r["parts"]) if r["parts"] else r["path"]) for r in rows)
 
