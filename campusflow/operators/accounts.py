@@ -121,7 +121,10 @@ PROFILE_FIELDS = (
 
 
 def upsert_profiles(requests: DataFrame, users: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Merge profile edits: per field the latest non-NULL value wins; names update accounts."""
+    """Merge profile edits: per field the latest non-NULL value wins; names update accounts.
+
+    ``edited_at`` is the time of the account's latest edit.
+    """
     edits = requests.filter(F.col("kind") == "profile_update").join(
         users.select(F.col("id").alias("actor_id")), "actor_id", "left_semi"
     )
@@ -133,7 +136,7 @@ def upsert_profiles(requests: DataFrame, users: DataFrame, profiles: DataFrame)
     )
     latest = pairs.groupBy("user_id", "field").agg(F.max_by("value", F.struct("ts", "id")).alias("value"))
     wide = latest.groupBy("user_id").pivot("field", ["name", *PROFILE_FIELDS]).agg(F.first("value"))
-    actors = edits.select(F.col("actor_id").alias("user_id")).distinct()
+    actors = edits.groupBy(F.col("actor_id").alias("user_id")).agg(F.max("ts").alias("edited_at"))
     stored = profiles.select("user_id", *[F.col(c).alias(f"__old_{c}") for c in PROFILE_FIELDS]).withColumn(
         "__has", F.lit(True)
     )
@@ -142,48 +145,36 @@ def upsert_profiles(requests: DataFrame, users: DataFrame, profiles: DataFrame)
     return rows.select(
         "user_id", F.coalesce("name", "__old_name").alias("name"),
         *[F.coalesce(F.col(c), F.col(f"__old_{c}")).alias(c) for c in PROFILE_FIELDS],
-        F.col("__has").isNull().alias("created"),
+        F.col("__has").isNull().alias("created"), "edited_at",
     )
 
 
 SEED_FILL_ONLY = ("upi_id", "bank_account_holder", "bank_name", "bank_account_number", "bank_ifsc")
 
 
-def merge_accounts(
-    users: DataFrame, profiles: DataFrame, seeds: DataFrame,
-    overwrite: Sequence[str] = ("role", "contact_email"), fill_only: Sequence[str] = SEED_FILL_ONLY,
-) -> DataFrame:
-    """Upsert seed accounts by email with a policy per column.
+def merge_accounts(users: DataFrame, profiles: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Account and profile of each seeded email after all its seed rows applied in ``id`` order.
 
-    ``seeds`` holds ``email``, ``name``, ``role``, ``contact_email`` and the payout
-    fields. Columns in ``overwrite`` take the seed's value; ``fill_only`` columns take
-    it only where the stored value is NULL; the rest keep the stored value. A seed
-    with no account becomes a new account with an id derived from its email.
+    The role and the contact email are the last row's, payout fields take the first value
+    only where they are NULL, and everything else is only set on new accounts and profiles.
+    ``has_profile`` tells whether the account had one before.
     """
-    current = users.select("id", "email", "name", "role").join(
-        profiles.select(F.col("user_id").alias("id"), "contact_email", *SEED_FILL_ONLY), "id", "left"
+    once, given = ["phone", "college", "city", "verified"], [f"__{c}" for c in SEED_FILL_ONLY]
+    merged = seeds.groupBy("email").agg(
+        F.min_by(F.struct("name", *once), "id").alias("first"), F.max_by(F.struct("role", "contact_email"), "id").alias("last"),
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("id"))).alias(g) for c, g in zip(SEED_FILL_ONLY, given, strict=True)],
     )
-    new = seeds.select(*[F.col(c).alias(f"__n_{c}") for c in seeds.columns])
-    both = current.join(new, current["email"] == new["__n_email"], "full_outer")
-    is_new = F.col("id").isNull()
-    cols = [
-        F.coalesce(F.col("id"), stable_id("seed", F.col("__n_email"))).alias("id"),
-        F.coalesce(F.col("email"), F.col("__n_email")).alias("email"),
-        F.when(is_new, F.col("__n_name")).otherwise(F.col("name")).alias("name"),
-    ]
-    for c in ("role", "contact_email", *SEED_FILL_ONLY):
-        if c in overwrite:
-            cols.append(F.when(F.col("__n_email").isNotNull(), F.col(f"__n_{c}")).otherwise(F.col(c)).alias(c))
-        elif c in fill_only:
-            cols.append(F.coalesce(F.col(c), F.col(f"__n_{c}")).alias(c))
-        else:
-            cols.append(F.col(c).alias(c))
-    action = (
-        F.when(is_new, F.lit("inserted"))
-        .when(F.col("__n_email").isNotNull(), F.lit("updated"))
-        .otherwise(F.lit("unchanged"))
+    held = users.select("email", F.col("id").alias("__id"), F.col("name").alias("__name"))
+    stored = profiles.select(F.col("user_id").alias("__id"), F.struct(*once, *SEED_FILL_ONLY).alias("old"), F.lit(True).alias("__has"))
+    has = F.coalesce("__has", F.lit(False))
+    return merged.join(held, "email", "left").join(stored, "__id", "left").select(
+        "email", F.coalesce("__id", stable_id("seed", "email")).alias("user_id"), F.col("__id").isNull().alias("created"),
+        F.when(F.col("__id").isNull(), F.col("first.name")).otherwise(F.col("__name")).alias("name"), F.col("last.role").alias("role"),
+        *[F.when(has, F.col(f"old.{c}")).otherwise(F.col(f"first.{c}")).alias(c) for c in once],
+        F.col("last.contact_email").alias("contact_email"),
+        *[F.coalesce(f"old.{c}", g).alias(c) for c, g in zip(SEED_FILL_ONLY, given, strict=True)],
+        has.alias("has_profile"),
     )
-    return both.select(*cols, action.alias("action"))
 
 
 def link_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -221,9 +212,10 @@ def link_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def users_after_links(users: DataFrame, links: DataFrame) -> DataFrame:
-    """Next users version: each linked account takes its latest linked request."""
+    """Next users version: each linked account takes its latest provider id and latest given avatar."""
     latest = links.filter(F.col("outcome") == "linked").groupBy("user_id").agg(
-        F.max_by(F.struct("external_id", "avatar_url", "ts"), F.struct("ts", "request_id")).alias("__l")
+        F.max_by(F.struct("external_id", "ts"), F.struct("ts", "request_id")).alias("__l"),
+        F.max_by("avatar_url", F.when(F.col("avatar_url").isNotNull(), F.struct("ts", "request_id"))).alias("__avatar"),
     )
     joined = users.join(latest, users["id"] == latest["user_id"], "left")
     hit = F.col("__l").isNotNull()
@@ -234,7 +226,7 @@ def users_after_links(users: DataFrame, links: DataFrame) -> DataFrame:
         elif c == "auth_provider":
             out.append(F.when(hit, F.lit("google")).otherwise(users[c]).alias(c))
         elif c == "avatar_url":
-            out.append(F.when(hit, F.coalesce(F.col("__l.avatar_url"), users[c])).otherwise(users[c]).alias(c))
+            out.append(F.when(hit, F.coalesce(F.col("__avatar"), users[c])).otherwise(users[c]).alias(c))
         elif c == "updated_at":
             out.append(F.when(hit, F.greatest(users[c], F.col("__l.ts"))).otherwise(users[c]).alias(c))
         else:
@@ -412,9 +404,19 @@ def _resolve_single_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def latest_logins(resolved: DataFrame) -> DataFrame:
+    """Per account its provider id and avatar after its last login, and whether a login linked it."""
+    return resolved.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.max_by(F.struct("external_id", "avatar_url"), F.struct("ts", "request_id")).alias("__l"),
+        F.bool_or(F.col("outcome") == "linked").alias("__linked"),
+    )
+
+
 def account_rows_from_logins(resolved: DataFrame) -> DataFrame:
-    """New accounts made by logins, in the users layout."""
-    created = resolved.filter(F.col("outcome") == "created")
+    """New accounts made by logins, in the users layout, as their latest login left them."""
+    created = resolved.filter(F.col("outcome") == "created").drop("external_id", "avatar_url").join(
+        latest_logins(resolved).select("user_id", "__l.*"), "user_id"
+    )
     return created.select(
         F.col("user_id").alias("id"), "email", "name", "avatar_url", F.lit("google").alias("auth_provider"),
         "external_id", "role", F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
@@ -423,9 +425,7 @@ def account_rows_from_logins(resolved: DataFrame) -> DataFrame:
 
 def users_after_logins(users: DataFrame, resolved: DataFrame) -> DataFrame:
     """Next users version: linked accounts gain their provider id, new accounts are added."""
-    linked = resolved.filter(F.col("outcome") == "linked").groupBy("user_id").agg(
-        F.min_by(F.struct("external_id", "avatar_url", "ts"), F.struct("ts", "request_id")).alias("__l")
-    )
+    linked = latest_logins(resolved).filter("__linked")
     joined = users.join(linked, users["id"] == linked["user_id"], "left")
     hit = F.col("__l").isNotNull()
     out = []

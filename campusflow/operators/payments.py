@@ -43,31 +43,57 @@ def _text_at(variant: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(node) == "STRING", F.variant_get(variant, path, "string"))
 
 
-def parse_captures(webhooks: DataFrame) -> DataFrame:
-    """Classify each distinct (delivery id, receipt time) as capture, ignored, invalid or malformed."""
+def _strict_json(text: str) -> Column:
+    """The JSON value that a text holds and nothing else, as the first item of a list; else NULL.
+
+    The parser stops after the first value. Only a text with nothing behind that value can be
+    both the one item of a list and the one field of an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), F.col(text), F.lit("}")))
+    one = F.variant_get(listed, "$[0]", "variant").isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(wrapped.isNotNull() & one, listed)
+
+
+def _classified(webhooks: DataFrame) -> DataFrame:
+    """Notifications with their outcome, ids, and the captured amount where it is a number."""
+    # Of a repeated key, the last value counts.
+    webhooks.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = webhooks.dropDuplicates(["id", "received_at", "body"]).dropDuplicates(["id", "received_at"])
-    v = F.try_parse_json("body")
-    parsed = rows.select(
-        F.col("id").alias("delivery_id"), "received_at", v.alias("__v")
-    )
-    event = _text_at(F.col("__v"), "$.event")
-    order_id = _text_at(F.col("__v"), "$.payload.payment.entity.order_id")
-    capture_id = _text_at(F.col("__v"), "$.payload.payment.entity.id")
+    parsed = rows.select(F.col("id").alias("delivery_id"), "received_at", _strict_json("body").alias("__v"))
+    event, entity = _text_at(F.col("__v"), "$[0].event"), "$[0].payload.payment.entity"
+    order_id, capture_id = _text_at(F.col("__v"), f"{entity}.order_id"), _text_at(F.col("__v"), f"{entity}.id")
     outcome = (
         F.when(F.col("__v").isNull(), F.lit("malformed"))
         .when(~F.coalesce(event == "payment.captured", F.lit(False)), F.lit("ignored"))
         .when(~present(order_id) | ~present(capture_id), F.lit("invalid"))
         .otherwise(F.lit("capture"))
     )
-    out = parsed.select("delivery_id", "received_at", outcome.alias("outcome"), order_id.alias("o"), capture_id.alias("c"))
+    amount = F.variant_get(F.col("__v"), f"{entity}.amount", "variant")
+    numeric = F.schema_of_variant(amount).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return parsed.select(
+        "delivery_id", "received_at", outcome.alias("outcome"), order_id.alias("o"), capture_id.alias("c"),
+        F.when(numeric, F.try_variant_get(F.col("__v"), f"{entity}.amount", "double")).alias("amount"),
+    )
+
+
+def parse_captures(webhooks: DataFrame) -> DataFrame:
+    """Classify each distinct (delivery id, receipt time) as capture, ignored, invalid or malformed."""
     is_capture = F.col("outcome") == "capture"
-    return out.select(
+    return _classified(webhooks).select(
         "delivery_id", "received_at", "outcome",
         F.when(is_capture, F.col("o")).alias("order_id"),
         F.when(is_capture, F.col("c")).alias("capture_id"),
     )
 
 
+def capture_amounts(webhooks: DataFrame) -> DataFrame:
+    """Order id and amount of each delivered capture that states its amount as a number."""
+    return _classified(webhooks).filter("outcome = 'capture' AND amount IS NOT NULL").select(
+        F.col("o").alias("order_id"), "amount"
+    )
+
+
 def reconcile_payments(payments: DataFrame, captures: DataFrame) -> DataFrame:
     """Decide each capture: already recorded, unmatched, applied or superseded.
 
@@ -75,7 +101,8 @@ def reconcile_payments(payments: DataFrame, captures: DataFrame) -> DataFrame:
     completed payment is ``already_recorded``; one whose order id matches no payment
     is ``unmatched``; of an order's remaining captures the latest is ``applied`` and
     the others ``superseded``. ``newly_completed`` marks applied captures whose
-    payment was not completed before.
+    payment was not completed before, and ``first_received_at`` is when the first of the
+    order's remaining captures came.
     """
     caps = captures.filter(F.col("outcome") == "capture").groupBy("capture_id").agg(
         F.min_by(F.struct("order_id", "received_at"), F.struct("received_at", "delivery_id")).alias("__c")
@@ -96,7 +123,8 @@ def reconcile_payments(payments: DataFrame, captures: DataFrame) -> DataFrame:
     recorded_col = F.coalesce(F.col("__recorded"), F.lit(False))
     contenders = rows.filter(~recorded_col & F.col("payment_id").isNotNull())
     latest = contenders.groupBy("order_id").agg(
-        F.max_by("capture_id", F.struct("received_at", "capture_id")).alias("__winner")
+        F.max_by("capture_id", F.struct("received_at", "capture_id")).alias("__winner"),
+        F.min("received_at").alias("first_received_at"),
     )
     rows = rows.join(latest, "order_id", "left")
     outcome = (
@@ -113,16 +141,19 @@ def reconcile_payments(payments: DataFrame, captures: DataFrame) -> DataFrame:
     return rows.select(
         "capture_id", "order_id",
         F.when(F.col("outcome") == "unmatched", F.lit(None).cast("string")).otherwise(F.col("payment_id")).alias("payment_id"),
-        "outcome", "received_at", newly.alias("newly_completed"),
+        "outcome", "received_at", newly.alias("newly_completed"), "first_received_at",
     )
 
 
-def completed_payments(payments: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Payments completed for the first time by the applied captures, with ``completed_at``."""
+def completed_payments(payments: DataFrame, decisions: DataFrame, on_arrival: bool = False) -> DataFrame:
+    """Payments completed for the first time by the applied captures, with ``completed_at``.
+
+    That is the time of the applied capture, or with ``on_arrival`` of the order's first one.
+    """
     fresh = decisions.filter(F.coalesce(F.col("newly_completed"), F.lit(False))).select(
-        "payment_id", "capture_id", F.col("received_at").alias("completed_at")
+        "payment_id", "capture_id", F.col("first_received_at" if on_arrival else "received_at").alias("completed_at")
     )
-    return payments.withColumnRenamed("id", "payment_id").join(fresh, "payment_id", "inner").select(
+    return payments.drop("completed_at").withColumnRenamed("id", "payment_id").join(fresh, "payment_id", "inner").select(
         "payment_id", "user_id", "event_id", "registration_id", "type", "amount", "metadata",
         F.lit("completed").alias("status"),
         F.col("capture_id").alias("transaction_id"),
@@ -140,14 +171,17 @@ def payments_after_reconcile(payments: DataFrame, decisions: DataFrame) -> DataF
     joined = payments.join(applied, payments["id"] == applied["__pid"], "left")
     hit = F.col("__pid").isNotNull()
     cols = []
+    before = [F.col("completed_at")] if "completed_at" in payments.columns else []
     for c in payments.columns:
+        if c == "completed_at":
+            continue
         if c == "status":
             cols.append(F.when(hit, F.lit("completed")).otherwise(F.col(c)).alias(c))
         elif c in ("gateway_payment_id", "transaction_id"):
             cols.append(F.when(hit, F.col("__cap")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    cols.append(F.col("__at").alias("completed_at"))
+    cols.append(F.coalesce(F.col("__at"), *before).alias("completed_at"))
     return joined.select(*cols)
 
 

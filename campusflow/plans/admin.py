@@ -18,7 +18,7 @@ from campusflow.operators.payments import approval_status
 from campusflow.functions.tables import rows_with_changes, stable_id
 from campusflow.sources.schemas import REQUIRED, SCHEMAS, USER_PROFILES
 from campusflow.sources.store import TableStore
-from campusflow.sources.tables import Tables, table_path
+from campusflow.sources.tables import Tables
 
 # The time the maintenance sweep runs as.
 AS_OF = "2026-06-01T00:00:00Z"
@@ -30,7 +30,7 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
 
 def seed_users_by_email(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Next users version from signup requests: existing accounts win, then the earliest request."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     seeded = AC.seed_users_by_email(t.users, t.api_requests)
     seeded = store.stage("seeded_users", seeded, "seed_users_by_email")
@@ -42,7 +42,7 @@ def seed_users_by_email(spark: SparkSession, base: str, store: TableStore | None
         F.col("ts").alias("updated_at"),
     )
     store.commit("seed_users_by_email", {
-        "users": store.put_append("users", new_users, "seed_users_by_email", [table_path(base, "users")]),
+        "users": store.put_append("users", new_users, "seed_users_by_email", t.parts("users")),
     })
     return seeded
 
@@ -62,7 +62,7 @@ FROM (SELECT *, sha256('account:' || CAST(id AS VARCHAR)) AS h FROM w)
 
 def intake_accounts(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Signups validated; created accounts and their profiles are published."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     decided = AC.intake_accounts(t.api_requests, t.users)
     decided = store.stage("signup_decisions", decided, "intake_accounts")
@@ -79,9 +79,9 @@ def intake_accounts(spark: SparkSession, base: str, store: TableStore | None = N
         given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in USER_PROFILES.fields
     ])
     store.commit("intake_accounts", {
-        "users": store.put_append("users", users, "intake_accounts", [table_path(base, "users")]),
+        "users": store.put_append("users", users, "intake_accounts", t.parts("users")),
         "user_profiles": store.put_append(
-            "user_profiles", profiles, "intake_accounts", [table_path(base, "user_profiles")]
+            "user_profiles", profiles, "intake_accounts", t.parts("user_profiles")
         ),
     })
     return decided.drop("ts")
@@ -114,7 +114,7 @@ FROM o
 
 def upsert_profiles(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Profile edits merged field by field; publishes user_profiles and users."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     merged = AC.upsert_profiles(t.api_requests, t.users, t.user_profiles)
     merged = store.stage("profile_merges", merged, "upsert_profiles")
@@ -122,11 +122,13 @@ def upsert_profiles(spark: SparkSession, base: str, store: TableStore | None = N
     old = t.user_profiles
     kept = old.join(changed.select("__uid"), old["user_id"] == F.col("__uid"), "left_anti")
     updated = old.join(changed, old["user_id"] == F.col("__uid"), "inner").select(*[
-        changed[c].alias(c) if c in AC.PROFILE_FIELDS else old[c] for c in old.columns
+        changed[c].alias(c) if c in AC.PROFILE_FIELDS else F.col("edited_at").alias(c) if c == "updated_at" else old[c]
+        for c in old.columns
     ])
     inserted = changed.filter("created").select(*[
         (F.col("__uid") if f.name == "user_id" else F.col(f.name) if f.name in AC.PROFILE_FIELDS
-         else F.lit(False) if f.name == "verified" else F.lit(None)).cast(f.dataType).alias(f.name)
+         else F.lit(False) if f.name == "verified" else F.col("edited_at") if f.name in ("created_at", "updated_at")
+         else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in USER_PROFILES.fields
     ])
     renamed = rows_with_changes(t.users, merged.select(F.col("user_id").alias("id"), "name"), "id", ["name"])
@@ -134,7 +136,7 @@ def upsert_profiles(spark: SparkSession, base: str, store: TableStore | None = N
         "user_profiles": store.put("user_profiles", kept.unionByName(updated).unionByName(inserted), "upsert_profiles"),
         "users": store.put("users", renamed, "upsert_profiles"),
     })
-    return merged
+    return merged.drop("edited_at")
 
 
 def _profile_sql() -> str:
@@ -163,29 +165,34 @@ UPSERT_PROFILES_SQL = _profile_sql()
 
 
 def merge_accounts(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
-    """Seed accounts from signup requests merged into accounts by email, policy per column.
-
-    The latest signup per email is the seed. Role and contact email are overwritten,
-    payout fields only fill NULLs, and unknown emails become new accounts.
-    """
-    t = Tables(spark, base)
+    """Seed accounts merged into accounts by email, with a policy per column; publishes users and profiles."""
+    t = Tables(spark, base, store)
     store = _store(spark, store)
-    b = F.col("body")
-    seeds = t.api_requests.filter((F.col("kind") == "signup") & b.getItem("email").isNotNull()).groupBy(
-        b.getItem("email").alias("email")
-    ).agg(F.max_by(F.struct(
-        b.getItem("name").alias("name"),
-        F.when(b.getItem("role") == "organizer", F.lit("organizer")).otherwise(F.lit("student")).alias("role"),
-        b.getItem("email").alias("contact_email"),
-        *[b.getItem(c).alias(c) for c in AC.SEED_FILL_ONLY],
-    ), F.struct("ts", "id")).alias("s")).select("email", "s.*")
-    merged = AC.merge_accounts(t.users, t.user_profiles, seeds)
-    return store.stage("merged_accounts", merged, "merge_accounts")
+    merged = store.stage("merged_accounts", AC.merge_accounts(t.users, t.user_profiles, t.account_seeds), "merge_accounts")
+    now = F.current_timestamp()
+    new_users = merged.filter("created").select(
+        F.col("user_id").alias("id"), "email", "name", F.lit(None).cast("string").alias("avatar_url"),
+        F.lit("local").alias("auth_provider"), F.lit(None).cast("string").alias("external_id"), "role",
+        now.alias("created_at"), now.alias("updated_at"),
+    )
+    roles = merged.filter("NOT created").select(F.col("user_id").alias("id"), "role")
+    overwritten = ["contact_email", *AC.SEED_FILL_ONLY]
+    set_here = ["user_id", "phone", "college", "city", "verified", *overwritten]
+    new_profiles = merged.filter("NOT has_profile").select(*[
+        (F.col(f.name) if f.name in set_here else now if f.name in ("created_at", "updated_at") else F.lit(None))
+        .cast(f.dataType).alias(f.name) for f in USER_PROFILES.fields
+    ])
+    kept = rows_with_changes(t.user_profiles, merged.filter("has_profile"), "user_id", overwritten)
+    store.commit("merge_accounts", {
+        "users": store.put("users", rows_with_changes(t.users, roles, "id", ["role"]).unionByName(new_users), "merge_accounts"),
+        "user_profiles": store.put("user_profiles", kept.unionByName(new_profiles), "merge_accounts"),
+    })
+    return merged.drop("has_profile")
 
 
 def resolve_identities(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Provider logins matched, linked or turned into accounts; publishes users and profiles."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     resolved = AC.resolve_identities(t.api_requests, t.users)
     resolved = store.stage("identity_logins", resolved, "resolve_identities")
@@ -204,7 +211,7 @@ def resolve_identities(spark: SparkSession, base: str, store: TableStore | None
 
 def link_identities(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Provider ids attached to signed-in accounts; publishes users."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     links = AC.link_identities(t.api_requests, t.users)
     links = store.stage("identity_links", links, "link_identities")
@@ -214,13 +221,13 @@ def link_identities(spark: SparkSession, base: str, store: TableStore | None = N
 
 def intake_events(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Event creation requests validated under current rules; created events published."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     decided = EA.intake_events(t.api_requests, approval_status(t.settings))
     decided = store.stage("event_intake", decided, "intake_events")
     store.commit("intake_events", {
         "campus_events": store.put_append(
-            "campus_events", EA.new_event_rows(decided), "intake_events", [table_path(base, "campus_events")]
+            "campus_events", EA.new_event_rows(decided), "intake_events", t.parts("campus_events")
         ),
     })
     return decided.select(
@@ -231,13 +238,13 @@ def intake_events(spark: SparkSession, base: str, store: TableStore | None = Non
 
 def intake_events_legacy(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Event creation requests validated under older rules; created events published."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     decided = EA.intake_events_legacy(t.api_requests, t.user_profiles)
     decided = store.stage("event_intake_legacy", decided, "intake_events_legacy")
     store.commit("intake_events_legacy", {
         "campus_events": store.put_append(
-            "campus_events", EA.new_event_rows(decided), "intake_events_legacy", [table_path(base, "campus_events")]
+            "campus_events", EA.new_event_rows(decided), "intake_events_legacy", t.parts("campus_events")
         ),
     })
     return decided.select(
@@ -269,7 +276,7 @@ FROM m
 
 def patch_events(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Owner-only partial updates; publishes campus_events and the per-request verdicts."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     winners, verdicts = EA.patch_events(t.api_requests, t.campus_events)
     winners = store.stage("event_patches", winners, "patch_events")
@@ -296,7 +303,7 @@ FROM ok ORDER BY target_id, k, ts DESC, id DESC
 
 def delete_events(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Event deletions by owner with cascade; publishes events, registrations and members."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     decided = EA.delete_events(t.api_requests, t.campus_events, t.registrations, t.team_members, t.payments)
     decided = store.stage("event_deletions", decided, "delete_events")
@@ -333,7 +340,7 @@ FROM k
 
 def approve_events(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Admin approvals; approved events become active and campus_events is published."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     decided = EA.approve_events(t.api_requests, t.users, t.campus_events)
     decided = store.stage("event_approvals", decided, "approve_events")
@@ -358,7 +365,7 @@ FROM q
 
 def reassign_events(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Events moved to another organizer; publishes campus_events."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     moved = EA.reassign_events(t.api_requests, t.campus_events)
     moved = store.stage("event_reassignments", moved, "reassign_events")
@@ -375,7 +382,7 @@ SELECT DISTINCT ON (event_id) event_id, o AS organizer_id, rid AS request_id FRO
 
 def hourly_maintenance(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """The hourly sweep at a fixed time; publishes campus_events."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     swept = L.hourly_maintenance(t.campus_events, AS_OF)
     store.write("campus_events", swept, "hourly_maintenance")
@@ -395,7 +402,7 @@ FROM campus_events
 
 def refresh_capacity(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Registration counters recounted and full events marked; publishes campus_events."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     store.write("campus_events", L.refresh_capacity(t.campus_events, t.registrations), "refresh_capacity")
     return store.read("campus_events", "refresh_capacity").select(
@@ -414,7 +421,7 @@ GROUP BY e.id, e.registration_status, e.max_registrations
 
 def apply_views(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Logged views added to each event's counter; publishes campus_events."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = _store(spark, store)
     store.write("campus_events", L.events_after_views(t.campus_events, t.view_log), "apply_views")
     return store.read("campus_events", "apply_views").select(
@@ -538,29 +545,24 @@ FROM k LEFT JOIN c ON c.x = k.x
 """
 
 MERGE_ACCOUNTS_SQL = """
-WITH s AS (
-  SELECT DISTINCT ON (body['email']) body['email'] AS email, body['name'] AS name,
-         CASE WHEN body['role'] = 'organizer' THEN 'organizer' ELSE 'student' END AS role,
-         body['email'] AS contact_email, body['upi_id'] AS upi_id, body['bank_account_holder'] AS bank_account_holder,
-         body['bank_name'] AS bank_name, body['bank_account_number'] AS bank_account_number, body['bank_ifsc'] AS bank_ifsc
-  FROM api_requests WHERE kind = 'signup' AND body['email'] IS NOT NULL ORDER BY body['email'], ts DESC, id DESC),
-cur AS (
-  SELECT u.id, u.email, u.name, u.role, p.contact_email, p.upi_id, p.bank_account_holder, p.bank_name,
-         p.bank_account_number, p.bank_ifsc
-  FROM users u LEFT JOIN user_profiles p ON p.user_id = u.id),
-j AS (SELECT cur.*, s.email AS n_email, s.name AS n_name, s.role AS n_role, s.contact_email AS n_contact,
-             s.upi_id AS n_upi, s.bank_account_holder AS n_holder, s.bank_name AS n_bank,
-             s.bank_account_number AS n_number, s.bank_ifsc AS n_ifsc, sha256('seed:' || s.email) AS h
-      FROM cur FULL OUTER JOIN s ON cur.email = s.email)
-SELECT coalesce(id, substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4)
-                    || '-' || substr(h, 21, 12)) AS id,
-  coalesce(email, n_email) AS email,
-  CASE WHEN id IS NULL THEN n_name ELSE name END AS name,
-  CASE WHEN n_email IS NOT NULL THEN n_role ELSE role END AS role,
-  CASE WHEN n_email IS NOT NULL THEN n_contact ELSE contact_email END AS contact_email,
-  coalesce(upi_id, n_upi) AS upi_id, coalesce(bank_account_holder, n_holder) AS bank_account_holder,
-  coalesce(bank_name, n_bank) AS bank_name, coalesce(bank_account_number, n_number) AS bank_account_number,
-  coalesce(bank_ifsc, n_ifsc) AS bank_ifsc,
-  CASE WHEN id IS NULL THEN 'inserted' WHEN n_email IS NOT NULL THEN 'updated' ELSE 'unchanged' END AS action
-FROM j
+WITH f AS (SELECT DISTINCT ON (email) * FROM account_seeds ORDER BY email, id),
+l AS (SELECT DISTINCT ON (email) * FROM account_seeds ORDER BY email, id DESC),
+p AS (SELECT email, first(upi_id ORDER BY id) FILTER (upi_id IS NOT NULL) AS upi_id,
+        first(bank_account_holder ORDER BY id) FILTER (bank_account_holder IS NOT NULL) AS bank_account_holder,
+        first(bank_name ORDER BY id) FILTER (bank_name IS NOT NULL) AS bank_name,
+        first(bank_account_number ORDER BY id) FILTER (bank_account_number IS NOT NULL) AS bank_account_number,
+        first(bank_ifsc ORDER BY id) FILTER (bank_ifsc IS NOT NULL) AS bank_ifsc FROM account_seeds GROUP BY email)
+SELECT f.email, coalesce(u.id, substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-'
+         || substr(h, 17, 4) || '-' || substr(h, 21, 12)) AS user_id, u.id IS NULL AS created,
+  CASE WHEN u.id IS NULL THEN f.name ELSE u.name END AS name, l.role,
+  CASE WHEN o.user_id IS NULL THEN f.phone ELSE o.phone END AS phone,
+  CASE WHEN o.user_id IS NULL THEN f.college ELSE o.college END AS college,
+  CASE WHEN o.user_id IS NULL THEN f.city ELSE o.city END AS city,
+  CASE WHEN o.user_id IS NULL THEN f.verified ELSE o.verified END AS verified, l.contact_email,
+  coalesce(o.upi_id, p.upi_id) AS upi_id, coalesce(o.bank_account_holder, p.bank_account_holder) AS bank_account_holder,
+  coalesce(o.bank_name, p.bank_name) AS bank_name,
+  coalesce(o.bank_account_number, p.bank_account_number) AS bank_account_number,
+  coalesce(o.bank_ifsc, p.bank_ifsc) AS bank_ifsc
+FROM (SELECT *, sha256('seed:' || email) AS h FROM f) f JOIN l USING (email) JOIN p USING (email)
+LEFT JOIN users u ON u.email = f.email LEFT JOIN user_profiles o ON o.user_id = u.id
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campusflow.functions.tables import rows_with_changes
 from campusflow.operators import registrations as R
 from campusflow.sources.store import TableStore
-from campusflow.sources.tables import Tables, table_path
+from campusflow.sources.tables import Tables
 
 
 def admit_registrations(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
@@ -16,7 +16,7 @@ def admit_registrations(spark: SparkSession, base: str, store: TableStore | None
     The decisions are written first; the next registrations version (existing rows
     plus accepted attempts, ids derived from attempt ids) is built from them.
     """
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = store or TableStore.default(spark)
     decisions = R.admit_registrations(t.attempts, t.campus_events, t.registrations)
     decided = store.stage("admission_decisions", decisions, "admit_registrations")
@@ -24,7 +24,7 @@ def admit_registrations(spark: SparkSession, base: str, store: TableStore | None
     # Appended: the published version is the stored registrations plus the new rows.
     store.commit("admit_registrations", {
         "registrations": store.put_append(
-            "registrations", new_rows, "admit_registrations", [table_path(base, "registrations")]
+            "registrations", new_rows, "admit_registrations", t.parts("registrations")
         ),
     })
     return decided.select(
@@ -139,7 +139,7 @@ def review_payments(spark: SparkSession, base: str, store: TableStore | None = N
     Publishes the next registrations version with the folded state and the key of
     the proof of the last counted submission ('' when it had none).
     """
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     store = store or TableStore.default(spark)
     proofs = R.extract_payment_proofs(t.payment_actions)
     folded = R.review_payments(t.registrations, t.payment_actions, t.campus_events, proofs)

@@ -108,6 +108,19 @@ SCHEMAS: dict[str, T.StructType] = {
     "api_requests": API_REQUESTS,
 }
 
+# Tables that only some jobs read; they are no part of snapshots and profiles.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "account_seeds": _struct(
+        ("id", _L), ("email", _S), ("name", _S), ("role", _S), ("phone", _S), ("college", _S), ("city", _S),
+        ("verified", T.BooleanType()), ("contact_email", _S), ("upi_id", _S), ("bank_account_holder", _S),
+        ("bank_name", _S), ("bank_account_number", _S), ("bank_ifsc", _S),
+    ),
+    "email_logs": _struct(
+        ("id", _S), ("to_email", _S), ("subject", _S), ("template", _S), ("status", _S), ("error_message", _S),
+        ("registration_id", _S), ("event_id", _S), ("sent_at", _TS), ("created_at", _TS),
+    ),
+}
+
 # Columns that the current schema requires to be filled, per table.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "users": ("auth_provider", "created_at", "email", "id", "name", "role", "updated_at"),

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campusflow.sources.schemas import SCHEMAS
+from campusflow.sources.schemas import SCHEMAS, SIDE_SCHEMAS
+from campusflow.sources.store import TableStore
 
 
 class SchemaMismatch(ValueError):
@@ -55,32 +56,52 @@ def check_schema(table: str, stored: T.StructType, declared: T.StructType) -> No
 
 def load_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Read one raw table with its declared schema, failing on a mismatch."""
-    declared = SCHEMAS[table]
+    declared = (SCHEMAS | SIDE_SCHEMAS)[table]
     path = table_path(base, table)
     check_schema(table, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
 
 
+def load_published(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
+    """Read a published table version; columns that jobs added come after the declared ones."""
+    declared = (SCHEMAS | SIDE_SCHEMAS)[table]
+    stored = spark.read.option("mergeSchema", "true").parquet(*paths).schema
+    check_schema(table, stored, declared)
+    added = [f for f in stored.fields if f.name not in declared.fieldNames()]
+    return spark.read.schema(T.StructType([*declared.fields, *added])).parquet(*paths)
+
+
 class Tables:
-    """The raw tables under one base folder, loaded lazily and at most once.
+    """The tables under one base folder, loaded lazily and at most once.
+
+    With a store, a table that jobs have published there is read in its current version,
+    so each job sees what earlier ones wrote.
 
     Timestamps are UTC instants, and every day or hour derived from them is a UTC
     one, so the session time zone is pinned to UTC.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, store: TableStore | None = None):
         self.spark = spark
         self.base = base
+        self.store = store
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, table: str) -> DataFrame:
-        if table.startswith("_") or table not in SCHEMAS:
+        if table.startswith("_") or table not in SCHEMAS | SIDE_SCHEMAS:
             raise AttributeError(table)
         if table not in self._cache:
-            self._cache[table] = load_table(self.spark, self.base, table)
+            parts = self.parts(table)
+            raw = parts == [table_path(self.base, table)]
+            self._cache[table] = load_table(self.spark, self.base, table) if raw else load_published(self.spark, parts, table)
         return self._cache[table]
 
+    def parts(self, table: str) -> list[str]:
+        """The folders or files whose union is the table."""
+        published = self.store is not None and self.store.current_version(table) is not None
+        return self.store.parts(table) if published else [table_path(self.base, table)]
+
     def __getitem__(self, table: str) -> DataFrame:
         return getattr(self, table)
 

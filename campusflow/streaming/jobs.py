@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators import registrations as R
-from campusflow.plans.payments import gateway_changes, gateway_run, overlay
+from campusflow.plans.payments import FINALIZE_GATEWAY_PAYMENTS_SQL, gateway_changes, gateway_run, overlay
 from campusflow.session import work_dir
 from campusflow.sources.schemas import SCHEMAS
 from campusflow.sources.store import TableStore
@@ -43,7 +43,7 @@ def log_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
 
 # Layout of the state each job keeps beside its checkpoint; a new layout starts new folders
 # instead of resuming from state it cannot read.
-STATE_FORMAT = "3"
+STATE_FORMAT = "4"
 
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
@@ -146,14 +146,14 @@ def current_state(store: TableStore, ledger: BatchLedger, base: DataFrame, table
 
 
 def stream_captures(
-    spark: SparkSession, base: str, root: str | None = None, delay: str = "3650 days", restarts: int = 1,
+    spark: SparkSession, base: str, root: str | None = None, restarts: int = 1,
     glob: str | None = None, max_files: int | None = None,
 ) -> DataFrame:
     """Gateway notifications finalized as they arrive; each capture applied at most once.
 
-    Redeliveries are dropped by delivery id within the watermark on receipt time
-    (``delay`` must exceed the input's lateness), and a capture already recorded on a
-    completed payment changes nothing in any later batch. Each batch appends only the
+    Each batch keeps the ids of the captures it decided, and later batches leave those out,
+    however late they are delivered again. A payment completes with the first capture to
+    arrive for its order. Each batch appends only the
     payment, registration and event rows it changes, plus its receipts and effects,
     and commits them together. Returns the effect rows of every finished batch.
     """
@@ -174,12 +174,13 @@ def stream_captures(
             run = gateway_run(
                 spark, base, store, label, webhooks=batch,
                 payments=state["payments"].select(*SCHEMAS["payments"].fieldNames()),
+                decided=_finished_rows(spark, store, ledger, "decided_captures", "capture_id string"), on_arrival=True,
             )
             changes = gateway_changes(run, state["payments"].select(*SCHEMAS["payments"].fieldNames()),
                                       state["registrations"], state["campus_events"], label)
             written = {
                 name: store.put(name, changes[name], label)
-                for name in ("registration_receipts", "organizer_receipts", "unmatched_captures", "payment_effects")
+                for name in ("registration_receipts", "organizer_receipts", "unmatched_captures", "decided_captures", "payment_effects")
             }
             for name in CHANGED_TABLES:
                 stamped = changes[name].withColumn("__batch", F.lit(batch_id).cast("bigint"))
@@ -190,11 +191,7 @@ def stream_captures(
         ledger.mark(batch_id)
 
     def build():
-        hooks = (
-            log_stream(spark, base, "webhooks", glob, max_files)
-            .withWatermark("received_at", delay)
-            .dropDuplicatesWithinWatermark(["id", "body"])
-        )
+        hooks = log_stream(spark, base, "webhooks", glob, max_files)
         return (
             hooks.writeStream.option("checkpointLocation", f"{root}/checkpoint")
             .trigger(availableNow=True)
@@ -206,6 +203,10 @@ def stream_captures(
     return _finished_rows(spark, store, ledger, "payment_effects", "payment_id string, type string, effect string")
 
 
+STREAM_CAPTURES_SQL = FINALIZE_GATEWAY_PAYMENTS_SQL.replace("rec.received_at AS completed_at", """
+    (SELECT min(j.received_at) FROM j WHERE j.order_id = rec.order_id AND NOT j.rec) AS completed_at""")
+
+
 def _finished_rows(spark: SparkSession, store: TableStore, ledger: BatchLedger, table: str, schema: str) -> DataFrame:
     """Rows of ``table`` published by every finished batch, one version per batch."""
     finished = sorted(int(v) for v in store.published("_progress"))

@@ -10,13 +10,13 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from campusflow.sources.schemas import SCHEMAS
+from campusflow.sources.schemas import SCHEMAS, SIDE_SCHEMAS
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
+    for table in SCHEMAS | SIDE_SCHEMAS:
         path = os.path.join(base, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
