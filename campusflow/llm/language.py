@@ -100,8 +100,9 @@ def fit_languages(examples: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageM
     drawn = staged(usable.filter(uniform(F.xxhash64("text")) < rate[F.col("lang")]).select("lang", "text"))
 
     def frequencies(batches):
-        for batch in batches:
-            seen = (gram_counts(batch.column("text")) > 0).sum(0)
+        for batch in filter(len, batches):
+            texts = batch.column("text")
+            seen = sum((gram_counts(texts.slice(start, ROWS_AT_ONCE)) > 0).sum(0) for start in range(0, len(texts), ROWS_AT_ONCE))
             yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([seen.tolist()])], ["n", "seen"])
 
     parts = drawn.select("text").mapInArrow(frequencies, "n bigint, seen array<bigint>").collect()
