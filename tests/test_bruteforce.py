@@ -40,35 +40,21 @@ def test_payment_proofs_match_python(spark, folder):
 
 def test_merge_accounts_matches_python(spark):
     base = os.path.join(data_root(), "odd")
-    users = pd.read_parquet(os.path.join(base, "users.parquet"))
-    profiles = pd.read_parquet(os.path.join(base, "user_profiles.parquet")).set_index("user_id")
-    reqs = pd.read_parquet(os.path.join(base, "api_requests.parquet"))
-    reqs = reqs[reqs["kind"] == "signup"].copy()
-    reqs["b"] = reqs["body"].map(dict)
-    reqs["email"] = reqs["b"].map(lambda b: b.get("email"))
-    reqs = reqs[reqs["email"].notna()].sort_values(["ts", "id"])
-    seeds = {r["email"]: r["b"] for r in reqs.to_dict("records")}  # the latest request per email wins
 
-    fill_only = ["upi_id", "bank_account_holder", "bank_name", "bank_account_number", "bank_ifsc"]
-    want = {}
-    for u in users.to_dict("records"):
-        prof = profiles.loc[u["id"]].to_dict() if u["id"] in profiles.index else {}
-        seed = seeds.get(u["email"])
-        row = {"role": u["role"], "contact_email": prof.get("contact_email"), **{c: prof.get(c) for c in fill_only}}
-        if seed is not None:
-            row["role"] = "organizer" if seed.get("role") == "organizer" else "student"
-            row["contact_email"] = seed.get("email")
-            for c in fill_only:
-                if row[c] is None:
-                    row[c] = seed.get(c)
-        want[u["id"]] = (row["role"], row["contact_email"], *[row[c] for c in fill_only],
-                         "updated" if seed is not None else "unchanged")
-    known = set(users["email"])
-    new_emails = {e for e in seeds if e not in known}
+    def rows(table):
+        return [r.asDict() for r in spark.read.parquet(os.path.join(base, f"{table}.parquet")).collect()]
 
-    got = admin.merge_accounts(spark, base).collect()
-    got_existing = {r["id"]: (r["role"], r["contact_email"], *[r[c] for c in fill_only], r["action"])
-                    for r in got if r["action"] != "inserted"}
-    assert got_existing == {k: tuple(None if (isinstance(x, float) and pd.isna(x)) else x for x in v)
-                            for k, v in want.items()}
-    assert {r["email"] for r in got if r["action"] == "inserted"} == new_emails
+    accounts = {u["email"]: (u["id"], u["role"]) for u in rows("users")}
+    profiles = {p["user_id"]: p for p in rows("user_profiles")}
+    fill_only = ["upi_id", "bank_account_holder", "bank_name", "bank_account_number", "bank_ifsc"]
+    seeds = sorted(rows("account_seeds"), key=lambda r: r["id"])
+    for seed in seeds:
+        key = accounts.get(seed["email"], (seed["email"],))[0]
+        accounts[seed["email"]] = (key, seed["role"])
+        held = profiles.setdefault(key, dict(seed))
+        held["contact_email"] = seed["contact_email"]
+        held.update({c: seed[c] for c in fill_only if held[c] is None})
+    shown = ["phone", "college", "city", "verified", "contact_email", *fill_only]
+    want = {e: (accounts[e][1], *[profiles[accounts[e][0]][c] for c in shown]) for e in {r["email"] for r in seeds}}
+    got = {r["email"]: (r["role"], *[r[c] for c in shown]) for r in admin.merge_accounts(spark, base).collect()}
+    assert got == want
