@@ -13,9 +13,18 @@ from campusflow.session import work_dir
 WHITE = " \t\n\x0b\x0c\r"
 # A side of a join is broadcast only after it was counted and has at most so many rows.
 BROADCAST_ROWS = 50_000
+# Texts go to Python workers in batches of about this size, as Spark's usual 10,000 rows may take any.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the bytes of Arrow batches in this session, unless it has a bound of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
@@ -25,6 +34,7 @@ def staged(df: DataFrame) -> DataFrame:
     What follows no longer depends on the executors that made the rows, and reads only the
     columns it needs.
     """
+    bound_batches(df.sparkSession)
     path = f"{work_dir(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
