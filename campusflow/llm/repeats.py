@@ -7,7 +7,8 @@ growing lengths, and positions whose rank is unique drop out before the next len
    the strings starting in it reach. A piece that an earlier document has too is settled whole.
 2. What is left is ranked by 18-byte strings, at positions chosen so that every string of the full
    length holds one. Strings around unique ones are unique.
-3. Only positions near the others are ranked at the full length.
+3. Only positions near the others are ranked at the full length. Neighbouring strings with the same
+   seed travel together as one run of bytes, and are ranked where all runs of that seed meet.
 
 Ranks are hashes of the strings, so they agree across tasks without sorting all positions.
 """
@@ -30,6 +31,10 @@ CUT_BYTES = 12
 PIECE_MASK = np.uint64(63)
 LAST = (1 << 63) - 1
 NONE = np.uint32(0xFFFFFFFF)
+# Strings around a seed that occurs more often meet by their own rank, as they may differ in too many ways.
+COMMON_SEED = 100_000
+# Longest run of string starts that travels as one row.
+RUN = 1024
 
 
 def sliding(how: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -109,6 +114,52 @@ def unsettled_seeds(batches: Iterator[pa.RecordBatch], back: int) -> Iterator[pa
             [batch.column("row").take(pa.array(of[open_])), pa.array(at[open_], pa.int32()), pa.array(rank[open_])], ["row", "at", "rank"])
 
 
+def runs(raw: np.ndarray, at: np.ndarray, key: np.ndarray, row: np.ndarray, length: int) -> tuple[np.ndarray, pa.Array]:
+    """Join neighbouring string starts of one row and key: the place in ``at`` of each run's first, and the run's bytes."""
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) != 1) | (key[1:] != key[:-1]) | (row[1:] != row[:-1]) | (at[1:] % RUN == 0)
+    begin = np.flatnonzero(new)
+    sizes = np.diff(np.append(begin, len(at))) + length - 1
+    offsets = np.append(0, np.cumsum(sizes))
+    data = raw[np.repeat(at[begin] - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    return begin, pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def least_ids(rank: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ranks, the smallest id of each, and the place of every entry's rank among them."""
+    distinct, place = np.unique(rank, return_inverse=True)
+    least = np.full(len(distinct), LAST)
+    np.minimum.at(least, place, ids)
+    return distinct, least, place
+
+
+def repeated_in_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Ranges of string starts in runs, sorted by key and id, whose string also starts under a smaller id."""
+    # Strings of the last key so far, which may go on in the next batch.
+    last, seen, seen_ids = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in filter(len, batches):
+        raw, starts = flat.buffers(batch.column("run"))
+        counts = np.diff(starts) - length + 1
+        of = np.repeat(np.arange(len(counts)), counts)
+        within = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+        begin = starts[of] + within
+        rank, ids = flat.Strings(raw).hashes(begin, begin + length), batch.column("id").to_numpy()[of]
+        keys = batch.column("key").to_numpy()
+        if keys[0] != last:
+            seen, seen_ids = seen[:0], seen_ids[:0]
+        distinct, least, place = least_ids(np.append(rank, seen), np.append(ids, seen_ids))
+        found = np.flatnonzero(ids > least[place[:len(ids)]])
+        tail = place[:len(ids)][keys[of] == keys[-1]]
+        kept = np.unique(np.append(tail, place[len(ids):]) if keys[-1] == last else tail)
+        last, seen, seen_ids = keys[-1], distinct[kept], least[kept]
+        new = np.ones(len(found), bool)
+        new[1:] = (np.diff(found) != 1) | (np.diff(of[found]) != 0)
+        one, size = found[new], np.diff(np.append(np.flatnonzero(new), len(found)))
+        first = batch.column("at").to_numpy()[of[one]] + within[one]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row").take(pa.array(of[one])), pa.array(first, pa.int32()), pa.array(first + size, pa.int32())], ["row", "first", "end"])
+
+
 def ranked(rows: DataFrame, by: str) -> DataFrame:
     """Rows (row, id, ...) whose rank ``by`` also occurs under a smaller id."""
     rows = rows.repartition(by)
@@ -150,13 +201,16 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         F.collect_list(F.struct("at", "rank")).alias("seeds")).join(settled, "row", "left")
     back = length - SEED_BYTES
     open_ = staged(by_row.mapInArrow(lambda batches: unsettled_seeds(batches, back), "row bigint, at int, rank bigint"))
-    left = shared(open_).groupBy("row").agg(F.collect_list(F.struct("at")).alias("seeds"))
+    order = F.shiftrightunsigned("rank", 33).alias("order")
+    common = open_.groupBy(order).count().filter(F.col("count") > COMMON_SEED).select("order", F.lit(True).alias("common"))
+    left = shared(open_).select("row", "at", order).join(common, "order", "left").groupBy("row").agg(
+        F.collect_list(F.struct("at", F.col("common").isNotNull().cast("int").alias("common"))).alias("seeds"))
 
     def full_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, raw, starts in flat.chunks(batch.column("text")):
                 part = batch.slice(low, high - low)
-                (of, (near,)), (by, (first, end)) = spread(part.column("seeds")), spread(part.column("settled"))
+                (of, (near, common)), (by, (first, end)) = spread(part.column("seeds")), spread(part.column("settled"))
                 done = merged(starts[by] + first, starts[by] + end)
                 # A string is only found elsewhere if its own seed is.
                 strings = flat.Strings(raw)
@@ -167,15 +221,19 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 at = np.flatnonzero((least == found) & (found != NONE)) if len(order) > back else near[:0]
                 at = at[~in_ranges(at, *done)]
                 at = at[at <= starts[np.searchsorted(starts, at, "right")] - length]
-                rank = strings.hashes(at, at + length).view(np.int64)
-                of = np.searchsorted(starts, at, "right") - 1
+                key, row = least[at].astype(np.int64), np.searchsorted(starts, at, "right") - 1
+                own = np.isin(key, order[starts[of] + near][common > 0])
+                key[own] = strings.hashes(at[own], at[own] + length).view(np.int64)
+                begin, run = runs(raw, at, key, row, length)
+                at, key, row = at[begin], key[begin], row[begin]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c).take(pa.array(of)) for c in ("row", "id")] + [pa.array(at - starts[of], pa.int32()), pa.array(rank)],
-                    ["row", "id", "at", "rank"])
+                    [part.column(c).take(pa.array(row)) for c in ("row", "id")] + [pa.array(at - starts[row], pa.int32()), pa.array(key), run],
+                    ["row", "id", "at", "key", "run"])
 
-    near = texts.join(left, "row").join(settled, "row", "left")
-    single = staged(near.select("row", "id", "text", "seeds", "settled").mapInArrow(full_rows, "row bigint, id bigint, at int, rank bigint"))
-    found = ranked(single, "rank").select("row", F.struct(F.col("at").alias("first"), (F.col("at") + 1).alias("end")).alias("range"))
+    near = texts.join(left, "row").join(settled, "row", "left").select("row", "id", "text", "seeds", "settled")
+    met = near.mapInArrow(full_rows, "row bigint, id bigint, at int, key bigint, run binary").repartition("key").sortWithinPartitions("key", "id")
+    found = met.mapInArrow(lambda batches: repeated_in_runs(batches, length), "row bigint, first int, end int").select(
+        "row", F.struct("first", "end").alias("range"))
     whole = settled.select("row", F.explode("settled").alias("range"))
     return found.unionByName(whole).groupBy("row").agg(F.collect_list("range").alias("ranges"))
 
