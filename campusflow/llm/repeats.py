@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm import flat
@@ -160,11 +160,14 @@ def repeated_in_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
             [batch.column("row").take(pa.array(of[one])), pa.array(first, pa.int32()), pa.array(first + size, pa.int32())], ["row", "first", "end"])
 
 
-def ranked(rows: DataFrame, by: str) -> DataFrame:
-    """Rows (row, id, ...) whose rank ``by`` also occurs under a smaller id."""
-    rows = rows.repartition(by)
-    least = rows.groupBy(by).agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    return rows.join(least, by).filter("id > least")
+def shared(rows: DataFrame, value: str, later: bool = False) -> DataFrame:
+    """Rows whose rank occurs with several values; with ``later``, only those above its smallest value.
+
+    A window shuffles the rows once and spills a rank that many rows have.
+    """
+    same = Window.partitionBy("rank")
+    marked = rows.withColumn("least", F.min(value).over(same)).withColumn("most", F.max(value).over(same))
+    return marked.filter(F.col("least") < F.col(value if later else "most")).drop("least", "most")
 
 
 def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -181,8 +184,8 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                     [batch.column(c).slice(low, high - low).take(pa.array(of)) for c in ("row", "id")]
                     + [pa.array(first, pa.int32()), pa.array(end, pa.int32()), pa.array(rank.view(np.int64))], ["row", "id", "first", "end", "rank"])
 
-    cut = staged(texts.mapInArrow(piece_rows, "row bigint, id bigint, first int, end int, rank bigint"))
-    settled = staged(ranked(cut, "rank").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("settled")))
+    cut = texts.mapInArrow(piece_rows, "row bigint, id bigint, first int, end int, rank bigint")
+    settled = staged(shared(cut, "id", later=True).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("settled")))
 
     def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,19 +194,14 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(low, high - low).take(pa.array(of)), pa.array(at, pa.int32()), pa.array(rank)], ["row", "at", "rank"])
 
-    def shared(rows: DataFrame) -> DataFrame:
-        rows = rows.repartition("rank")
-        several = rows.groupBy("rank").agg(F.min("row").alias("a"), F.max("row").alias("b")).filter("a < b").select("rank")
-        return rows.join(several, "rank")
-
     # Seeds are unsettled if a string around them is; settled ones no longer make others candidates.
-    by_row = shared(texts.select("row", "text").mapInArrow(seed_rows, "row bigint, at int, rank bigint")).groupBy("row").agg(
+    by_row = shared(texts.select("row", "text").mapInArrow(seed_rows, "row bigint, at int, rank bigint"), "row").groupBy("row").agg(
         F.collect_list(F.struct("at", "rank")).alias("seeds")).join(settled, "row", "left")
     back = length - SEED_BYTES
     open_ = staged(by_row.mapInArrow(lambda batches: unsettled_seeds(batches, back), "row bigint, at int, rank bigint"))
     order = F.shiftrightunsigned("rank", 33).alias("order")
     common = open_.groupBy(order).count().filter(F.col("count") > COMMON_SEED).select("order", F.lit(True).alias("common"))
-    left = shared(open_).select("row", "at", order).join(common, "order", "left").groupBy("row").agg(
+    left = shared(open_, "row").select("row", "at", order).join(common, "order", "left").groupBy("row").agg(
         F.collect_list(F.struct("at", F.col("common").isNotNull().cast("int").alias("common"))).alias("seeds"))
 
     def full_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,7 +63,9 @@ def test_empty_tables(spark, nothing):
     assert neighbours.nearest_neighbours(vectors, vectors).count() == 0
 
 
-def test_repeated_strings_are_removed_from_later_documents(documents, rows):
+@pytest.mark.parametrize("common", [repeats.COMMON_SEED, 1])
+def test_repeated_strings_are_removed_from_later_documents(documents, rows, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON_SEED", common)
     seen, want = set(), {}
     for doc_id, text, *_ in sorted(rows):
         raw = (text or "").encode()
@@ -78,6 +81,15 @@ def test_repeated_strings_are_removed_from_later_documents(documents, rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+@pytest.mark.parametrize("rows_at_once", [1, 2, 3, 100])
+def test_runs_of_one_key_are_compared_across_batches(rows_at_once):
+    made = [(1, 10, 1, 0, b"abcdef"), (1, 20, 2, 5, b"xbcdez"), (1, 21, 2, 9, b"xbcd"), (1, 30, 3, 0, b"bcdez"), (2, 40, 4, 0, b"qqqqq"), (2, 50, 5, 7, b"qqqq")]
+    table = pa.table({c: pa.array(v, t) for c, v, t in zip(
+        ("key", "row", "id", "at", "run"), zip(*made), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)})
+    got = [tuple(r.values()) for b in repeats.repeated_in_runs(iter(table.to_batches(rows_at_once)), 4) for r in b.to_pylist()]
+    assert got == [(20, 6, 7), (30, 0, 2), (50, 7, 8)]
+
+
 def test_near_duplicates_match_comparing_all_pairs(documents, rows):
     sets = {}
     for doc_id, text, *_ in rows:
