@@ -184,6 +184,36 @@ def test_scores_prefer_texts_like_the_target(documents):
     assert got[[r.doc_id for r in documents.filter("text = ''").collect()][0]] is None
 
 
+def test_scores_count_every_word_that_is_not_rare(spark, monkeypatch):
+    # Made-up texts: more different words than a short list of frequent ones would hold.
+    monkeypatch.setattr(scoring, "SHELF_WORDS", 3000)
+    rng = np.random.default_rng(8)
+    texts = {i: " ".join(f"w{n}" for n in (rng.pareto(0.5, 200) * 40).astype(int) % 5000) for i in range(120)} | {120: "", 121: None, 122: "W1 w1 unseen"}
+    good = set(range(0, 120, 3))
+    split = {i: WORDS.findall((t or "").lower()) for i, t in texts.items()}
+    counts = Counter(w for words in split.values() for w in words)
+    assert sum(n >= 3 for n in counts.values()) > 1200
+    coded = {i: ["<start>", *(w if counts[w] >= 3 else "<rare>" for w in words), "<end>"] for i, words in split.items() if words}
+
+    def model(ids):
+        rows = [coded[i] for i in ids if i in coded]
+        return (Counter(w for r in rows for w in r[1:-1]), Counter(w for r in rows for w in r[:-1]), Counter(p for r in rows for p in zip(r, r[1:])))
+
+    near, every = model(good), model(texts)
+    scale, size = near[0].total() / every[0].total(), sum(n >= 3 for n in counts.values()) + 1
+
+    def loss(row, model, factor):
+        single, before, pairs = model
+        alone = lambda w: (single[w] * factor + 1) / (near[0].total() + size)
+        return np.mean([-np.log2((pairs[a, b] * factor + 50 * alone(b)) / (before[a] * factor + 50)) for a, b in zip(row, row[1:-1])])
+
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: r for r in scoring.score_documents(table, table.filter(F.col("doc_id").isin(good))).collect()}
+    assert {i: r.n_words for i, r in got.items()} == {i: len(words) for i, words in split.items()}
+    for i, row in coded.items():
+        assert np.allclose([got[i].target_loss, got[i].background_loss], [loss(row, near, 1), loss(row, every, scale)])
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(3).normal(size=(900, 12)).astype(np.float32)
     vectors[100:140] = vectors[7]
