@@ -1,7 +1,7 @@
 """Near-duplicate documents, found by an inverted join over MinHash signatures.
 
 A document is posted under each (coordinate, value) pair of its signature. Documents as similar
-as asked for agree in at least MATCHES coordinates, so each may leave out its MATCHES - 1 most
+as asked for agree in at least ``matches`` coordinates, so each may leave out its ``matches`` - 1 most
 frequent postings and still meets every partner in one of the rest. That skips the long lists
 which common passages cause. Partners met in a list are kept when enough of all coordinates
 collide, and links are confirmed on the full sets of shingles.
@@ -12,7 +12,9 @@ it has members, as links only serve to connect. Long lists are compared in block
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ from campusflow.llm.tables import broadcast_if_small, corpus, staged
 SHINGLE_WORDS = 5
 SIMILARITY = 0.85
 COORDINATES = 48
-# Two sets at similarity 0.85 agree in fewer of 48 coordinates about three times in a million.
-MATCHES = 28
+# Share of the pairs just similar enough that may agree in too few coordinates to be found.
+MISSED = 5e-6
 BLOCK = 512
 # Rows of whole lists that a task compares at once.
 ROWS_AT_ONCE = 20_000
@@ -37,6 +39,17 @@ BROADCAST_IDS = 1_000_000
 _FACTORS = flat.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def least_matches(similarity: float) -> int:
+    """In how many coordinates two sets of this similarity agree, but for a share of MISSED at most."""
+    matches, fewer = 0, 0.0
+    while matches < COORDINATES:
+        fewer += math.comb(COORDINATES, matches) * similarity**matches * (1 - similarity) ** (COORDINATES - matches)
+        if fewer > MISSED:
+            break
+        matches += 1
+    return matches
+
+
 def row_shingles(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Each chunk's first row, row after the last, sorted distinct shingles, and where each row's start."""
     for low, high, raw, starts in flat.chunks(texts):
@@ -75,8 +88,8 @@ def sign(documents: DataFrame) -> DataFrame:
         signatures, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, signature binary")
 
 
-def post(classes: DataFrame) -> DataFrame:
-    """Postings (key, id) by which every pair with MATCHES common coordinates meets at least once."""
+def post(classes: DataFrame, matches: int) -> DataFrame:
+    """Postings (key, id) by which every pair with ``matches`` common coordinates meets at least once."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coordinate = np.arange(COORDINATES, dtype=np.int64) << 32
@@ -89,7 +102,7 @@ def post(classes: DataFrame) -> DataFrame:
     shared = postings.groupBy("key").count().filter("count > 1")
     met = postings.join(shared, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("lists"))
     # Postings that nobody shares are the rarest; they come first and need no list.
-    room = COORDINATES - MATCHES + 1 - (COORDINATES - F.size("lists"))
+    room = COORDINATES - matches + 1 - (COORDINATES - F.size("lists"))
     return met.filter(room > 0).select("id", F.explode(F.slice("lists", F.lit(1), room)).alias("list")).select("id", "list.key", "list.count")
 
 
@@ -127,27 +140,28 @@ def whole_lists(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[
         yield numbered()
 
 
-def similar_sizes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.minimum(a, b) >= SIMILARITY * np.maximum(a, b) - 1e-9
+def similar_sizes(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    return np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9
 
 
-def colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members of each list that have a partner there with MATCHES common coordinates."""
+def colliding(batches: Iterator[pa.RecordBatch], similarity: float, matches: int) -> Iterator[pa.RecordBatch]:
+    """Members of each list that have a partner there with ``matches`` common coordinates."""
     for table, of in whole_lists(batches, ROWS_AT_ONCE):
         values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(-1, COORDINATES)
         sizes, side, across = (table.column(c).to_numpy() for c in ("n_shingles", "side", "across"))
         found, step = np.zeros(len(of), bool), 1
         at = np.arange(len(of) - 1)
         while len(at := at[at + step < len(of)]) and len(at := at[of[at] == of[at + step]]):
-            pairs = at[similar_sizes(sizes[at], sizes[at + step]) & (~across[at] | (side[at] != side[at + step]))]
-            pairs = pairs[(values[pairs] == values[pairs + step]).sum(1) >= MATCHES]
+            pairs = at[similar_sizes(sizes[at], sizes[at + step], similarity) & (~across[at] | (side[at] != side[at + step]))]
+            pairs = pairs[(values[pairs] == values[pairs + step]).sum(1) >= matches]
             found[pairs] = found[pairs + step] = True
             step += 1
         yield from table.select(["id", "list", "side", "across"]).filter(pa.array(found)).to_batches()
 
 
-def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def linked(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Links that connect the members of each list whose full sets are similar enough."""
+    part, whole = Fraction(str(similarity)).as_integer_ratio()
     for table, of in whole_lists(batches, BLOCK):
         ids, side, across = (table.column(c).to_numpy() for c in ("id", "side", "across"))
         packed, (one, two) = table.column("shingles"), ([], [])
@@ -156,7 +170,7 @@ def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [np.frombuffer(packed[int(i)].as_py(), np.uint64) for i in range(low, high)]
             sizes = np.array([len(s) for s in sets])
             common = intersections(sets)
-            enough = 100 * common >= round(100 * SIMILARITY) * (sizes[:, None] + sizes[None] - common)
+            enough = whole * common >= part * (sizes[:, None] + sizes[None] - common)
             if across[low]:
                 enough &= side[low:high, None] != side[None, low:high]
             left = np.ones(high - low, bool)
@@ -194,14 +208,15 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def find_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group documents whose sets of 5-word shingles are linked by a Jaccard similarity of 0.85 or more.
+def find_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Group documents whose sets of 5-word shingles are linked by a Jaccard similarity of ``similarity`` or more.
 
     Needs doc_id and text. Words are compared without regard to the case of A-Z; a text with fewer
     words is one shingle; null and empty texts are linked with nothing. Rows that repeat a doc_id
     count as different documents with one name; rows without doc_id are left out. Returns doc_id,
     n_shingles, component_id (smallest doc_id of the group) and kept (whether the row is that one).
     """
+    matches = least_matches(similarity)
     named = documents.filter("doc_id is not null")
     signed = staged(sign(named))
     by = ["n_shingles", "set_1", "set_2"]
@@ -209,9 +224,10 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.min("signature").alias("signature")))
     # A doc_id may stand for several texts; each class gets a number of its own.
     classes = staged(classes.withColumn("doc_id", F.col("id")).withColumn("id", F.monotonically_increasing_id()))
-    lists = in_blocks(post(classes)).join(classes.select("id", "n_shingles", "signature"), "id")
+    lists = in_blocks(post(classes, matches)).join(classes.select("id", "n_shingles", "signature"), "id")
     member = "id bigint, list struct<key: bigint, one: int, two: int>, side int, across boolean"
-    members = staged(lists.repartition("list").sortWithinPartitions("list").mapInArrow(colliding, member))
+    members = staged(lists.repartition("list").sortWithinPartitions("list").mapInArrow(
+        lambda batches: colliding(batches, similarity, matches), member))
     # Close copies meet in many lists with the same members; one of those lists is enough.
     same = members.groupBy("list").agg(
         F.count("*").alias("n"), *[F.sum(F.xxhash64(F.lit(k), "id", "side", "across") % (1 << 40)).alias(f"sum_{k}") for k in (1, 2)])
@@ -231,7 +247,8 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
         broadcast_if_small(staged(wanted.select("doc_id").distinct()), BROADCAST_IDS), "doc_id", "left_semi")
     full = staged(texts.mapInArrow(sets, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, shingles binary").join(
         wanted, ["doc_id", *by]).select("id", "shingles").dropDuplicates(["id"]))
-    links = staged(members.join(full, "id").repartition("list").sortWithinPartitions("list").mapInArrow(linked, "one bigint, two bigint"))
+    links = staged(members.join(full, "id").repartition("list").sortWithinPartitions("list").mapInArrow(
+        lambda batches: linked(batches, similarity), "one bigint, two bigint"))
     # Groups are found among names: classes with one smallest doc_id belong together as well.
     name = classes.select(F.col("id"), F.col("doc_id").alias("name"))
     edges = links.join(name.withColumnsRenamed({"id": "one", "name": "a"}), "one").join(

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from campusflow.llm import boilerplate, language, mixing, near_duplicates, packing
 from campusflow.llm.tables import corpus, staged
 
+# Documents that share so much of their shingles are near duplicates.
+SIMILARITY = 0.8
+
 
 def measured(docs: DataFrame) -> DataFrame:
     """Bring n_chars up to date after texts changed."""
@@ -39,7 +42,7 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates; rows count each, whatever their doc_id."""
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
-    found = near_duplicates.find_near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    found = near_duplicates.find_near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), SIMILARITY)
     dropped = found.filter(~F.col("kept")).select(F.col("doc_id").alias("row"))
     return numbered.join(dropped, "row", "left_anti").select("doc.*")
 

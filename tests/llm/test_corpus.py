@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from campusflow.llm import boilerplate, language, mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, sharding
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, kept boolean, size string"
@@ -90,7 +91,8 @@ def test_runs_of_one_key_are_compared_across_batches(rows_at_once):
     assert got == [(20, 6, 7), (30, 0, 2), (50, 7, 8)]
 
 
-def test_near_duplicates_match_comparing_all_pairs(documents, rows):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_match_comparing_all_pairs(documents, rows, percent):
     sets = {}
     for doc_id, text, *_ in rows:
         words = [w.encode().lower() for w in WORDS.findall(text or "")]
@@ -101,12 +103,20 @@ def test_near_duplicates_match_comparing_all_pairs(documents, rows):
         changed = False
         for a, one in sets.items():
             for b, two in sets.items():
-                if group[a] < group[b] and one and 100 * len(one & two) >= 85 * len(one | two):
+                if group[a] < group[b] and one and 100 * len(one & two) >= percent * len(one | two):
                     group[b], changed = group[a], True
-    got = near_duplicates.find_near_duplicates(documents).collect()
+    got = near_duplicates.find_near_duplicates(documents, percent / 100).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {d: (len(s), group[d], group[d] == d) for d, s in sets.items()}
 
 
+def test_pipeline_drops_copies_with_a_few_edits(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = ["new" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 shingles are common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text")], "doc_id bigint, text string")
+    assert near_duplicates.least_matches(0.85) == 28
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
+
+
 def test_packing_keeps_every_token_once(documents, rows):
     from tokenizers import Tokenizer
 
