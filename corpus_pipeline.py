@@ -41,7 +41,8 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates; rows count each, whatever their doc_id."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    # Written once, as rows get other numbers when their files are split in another way.
+    numbered = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
     found = near_duplicates.find_near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), SIMILARITY)
     dropped = found.filter(~F.col("kept")).select(F.col("doc_id").alias("row"))
     return numbered.join(dropped, "row", "left_anti").select("doc.*")

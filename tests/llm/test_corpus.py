@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from campusflow.llm import boilerplate, language, mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, sharding
+from campusflow.llm.tables import staged
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, kept boolean, size string"
 WORDS = re.compile("[^\x20\x09-\x0D]+")
@@ -117,6 +118,24 @@ def test_pipeline_drops_copies_with_a_few_edits(spark):
     assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
 
 
+def test_duplicates_go_when_files_are_split_anew(spark, tmp_path, monkeypatch):
+    texts = [f"text {i % 20} " + " ".join(f"w{i % 20}_{k}" for k in range(20)) for i in range(40)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(12).write.parquet(str(tmp_path / "docs"))
+    find, setting = near_duplicates.find_near_duplicates, "spark.sql.files.maxPartitionBytes"
+
+    def find_and_split(*args):
+        found = staged(find(*args))
+        spark.conf.set(setting, "1k")
+        return found
+
+    monkeypatch.setattr(near_duplicates, "find_near_duplicates", find_and_split)
+    try:
+        left = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(r.text for r in left) == sorted(set(texts))
+
+
 def test_packing_keeps_every_token_once(documents, rows):
     from tokenizers import Tokenizer
 
