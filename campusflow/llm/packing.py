@@ -2,9 +2,10 @@
 
 Sources are queues that a deficit round-robin serves: each round credits every queue with its
 share of the round's tokens, and a document leaves once its queue's credit covers it. Unused
-credit stays with the queue, so the mixture holds over any stretch of rounds. As credits grow by
-the same amount each round, the round in which a document leaves follows from the tokens queued
-up to it; no task has to walk through the queues. A block of consecutive rounds is then cut into
+credit stays with the queue. Credits grow steadily within a round as well, and documents leave in
+the order in which their credit is reached, so the mixture holds in each sequence as far as whole
+documents allow. When a document leaves follows from the tokens queued up to it; no task has to
+walk through the queues. A block of consecutive rounds is then cut into
 sequences, which all are full but the block's last one.
 """
 
@@ -80,7 +81,7 @@ def queue_positions(rows: DataFrame) -> DataFrame:
 
 
 def deficit_rounds(rows: DataFrame, targets: dict[str | None, float] | None, round_tokens: int) -> DataFrame:
-    """Add ``round``: when deficit round-robin over the sources takes each row (with ``queued``).
+    """Add ``due``: after how many rounds, with fractions, the credit of a row's source covers it (with ``queued``).
 
     ``targets`` gives each source's weight; without it each source weighs as many tokens as it
     has, so that all queues end together. Sources without a weight follow at the weight of the
@@ -94,7 +95,7 @@ def deficit_rounds(rows: DataFrame, targets: dict[str | None, float] | None, rou
     credit = F.col("weight") / F.sum("weight").over(Window.partitionBy()) * float(round_tokens)
     credits = staged(totals.select("source", credit.alias("credit")))
     return rows.alias("r").join(broadcast_if_small(credits).alias("c"), F.expr("r.source <=> c.source")).select(
-        "r.*", F.ceil(F.col("queued") / F.col("credit") - 1e-9).alias("round"))
+        "r.*", (F.col("queued") / F.col("credit")).alias("due"))
 
 
 def cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -135,8 +136,8 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, targets:
     stored = staged(tokenize(documents, vocabulary, end).withColumns(
         {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
     queued = queue_positions(stored.select("source", "tokens", "part", "row"))
-    ordered = deficit_rounds(queued, targets, ROUND_TOKENS).withColumn("block", F.floor(F.col("round") / ROUNDS_PER_BLOCK))
-    served = Window.partitionBy("block").orderBy("round", "source", "row")
+    ordered = deficit_rounds(queued, targets, ROUND_TOKENS).withColumn("block", F.ceil(F.col("due") / ROUNDS_PER_BLOCK - 1e-9))
+    served = Window.partitionBy("block").orderBy("due", "source", "row")
     places = ordered.select("row", "block", (F.sum("tokens").over(served) - F.col("tokens")).alias("first"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     return stored.join(places, "row").select("doc_id", "source", "tokens", "ids", "block", "first").mapInArrow(

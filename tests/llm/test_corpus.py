@@ -152,6 +152,16 @@ def test_packing_keeps_every_token_once(documents, rows):
     assert sum(n != 256 for n in filled.values()) <= 1 and max(filled.values()) <= 256
 
 
+def test_every_sequence_has_the_mixture(spark):
+    shares = {"a": 0.5, "b": 0.3, "c": 0.2}
+    made = [(i, "one two three", "aaaaabbbcc"[i % 10]) for i in range(3000)]
+    pieces = packing.pack_documents(spark.createDataFrame(made, "doc_id bigint, text string, source string"), sequence_tokens=256).toPandas()
+    held = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    full = held[held.sum(axis=1) == 256]
+    assert len(full) > 20
+    assert all(((full[source] / 256 - share).abs() < 0.08).all() for source, share in shares.items())
+
+
 def test_counts_match_plain_python_and_symbols_are_rejected(spark, documents, rows):
     got = {r.doc_id: r for r in quality.judge_documents(documents).collect()}
     for doc_id, text, *_ in rows:
