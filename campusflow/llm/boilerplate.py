@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from campusflow.llm.tables import WHITE, broadcast_if_small, corpus, staged
 
 RATIO = 0.1
-LEAST_PAGES = 5
+# A line of one page is not repeated, however few pages its site has.
+LEAST_PAGES = 2
 
 
 def line_key(line: Column) -> Column:

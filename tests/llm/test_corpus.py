@@ -215,6 +215,13 @@ def test_lines_of_a_site_go_and_others_stay(spark):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
 
 
+def test_lines_of_small_sites_go_above_the_ratio(spark):
+    # Made-up pages of sites with 3, 15 and 30 pages; two pages of each share a line.
+    pages = [(f"s{n}", f"own {n} {i}" + "\nshared" * (i < 2)) for n in (3, 15, 30) for i in range(n)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(pages, "site string, text string"), "site")
+    assert {r.site: r.n for r in got.groupBy("site").agg(F.sum("lines_removed").alias("n")).collect()} == {"s3": 2, "s15": 2, "s30": 0}
+
+
 def test_scores_prefer_texts_like_the_target(documents):
     target = documents.filter("lang = 'xa' and doc_id < 90")
     got = {r.doc_id: r.score for r in scoring.score_documents(documents, target).collect()}
