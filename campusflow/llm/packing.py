@@ -30,6 +30,8 @@ ROUND_TOKENS = 1 << 16
 ROUNDS_PER_BLOCK = 16
 END_OF_TEXT = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The vocabulary has a token of its own for this string, also where a text holds it.
+END_MARK = "<|endoftext|>"
 
 # How the vocabulary's tokenizer splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,10 +39,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 @cache
 def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a file of ranks. Strings of special tokens in a text are ordinary text."""
+    """The tokenizer of a file of ranks, with END_MARK as one more token after them."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_MARK: max(ranks.values()) + 1})
 
 
 def tokenize(documents: DataFrame, vocabulary: str, end: int) -> DataFrame:
@@ -53,7 +55,7 @@ def tokenize(documents: DataFrame, vocabulary: str, end: int) -> DataFrame:
                 part = batch.slice(at, 500)
                 counts, packed = [], []
                 for text in part.column("text"):
-                    ids = np.array(encoding.encode_ordinary(text.as_py() or "") + [end], "<u2")
+                    ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all") + [end], "<u2")
                     counts.append(len(ids))
                     packed.append(pack.compress(ids.tobytes()))
                 yield pa.RecordBatch.from_arrays(

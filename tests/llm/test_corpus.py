@@ -136,12 +136,13 @@ def test_duplicates_go_when_files_are_split_anew(spark, tmp_path, monkeypatch):
     assert sorted(r.text for r in left) == sorted(set(texts))
 
 
-def test_packing_keeps_every_token_once(documents, rows):
+def test_packing_keeps_every_token_once(spark, documents, rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts, found, filled = {r[0]: r[1] for r in rows}, {}, {}
-    pieces = packing.pack_documents(documents, sequence_tokens=256).collect()
+    marked = (9999, "made up for the test <|endoftext|> and<|endoftext|>more", None, "s0", None, "")
+    texts, found, filled = {r[0]: r[1] for r in [*rows, marked]}, {}, {}
+    pieces = packing.pack_documents(documents.unionByName(spark.createDataFrame([marked], SCHEMA)), sequence_tokens=256).collect()
     for p in sorted(pieces, key=lambda p: p.start):
         assert p.start == len(found.setdefault(p.doc_id, []))
         found[p.doc_id] += np.frombuffer(p.ids, "<u4").tolist()
