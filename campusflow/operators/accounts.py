@@ -438,4 +438,4 @@ def users_after_logins(users: DataFrame, resolved: DataFrame) -> DataFrame:
             out.append(F.when(hit, F.col("__l.avatar_url")).otherwise(users[c]).alias(c))
         else:
             out.append(users[c])
-    return joined.select(*out).unionByName(account_rows_from_logins(resolved))
+    return joined.select(*out).unionByName(account_rows_from_logins(resolved), True)

@@ -25,7 +25,7 @@ AS_OF = "2026-06-01T00:00:00Z"
 
 
 def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
-    return store or TableStore.default(spark)
+    return store or TableStore.new(spark)
 
 
 def seed_users_by_email(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
@@ -133,7 +133,7 @@ def upsert_profiles(spark: SparkSession, base: str, store: TableStore | None = N
     ])
     renamed = rows_with_changes(t.users, merged.select(F.col("user_id").alias("id"), "name"), "id", ["name"])
     store.commit("upsert_profiles", {
-        "user_profiles": store.put("user_profiles", kept.unionByName(updated).unionByName(inserted), "upsert_profiles"),
+        "user_profiles": store.put("user_profiles", kept.unionByName(updated, True).unionByName(inserted, True), "upsert_profiles"),
         "users": store.put("users", renamed, "upsert_profiles"),
     })
     return merged.drop("edited_at")
@@ -184,8 +184,8 @@ def merge_accounts(spark: SparkSession, base: str, store: TableStore | None = No
     ])
     kept = rows_with_changes(t.user_profiles, merged.filter("has_profile"), "user_id", overwritten)
     store.commit("merge_accounts", {
-        "users": store.put("users", rows_with_changes(t.users, roles, "id", ["role"]).unionByName(new_users), "merge_accounts"),
-        "user_profiles": store.put("user_profiles", kept.unionByName(new_profiles), "merge_accounts"),
+        "users": store.put("users", rows_with_changes(t.users, roles, "id", ["role"]).unionByName(new_users, True), "merge_accounts"),
+        "user_profiles": store.put("user_profiles", kept.unionByName(new_profiles, True), "merge_accounts"),
     })
     return merged.drop("has_profile")
 
@@ -204,7 +204,7 @@ def resolve_identities(spark: SparkSession, base: str, store: TableStore | None
     ])
     store.commit("resolve_identities", {
         "users": users_path,
-        "user_profiles": store.put("user_profiles", t.user_profiles.unionByName(new_profiles), "resolve_identities"),
+        "user_profiles": store.put("user_profiles", t.user_profiles.unionByName(new_profiles, True), "resolve_identities"),
     })
     return resolved.select("request_id", "outcome", "user_id", "external_id", "avatar_url", "role")
 
@@ -435,9 +435,9 @@ FROM campus_events e
 """
 
 
-def audit_constraints(spark: SparkSession, base: str) -> DataFrame:
+def audit_constraints(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Every key, uniqueness, not-null, domain and reference violation of the core tables."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     names = ["users", "user_profiles", "campus_events", "registrations", "team_members", "payments"]
     return check_constraints({n: t[n] for n in names})
 

@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.operators import analytics as A
+from campusflow.sources.store import TableStore
 from campusflow.sources.tables import Tables
 
 # Report time used by the backlog report.
 AS_OF = "2026-06-01T00:00:00Z"
 
 
-def organizer_dashboard(spark: SparkSession, base: str) -> DataFrame:
+def organizer_dashboard(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per organizer: events, registrations, views, confirmed (paid or free)."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.organizer_kpis(t.users, t.campus_events, t.registrations)
 
 
@@ -41,9 +42,9 @@ GROUP BY u.id
 """
 
 
-def organizer_dashboard_legacy(spark: SparkSession, base: str) -> DataFrame:
+def organizer_dashboard_legacy(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per organizer under older rules: confirmed means paid only; adds awaiting review."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.organizer_kpis(t.users, t.campus_events, t.registrations, legacy=True)
 
 
@@ -69,9 +70,9 @@ GROUP BY u.id
 """
 
 
-def event_counts(spark: SparkSession, base: str) -> DataFrame:
+def event_counts(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per event: registrations, confirmed ones and ones awaiting payment review."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.event_counts(t.campus_events, t.registrations)
 
 
@@ -85,9 +86,9 @@ GROUP BY e.id
 """
 
 
-def student_dashboard(spark: SparkSession, base: str) -> DataFrame:
+def student_dashboard(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per student: joined, confirmed (paid or free), awaiting approval and unpaid."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.student_summary(t.users, t.registrations, t.campus_events)
 
 
@@ -105,9 +106,9 @@ GROUP BY u.id
 """
 
 
-def team_lists(spark: SparkSession, base: str) -> DataFrame:
+def team_lists(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per registration: its team members as one display string with college."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.team_lists(t.registrations, t.team_members)
 
 
@@ -123,9 +124,9 @@ GROUP BY r.id
 """
 
 
-def event_roster(spark: SparkSession, base: str) -> DataFrame:
+def event_roster(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per event, every registration of a known student with form values and team."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.event_roster(t.registrations, t.users, t.team_members)
 
 
@@ -139,9 +140,9 @@ FROM registrations r JOIN users u ON u.id = r.student_id
 """
 
 
-def user_directory(spark: SparkSession, base: str) -> DataFrame:
+def user_directory(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Every account with its profile and payout fields."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.user_directory(t.users, t.user_profiles)
 
 
@@ -153,9 +154,9 @@ FROM users u LEFT JOIN user_profiles p ON p.user_id = u.id
 """
 
 
-def event_details(spark: SparkSession, base: str) -> DataFrame:
+def event_details(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Every event of a known organizer with the organizer's name and email."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.event_details(t.campus_events, t.users)
 
 
@@ -167,9 +168,9 @@ FROM campus_events e JOIN users u ON u.id = e.organizer_id
 """
 
 
-def organizer_event_list(spark: SparkSession, base: str) -> DataFrame:
+def organizer_event_list(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Each organizer's events, newest first, with the stored registration counter."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.organizer_events(t.campus_events)
 
 
@@ -181,9 +182,9 @@ FROM campus_events
 """
 
 
-def student_history(spark: SparkSession, base: str) -> DataFrame:
+def student_history(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Each student's registrations with event details and a status label, newest first."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.student_history(t.registrations, t.campus_events)
 
 
@@ -204,9 +205,9 @@ FROM registrations r JOIN campus_events e ON e.id = r.event_id
 """
 
 
-def certificates(spark: SparkSession, base: str) -> DataFrame:
+def certificates(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Certificates a student can download for confirmed registrations."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.certificates(t.registrations, t.campus_events)
 
 
@@ -218,9 +219,9 @@ WHERE r.payment_status IN ('confirmed', 'free_confirmed')
 """
 
 
-def outstanding_payments(spark: SparkSession, base: str) -> DataFrame:
+def outstanding_payments(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Registrations that still owe money, with the action offered and the current fee."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.outstanding_payments(t.registrations, t.campus_events)
 
 
@@ -233,9 +234,9 @@ WHERE r.payment_status IN ('pending_payment', 'rejected')
 """
 
 
-def organizer_registrations(spark: SparkSession, base: str) -> DataFrame:
+def organizer_registrations(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Registrations with student and event, form values falling back to the profile."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.organizer_registrations(t.registrations, t.users, t.user_profiles, t.campus_events)
 
 
@@ -254,9 +255,9 @@ LEFT JOIN user_profiles p ON p.user_id = r.student_id
 """
 
 
-def top_registrant_cities(spark: SparkSession, base: str) -> DataFrame:
+def top_registrant_cities(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per organizer, the eight profile cities most of their registrants come from."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.top_registrant_cities(t.registrations, t.campus_events, t.user_profiles, k=8)
 
 
@@ -276,9 +277,9 @@ SELECT * FROM (
 """
 
 
-def overbooked_events(spark: SparkSession, base: str) -> DataFrame:
+def overbooked_events(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Events whose registrations exceed their capacity, with the excess."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.overbooked_events(t.campus_events, t.registrations)
 
 
@@ -292,9 +293,9 @@ HAVING count(*) > e.max_registrations
 """
 
 
-def registration_funnel(spark: SparkSession, base: str) -> DataFrame:
+def registration_funnel(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per event: views, attempts, attempting students, registrations, confirmed."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.registration_funnel(t.campus_events, t.view_log, t.attempts, t.registrations)
 
 
@@ -310,9 +311,9 @@ FROM campus_events e
 """
 
 
-def revenue_by_organizer(spark: SparkSession, base: str) -> DataFrame:
+def revenue_by_organizer(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per organizer: completed registration revenue, listing spend and boost spend."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.revenue_by_organizer(t.users, t.campus_events, t.payments)
 
 
@@ -330,9 +331,9 @@ GROUP BY u.id
 """
 
 
-def payment_review_backlog(spark: SparkSession, base: str) -> DataFrame:
+def payment_review_backlog(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per organizer: payments awaiting review and how long the oldest has waited."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.payment_review_backlog(t.campus_events, t.registrations, AS_OF)
 
 
@@ -346,9 +347,9 @@ GROUP BY e.organizer_id
 """
 
 
-def daily_views_by_event(spark: SparkSession, base: str) -> DataFrame:
+def daily_views_by_event(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Views per known event per UTC day: views, signed-in viewers, anonymous views."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.daily_views_by_event(t.campus_events, t.view_log)
 
 
@@ -362,21 +363,21 @@ FROM v GROUP BY event_id, day
 """
 
 
-def approx_distinct_viewers(spark: SparkSession, base: str) -> DataFrame:
+def approx_distinct_viewers(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Approximate distinct signed-in viewers per event over the whole view log."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.approx_distinct_viewers(t.view_log)
 
 
-def apply_views_counts(spark: SparkSession, base: str) -> DataFrame:
+def apply_views_counts(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Stored view counter plus distinct logged views, per event (no table written)."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.apply_views(t.campus_events, t.view_log)
 
 
-def organizer_payouts(spark: SparkSession, base: str) -> DataFrame:
+def organizer_payouts(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per organizer: completed registration revenue and the payout method on file."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return A.organizer_payouts(t.users, t.user_profiles, t.campus_events, t.payments)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.operators import discovery as D
 from campusflow.operators.registrations import payment_requests as _payment_requests
+from campusflow.sources.store import TableStore
 from campusflow.sources.tables import Tables
 
 # Tier expression shared by the listing statements: first priority college found, else 10.
@@ -16,9 +17,9 @@ _TIER_SQL = """CASE
   ELSE 10 END"""
 
 
-def event_listing(spark: SparkSession, base: str) -> DataFrame:
+def event_listing(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """The public listing ranked by college tier, boost and event date."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return D.event_listing(t.campus_events, t.users)
 
 
@@ -34,9 +35,9 @@ FROM k
 """
 
 
-def event_search(spark: SparkSession, base: str) -> DataFrame:
+def event_search(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Listed events in cities containing 'pur', of two types, paid, matching 'fest'."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return D.event_search(
         t.campus_events, t.users, college="", city="pur", types=["Hackathon", "Workshop"],
         fee="paid", search="fest", sort="newest",
@@ -58,9 +59,9 @@ FROM k
 """
 
 
-def legacy_event_listing(spark: SparkSession, base: str) -> DataFrame:
+def legacy_event_listing(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Every non-draft event of a known organizer, newest first, with live counts."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return D.legacy_event_listing(t.campus_events, t.users, t.registrations)
 
 
@@ -75,9 +76,9 @@ WHERE e.status <> 'draft'
 """
 
 
-def legacy_event_search(spark: SparkSession, base: str) -> DataFrame:
+def legacy_event_search(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Older search: city containing 'pur', type containing 'tech', text 'o', newest first."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return D.legacy_event_search(
         t.campus_events, t.users, city="pur", college="", event_type="tech", search="o"
     )
@@ -92,9 +93,9 @@ WHERE e.status <> 'draft' AND lower(e.city) LIKE '%pur%' AND lower(e.event_type)
 """
 
 
-def latest_open_events(spark: SparkSession, base: str) -> DataFrame:
+def latest_open_events(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Home page: the 50 newest live or upcoming events with live registration counts."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return D.latest_open_events(t.campus_events, t.registrations, k=50)
 
 
@@ -109,9 +110,9 @@ FROM top WHERE position <= 50
 """
 
 
-def open_events_by_city(spark: SparkSession, base: str) -> DataFrame:
+def open_events_by_city(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Live or upcoming events per exact city value, largest first."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return D.open_events_by_city(t.campus_events)
 
 
@@ -122,9 +123,9 @@ FROM campus_events WHERE status IN ('live', 'upcoming') GROUP BY city
 """
 
 
-def distinct_colleges(spark: SparkSession, base: str) -> DataFrame:
+def distinct_colleges(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Distinct colleges of listed events, for a filter menu."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return D.distinct_colleges(t.campus_events)
 
 
@@ -135,9 +136,9 @@ FROM (SELECT DISTINCT college FROM campus_events
 """
 
 
-def recommended_events(spark: SparkSession, base: str) -> DataFrame:
+def recommended_events(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """The first three rows of the unfiltered older listing."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return D.recommended_events(t.campus_events, t.users, k=3)
 
 
@@ -150,9 +151,9 @@ WHERE position <= 3
 """
 
 
-def nearby_events(spark: SparkSession, base: str) -> DataFrame:
+def nearby_events(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per student, the five top listed events in the student's profile city."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return D.nearby_events(t.users, t.user_profiles, t.campus_events, k=5)
 
 
@@ -172,9 +173,9 @@ SELECT * FROM m WHERE rank <= 5
 """
 
 
-def payment_requests(spark: SparkSession, base: str) -> DataFrame:
+def payment_requests(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Per event: payee, fee in rupees and a UPI payment link, with a fallback payee."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return _payment_requests(t.campus_events, note_prefix="Event-", fallback_upi="payments@upi")
 
 

@@ -13,6 +13,7 @@ from campusflow.session import work_dir
 from campusflow.sources.rosters import read_rosters, write_rosters
 from campusflow.sources.schemas import SCHEMAS
 from campusflow.sources.snapshot import export_tables, read_snapshot
+from campusflow.sources.store import TableStore
 from campusflow.sources.tables import Tables, table_profile
 
 # Save time of the snapshot job.
@@ -41,9 +42,9 @@ def _null_sum(table: str) -> str:
 LOAD_TABLES_SQL = "\nUNION ALL\n".join(_null_sum(t) for t in SCHEMAS)
 
 
-def export_snapshot(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def export_snapshot(spark: SparkSession, base: str, root: str | None = None, store: TableStore | None = None) -> DataFrame:
     """Dump every table into one snapshot folder stamped with the save time, then read it back."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     root = root or f"{work_dir(spark)}/snapshots"
     path = export_tables(spark, {name: t[name] for name in SCHEMAS}, root, AS_OF)
     back = read_snapshot(spark, path, SCHEMAS)
@@ -61,9 +62,9 @@ EXPORT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
 )
 
 
-def export_rosters(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+def export_rosters(spark: SparkSession, base: str, path: str | None = None, store: TableStore | None = None) -> DataFrame:
     """Write one registration roster per event as CSV and return the rows read back."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     path = path or f"{work_dir(spark)}/rosters/run={uuid.uuid4().hex[:12]}"
     rows = roster_rows(t.campus_events, t.registrations, t.users, t.team_members)
     write_rosters(rows, path)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.operators import follow_up as U
 from campusflow.plans.payments import PARSE_CAPTURES_SQL
+from campusflow.sources.store import TableStore
 from campusflow.sources.tables import Tables
 
 
-def confirmation_mails(spark: SparkSession, base: str) -> DataFrame:
+def confirmation_mails(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Confirmation mails still owed to students and their team members."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return U.confirmation_mails(t.registrations, t.users, t.campus_events, t.team_members, t.email_logs)
 
 
@@ -32,9 +33,9 @@ WHERE NOT EXISTS (SELECT 1 FROM email_logs l WHERE l.registration_id = o.registr
 """
 
 
-def audit_payments(spark: SparkSession, base: str) -> DataFrame:
+def audit_payments(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Money that does not add up across registrations, payment orders and gateway captures."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return U.audit_payments(t.registrations, t.payments, t.webhooks)
 
 
@@ -61,9 +62,9 @@ WHERE EXISTS (SELECT 1 FROM amounts a WHERE a.order_id = p.gateway_order_id AND
 """
 
 
-def related_events(spark: SparkSession, base: str) -> DataFrame:
+def related_events(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """For each event, the five listed events that most of its students also joined."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return U.related_events(t.registrations, t.campus_events)
 
 

@@ -15,7 +15,7 @@ from campusflow.sources.tables import Tables
 def intake_accounts_legacy(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Signups validated per role under older rules; created accounts and profiles are published."""
     t = Tables(spark, base, store)
-    store = store or TableStore.default(spark)
+    store = store or TableStore.new(spark)
     label = "intake_accounts_legacy"
     decided = store.stage("signup_decisions_legacy", O.intake_accounts(t.api_requests, t.users), label)
     created = decided.filter(F.col("outcome") == "created").withColumn("id", stable_id("older_account", "request_id"))
@@ -61,9 +61,9 @@ FROM m
 """
 
 
-def event_details_legacy(spark: SparkSession, base: str) -> DataFrame:
+def event_details_legacy(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Every event under older rules: organizer's standing and payee, live counts, place in the organizer's list."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return O.event_details(t.campus_events, t.users, t.user_profiles, t.registrations)
 
 
@@ -84,7 +84,7 @@ LEFT JOIN c ON c.event_id = e.id
 def delete_events_legacy(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Event deletions by owner, refused when any registration exists; publishes campus_events."""
     t = Tables(spark, base, store)
-    store = store or TableStore.default(spark)
+    store = store or TableStore.new(spark)
     label = "delete_events_legacy"
     decided = store.stage("event_deletions_legacy", O.delete_events(t.api_requests, t.campus_events, t.registrations), label)
     gone = decided.filter(F.col("outcome") == "deleted").select(F.col("event_id").alias("id"))

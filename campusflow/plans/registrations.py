@@ -17,7 +17,7 @@ def admit_registrations(spark: SparkSession, base: str, store: TableStore | None
     plus accepted attempts, ids derived from attempt ids) is built from them.
     """
     t = Tables(spark, base, store)
-    store = store or TableStore.default(spark)
+    store = store or TableStore.new(spark)
     decisions = R.admit_registrations(t.attempts, t.campus_events, t.registrations)
     decided = store.stage("admission_decisions", decisions, "admit_registrations")
     new_rows = R.accepted_registrations(decided)
@@ -73,9 +73,9 @@ FROM o
 """
 
 
-def autofill_attempts(spark: SparkSession, base: str) -> DataFrame:
+def autofill_attempts(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Registration form fields filled from the student's profile where left empty."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return R.autofill_attempts(t.attempts, t.user_profiles).select(
         "attempt_id", "college", "city", "phone", "year", "gender", "from_profile"
     )
@@ -98,9 +98,9 @@ FROM a LEFT JOIN user_profiles p ON p.user_id = a.student_id
 """
 
 
-def backfill_notes(spark: SparkSession, base: str) -> DataFrame:
+def backfill_notes(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Form fields recovered from the labelled notes of older registrations."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return R.backfill_notes(t.registrations)
 
 
@@ -127,9 +127,9 @@ FROM f
 """
 
 
-def extract_payment_proofs(spark: SparkSession, base: str) -> DataFrame:
+def extract_payment_proofs(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Decoded image proofs attached to payment submissions."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return R.extract_payment_proofs(t.payment_actions)
 
 
@@ -140,7 +140,7 @@ def review_payments(spark: SparkSession, base: str, store: TableStore | None = N
     the proof of the last counted submission ('' when it had none).
     """
     t = Tables(spark, base, store)
-    store = store or TableStore.default(spark)
+    store = store or TableStore.new(spark)
     proofs = R.extract_payment_proofs(t.payment_actions)
     folded = R.review_payments(t.registrations, t.payment_actions, t.campus_events, proofs)
     reviewed = store.stage("payment_reviews", folded, "review_payments")
@@ -154,9 +154,9 @@ def review_payments(spark: SparkSession, base: str, store: TableStore | None = N
     )
 
 
-def owned_changes(spark: SparkSession, base: str) -> DataFrame:
+def owned_changes(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Event and payment changes split into owned ones and ones to report as not found."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, store)
     return R.owned_changes(t.api_requests, t.payment_actions, t.campus_events, t.registrations)
 
 

@@ -20,6 +20,11 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
+def _texts(*texts: str, **others: T.DataType) -> T.StructType:
+    """A struct of text columns, then the others."""
+    return _struct(*[(name, _S) for name in texts], *others.items())
+
+
 USERS = _struct(
     ("id", _S), ("email", _S), ("name", _S), ("avatar_url", _S), ("auth_provider", _S),
     ("external_id", _S), ("role", _S), ("created_at", _TS), ("updated_at", _TS),
@@ -119,6 +124,21 @@ SIDE_SCHEMAS: dict[str, T.StructType] = {
         ("id", _S), ("to_email", _S), ("subject", _S), ("template", _S), ("status", _S), ("error_message", _S),
         ("registration_id", _S), ("event_id", _S), ("sent_at", _TS), ("created_at", _TS),
     ),
+    # The older generation's four tables in one: only the struct that ``source`` names is filled.
+    "old_rows": _struct(
+        ("id", _S), ("source", _S), ("created_at", _S),
+        ("student", _texts("first_name", "last_name", "email", "college", "city", "phone", "github", "linkedin", "skills")),
+        ("organizer", _texts("college_name", "email", "city", "state", "phone", "upi_id", verified=_I)),
+        ("event", _texts(
+            "organizer_id", "name", "type", "description", "college", "city", "state", "venue", "mode", "start_date", "end_date",
+            "registration_deadline", "prize_pool", "prize_1st", "prize_2nd", "prize_3rd", "tracks", "contact_email", "contact_phone",
+            "website_url", "devfolio_url", "upi_id", "status", duration_hrs=_I, min_team_size=_I, max_team_size=_I,
+            max_registrations=_I, registration_fee=_L, views=_I)),
+        ("registration", _texts(
+            "event_id", "student_id", "team_name", "team_members", "payment_status", "utr_number", "payment_screenshot",
+            "payment_time", "approved_by", "approved_at", "rejection_reason", "notes", "reg_college", "reg_city", "reg_phone",
+            "reg_year", "reg_skills", "reg_note", payment_amount=_L)),
+    ),
 }
 
 # Columns that the current schema requires to be filled, per table.

@@ -50,4 +50,4 @@ def restore_absent(live: DataFrame, saved: DataFrame) -> DataFrame:
     """Live rows plus the saved rows whose first column is absent from the live table."""
     key = live.columns[0]
     missing = saved.join(live.select(key), key, "left_anti").select(*live.columns)
-    return live.unionByName(missing)
+    return live.unionByName(missing, True)

@@ -34,9 +34,9 @@ class TableStore:
         self._writes = itertools.count()
 
     @classmethod
-    def default(cls, spark: SparkSession) -> TableStore:
-        """The store in the session's shared work folder."""
-        return cls(spark, f"{work_dir(spark)}/tables")
+    def new(cls, spark: SparkSession) -> TableStore:
+        """An empty store of its own in the session's shared work folder."""
+        return cls(spark, f"{work_dir(spark)}/tables/{uuid.uuid4().hex}")
 
     def _new_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/version={version}/run={self.run}-{next(self._writes):04d}"

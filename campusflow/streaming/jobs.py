@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators import registrations as R
-from campusflow.plans.payments import FINALIZE_GATEWAY_PAYMENTS_SQL, gateway_changes, gateway_run, overlay
+from campusflow.plans.payments import FINALIZE_GATEWAY_PAYMENTS_SQL, decide_captures, gateway_changes, overlay
 from campusflow.session import work_dir
 from campusflow.sources.schemas import SCHEMAS
 from campusflow.sources.store import TableStore
@@ -171,9 +171,8 @@ def stream_captures(
         state = {name: current_state(store, ledger, t[name], name) for name in CHANGED_TABLES}
         batch.persist()
         try:
-            run = gateway_run(
-                spark, base, store, label, webhooks=batch,
-                payments=state["payments"].select(*SCHEMAS["payments"].fieldNames()),
+            run = decide_captures(
+                t, store, label, batch, state["payments"].select(*SCHEMAS["payments"].fieldNames()),
                 decided=_finished_rows(spark, store, ledger, "decided_captures", "capture_id string"), on_arrival=True,
             )
             changes = gateway_changes(run, state["payments"].select(*SCHEMAS["payments"].fieldNames()),
