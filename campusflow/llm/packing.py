@@ -22,6 +22,7 @@ import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from campusflow.llm.tables import broadcast_if_small, corpus, staged
 
@@ -45,17 +46,34 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_MARK: max(ranks.values()) + 1})
 
 
+@cache
+def load_patient_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def token_ids(text: str | None, vocabulary: str) -> list[int]:
+    """The ids of a text; null gives none.
+
+    The fast tokenizer gives up on very long runs of white space. Such texts go to a slower one
+    with the same vocabulary, whose file lies beside the ranks.
+    """
+    try:
+        return load_tokenizer(vocabulary).encode(text or "", allowed_special="all")
+    except ValueError:
+        return load_patient_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def tokenize(documents: DataFrame, vocabulary: str, end: int) -> DataFrame:
     """Rows doc_id, source, tokens (their number) and ids: compressed 16-bit token ids, ``end`` last."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, pack = load_tokenizer(vocabulary), zstandard.ZstdCompressor(level=1)
+        pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 counts, packed = [], []
                 for text in part.column("text"):
-                    ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all") + [end], "<u2")
+                    ids = np.array(token_ids(text.as_py(), vocabulary) + [end], "<u2")
                     counts.append(len(ids))
                     packed.append(pack.compress(ids.tobytes()))
                 yield pa.RecordBatch.from_arrays(
