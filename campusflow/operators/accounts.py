@@ -298,8 +298,9 @@ def resolve_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Match provider logins to accounts by provider id, then email, in arrival order.
 
     Logins interact only through shared emails and provider ids, so they are grouped
-    into connected components of those keys (with the accounts that hold them) and
-    each component is replayed in order. Each login sees the accounts created or
+    into connected components of those keys (with the accounts that hold them).
+    Components with one email and provider id need no replay; in others, logins are
+    replayed in order. Each login sees the accounts created or
     linked before it. Returns one row per login with the account afterwards.
     """
     logins = requests.filter(F.col("kind") == "identity_login").select(
@@ -349,22 +350,58 @@ def resolve_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("ts"), "email", "external_id", "name", "avatar_url", "role",
         F.lit(None).cast("string").alias("new_id"), F.col("id").alias("user_id"),
     )
-    # A component with one login needs no replay: it is settled by joins alone. Only
-    # components where several logins interact are replayed in order.
-    sizes = login_rows.groupBy("component").agg(F.count(F.lit(1)).alias("__logins"))
-    single = login_rows.join(sizes.filter(F.col("__logins") == 1), "component", "left_semi")
-    shared = sizes.filter(F.col("__logins") > 1).select("component")
+    named = present("email")
+    # People who log in again and again with one email and provider id are settled by joins and
+    # aggregates. Only components in which different logins interact are replayed in order.
+    pairs = login_rows.filter(named).groupBy("component", "email", "external_id").agg(*_first_login(login_rows))
+    kinds = pairs.groupBy("component").agg(F.count(F.lit(1)).alias("__pairs"))
+    alike = pairs.join(kinds.filter(F.col("__pairs") == 1), "component", "left_semi")
+    mixed = kinds.filter(F.col("__pairs") > 1).select("component")
     replayed = (
-        login_rows.join(shared, "component", "left_semi")
-        .unionByName(acct_rows.join(shared, "component", "left_semi"))
+        login_rows.filter(named).join(mixed, "component", "left_semi")
+        .unionByName(acct_rows.join(mixed, "component", "left_semi"))
         .groupBy("component")
         .applyInPandas(_login_replayer(), RESOLVED_SCHEMA)
     )
-    return _resolve_single_logins(single, users).unionByName(replayed)
+    nobody = login_rows.filter(~named).select("request_id", F.lit("no_email").alias("outcome"), "ts")
+    return _resolve_repeat_logins(login_rows.filter(named), alike, users).unionByName(replayed).unionByName(nobody, True)
+
+
+_ORDER = ("ts", "request_id")
+
+
+def _first_login(logins: DataFrame) -> list[Column]:
+    """Of some logins the first one, and the first one with an avatar."""
+    order = F.struct(*_ORDER)
+    shown = F.when(F.col("avatar_url").isNotNull(), order)
+    return [F.min_by(F.struct(*logins.columns), order).alias("first"),
+            F.min_by("avatar_url", shown).alias("shown"), F.min(shown).alias("shown_at")]
+
+
+def _resolve_repeat_logins(logins: DataFrame, alike: DataFrame, users: DataFrame) -> DataFrame:
+    """Logins of components that know one email and provider id, from what the first login of each did.
+
+    It matched, linked or created the account that all later ones match. Without a provider id nothing
+    gets linked for good: each later login links again, and the first avatar given stays.
+    """
+    first = _resolve_single_logins(alike.select("first.*"), users).select(
+        F.col("request_id").alias("__first"), F.struct("outcome", "user_id", "external_id", "avatar_url", "role").alias("__r"))
+    known = alike.select("component", F.col("first.request_id").alias("__first"), "shown", "shown_at").join(first, "__first")
+    rows = logins.select("component", *_ORDER, "email", "name", "external_id").join(known, "component")
+    r = F.col("__r")
+    again = F.col("request_id") != F.col("__first")
+    open_ended = F.col("external_id").isNull() & (r["outcome"] != "matched")
+    outcome = F.when(~again, r["outcome"]).when(open_ended, F.lit("linked")).otherwise(F.lit("matched"))
+    by_now = F.when(F.struct(*_ORDER) >= F.col("shown_at"), F.col("shown"))
+    created = ~again & (r["outcome"] == "created")
+    return rows.select(
+        "request_id", outcome.alias("outcome"), r["user_id"].alias("user_id"), r["external_id"].alias("external_id"),
+        F.when(again & open_ended, F.coalesce(r["avatar_url"], by_now)).otherwise(r["avatar_url"]).alias("avatar_url"),
+        r["role"].alias("role"), F.when(created, F.col("email")).alias("email"), F.when(created, F.col("name")).alias("name"), "ts")
 
 
 def _resolve_single_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
-    """Logins alone in their component: match by provider id, else by email, with joins."""
+    """The first login of each component: match by provider id, else by email, with joins."""
     acct_cols = ["id", "external_id", "avatar_url", "role"]
     by_ext = users.filter(F.col("external_id").isNotNull()).select(
         F.col("external_id").alias("__x"), *[F.col(c).alias(f"__x_{c}") for c in acct_cols]

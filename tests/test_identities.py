@@ -77,6 +77,33 @@ def test_resolve_identities_matches_model(spark, seed, people):
     assert got_map == want
 
 
+@pytest.mark.parametrize("ext", ["x7", None])
+@pytest.mark.parametrize("held", ["nobody", "email", "email and another id", "id"])
+def test_people_who_log_in_again_are_never_replayed(spark, monkeypatch, ext, held):
+    from campusflow.operators import accounts
+
+    def replayer():
+        def refuse(key, frame):
+            raise AssertionError("replayed")
+        return refuse
+
+    monkeypatch.setattr(accounts, "_login_replayer", replayer)
+    if held == "id" and ext is None:
+        pytest.skip("no id to hold")
+    users = [] if held == "nobody" else [_user(
+        "u1", "other@mail.test" if held == "id" else "p@mail.test", ext={"email": None, "id": ext}.get(held, "x1"))]
+    # Made-up logins of one person, some without an avatar or an email.
+    reqs = [_req(i, "identity_login", {"email": email, "external_id": ext, "avatar_url": avatar, "name": f"n{i}", "requested_role": "organizer"},
+                 minute=minute)
+            for i, (email, avatar, minute) in enumerate([
+                ("p@mail.test", None, 9), ("p@mail.test", None, 3), ("p@mail.test", "b.png", 5), ("p@mail.test", "c.png", 5), ("", "d.png", 1)])]
+    want = resolve_model(users, reqs)
+    got = resolve_identities(spark.createDataFrame(reqs, API_REQUESTS), spark.createDataFrame(users, USERS)).collect()
+    new_ids = {r["user_id"]: f"new{r['request_id']}" for r in got if r["outcome"] == "created"}
+    assert {r["request_id"]: (r["outcome"], "NEW" if r["outcome"] == "created" else new_ids.get(r["user_id"], r["user_id"]),
+                              r["external_id"], r["avatar_url"], r["role"]) for r in got} == want
+
+
 def link_model(users, requests):
     holders = {u["external_id"]: u["id"] for u in users if u["external_id"]}
     known = {u["id"] for u in users}
