@@ -103,6 +103,7 @@ def admit_registrations(
     events: DataFrame,
     regs: DataFrame,
     open_statuses: Sequence[str] = OPEN_STATUSES,
+    seats: DataFrame | None = None,
 ) -> DataFrame:
     """Decide every attempt as the one-at-a-time flow would, in (ts, id) order per event.
 
@@ -115,6 +116,9 @@ def admit_registrations(
     candidates is computed over range partitions, so a popular event is spread over
     several tasks instead of being sorted in one.
 
+    ``seats`` may give the seats taken before (event_id, taken), so that ``regs`` need not be
+    counted; they are then only searched for the students who try.
+
     Returns one row per distinct attempt with its outcome and, for accepted rows, the
     payment status, amount and packed notes, plus the form columns needed to append
     the registration.
@@ -135,14 +139,14 @@ def admit_registrations(
     )
     live = rows.filter(F.coalesce(F.col("__known"), F.lit(False)) & is_open)
 
-    existing = regs.groupBy("event_id").agg(F.count(F.lit(1)).alias("__existing"))
-    registered = regs.select("event_id", "student_id").distinct().withColumn("__registered", F.lit(True))
+    taken = seats if seats is not None else regs.groupBy("event_id").agg(F.count(F.lit(1)).alias("taken"))
+    existing = taken.select("event_id", F.col("taken").alias("__existing"))
     # A student's first attempt per event, found by aggregation so no pair is sorted whole.
+    pair = ["event_id", "student_id"]
+    tried = live.groupBy(*pair).agg(F.min(F.struct("ts", "id")).alias("__first"))
+    registered = regs.select(*pair).join(tried.select(*pair), pair, "left_semi")
     firsts = (
-        live.groupBy("event_id", "student_id")
-        .agg(F.min(F.struct("ts", "id")).alias("__first"))
-        .join(registered, ["event_id", "student_id"], "left")
-        .filter(F.col("__registered").isNull())
+        tried.join(registered, pair, "left_anti")
         .select(F.col("__first.id").alias("id"), F.lit(True).alias("__candidate"))
     )
     live = (

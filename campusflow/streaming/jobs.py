@@ -43,7 +43,7 @@ def log_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
 
 # Layout of the state each job keeps beside its checkpoint; a new layout starts new folders
 # instead of resuming from state it cannot read.
-STATE_FORMAT = "4"
+STATE_FORMAT = "5"
 
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
@@ -126,23 +126,49 @@ def current_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 CHANGED_TABLES = ("payments", "registrations", "campus_events")
 
+# What earlier batches left lies in at most so many folders; the next batch makes them one.
+MOST_PARTS = 4
 
-def current_state(store: TableStore, ledger: BatchLedger, base: DataFrame, table: str) -> DataFrame:
+
+class BatchState:
+    """Rows that batches hand on to later ones, as of the last finished batch.
+
+    A batch writes only its own rows. Once they lie in ``MOST_PARTS`` folders, it folds them and its own
+    into one, so a batch reads as few folders in an old stream as in a young one.
+    """
+
+    def __init__(self, store: TableStore, ledger: BatchLedger):
+        self.store, self.ledger = store, ledger
+
+    def parts(self, table: str) -> list[str]:
+        last = self.ledger.finished()
+        return [] if last is None else self.store.parts(table, _label(last))
+
+    def read(self, table: str) -> DataFrame | None:
+        parts = self.parts(table)
+        return self.store.spark.read.parquet(*parts) if parts else None
+
+    def add(self, table: str, rows: DataFrame, label: str, fold: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Write a batch's rows; returns the folders to publish. ``fold`` merges rows that make others obsolete."""
+        parts = self.parts(table)
+        if len(parts) < MOST_PARTS:
+            return self.store.put_append(table, rows, label, parts)
+        return [self.store.put(table, fold(self.read(table).unionByName(rows)), label)]
+
+
+def latest_rows(changes: DataFrame) -> DataFrame:
+    """The last state of every changed row."""
+    return changes.groupBy("id").agg(F.max_by(F.struct(*changes.columns), "__batch").alias("__row")).select("__row.*")
+
+
+def current_state(state: BatchState, base: DataFrame, table: str) -> DataFrame:
     """A table as of the last finished batch: its stored rows overlaid with every changed row.
 
-    Batches append only the rows they change (``<table>_changes``), so a batch costs
+    Batches keep only the rows they change (``<table>_changes``), so a batch costs
     what it changes rather than a rewrite of the table; the latest change of a row wins.
     """
-    last = ledger.finished()
-    paths = store.published(f"{table}_changes")
-    chosen = [paths[_label(b)] for b in range(0, (last if last is not None else -1) + 1) if _label(b) in paths]
-    if not chosen:
-        return base
-    spark = store.spark
-    deltas = spark.read.parquet(*chosen)
-    cols = [c for c in deltas.columns if c != "__batch"]
-    latest = deltas.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("__batch")).alias("__row")).select("__row.*")
-    return overlay(base, latest)
+    changes = state.read(f"{table}_changes")
+    return base if changes is None else overlay(base, latest_rows(changes).drop("__batch"))
 
 
 def stream_captures(
@@ -161,6 +187,7 @@ def stream_captures(
     root = root or stream_root(spark, "stream_captures", base)
     store = TableStore(spark, f"{root}/tables")
     ledger = BatchLedger(store)
+    kept = BatchState(store, ledger)
     t = Tables(spark, base)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -168,22 +195,23 @@ def stream_captures(
         if last is not None and last >= batch_id:
             return
         label = _label(batch_id)
-        state = {name: current_state(store, ledger, t[name], name) for name in CHANGED_TABLES}
+        state = {name: current_state(kept, t[name], name) for name in CHANGED_TABLES}
         batch.persist()
         try:
             run = decide_captures(
                 t, store, label, batch, state["payments"].select(*SCHEMAS["payments"].fieldNames()),
-                decided=_finished_rows(spark, store, ledger, "decided_captures", "capture_id string"), on_arrival=True,
+                decided=kept.read("decided_captures"), on_arrival=True,
             )
             changes = gateway_changes(run, state["payments"].select(*SCHEMAS["payments"].fieldNames()),
                                       state["registrations"], state["campus_events"], label)
             written = {
                 name: store.put(name, changes[name], label)
-                for name in ("registration_receipts", "organizer_receipts", "unmatched_captures", "decided_captures", "payment_effects")
+                for name in ("registration_receipts", "organizer_receipts", "unmatched_captures", "payment_effects")
             }
+            written["decided_captures"] = kept.add("decided_captures", changes["decided_captures"], label, lambda rows: rows)
             for name in CHANGED_TABLES:
                 stamped = changes[name].withColumn("__batch", F.lit(batch_id).cast("bigint"))
-                written[f"{name}_changes"] = store.put(f"{name}_changes", stamped, label)
+                written[f"{name}_changes"] = kept.add(f"{name}_changes", stamped, label, latest_rows)
         finally:
             batch.unpersist()
         store.commit(label, written)
@@ -216,6 +244,10 @@ def _finished_rows(spark: SparkSession, store: TableStore, ledger: BatchLedger,
     return spark.read.schema(schema).parquet(*chosen)
 
 
+def total_seats(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("event_id").agg(F.sum("taken").alias("taken"))
+
+
 def stream_admissions(
     spark: SparkSession, base: str, root: str | None = None, restarts: int = 1,
     glob: str | None = None, max_files: int | None = None,
@@ -231,26 +263,33 @@ def stream_admissions(
     root = root or stream_root(spark, "stream_admissions", base)
     store = TableStore(spark, f"{root}/tables")
     ledger = BatchLedger(store)
+    kept = BatchState(store, ledger)
     t = Tables(spark, base)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         last = ledger.finished()
         if last is not None and last >= batch_id:
             return
-        # Registrations so far: the stored ones plus every batch's accepted rows.
-        regs = current_state(store, ledger, t.registrations, "registrations")
         label = _label(batch_id)
+        # Who is registered so far, and the seats taken: counted once, then added up batch by batch.
+        earlier, counted = kept.read("registrations_changes"), kept.read("seats")
+        pair = ["event_id", "student_id"]
+        regs = t.registrations.select(*pair) if earlier is None else t.registrations.select(*pair).union(earlier.select(*pair))
+        stored = None if counted else store.stage(
+            "stored_seats", t.registrations.groupBy("event_id").agg(F.count("*").alias("taken")), label)
         batch.persist()
         try:
-            decisions_path = store.put("admission_decisions", R.admit_registrations(batch, t.campus_events, regs), label)
+            decisions_path = store.put(
+                "admission_decisions", R.admit_registrations(batch, t.campus_events, regs, seats=total_seats(counted or stored)), label)
         finally:
             batch.unpersist()
         accepted = R.accepted_registrations(spark.read.parquet(decisions_path))
+        seats = accepted.groupBy("event_id").agg(F.count("*").alias("taken"))
         store.commit(label, {
             "admission_decisions": decisions_path,
-            "registrations_changes": store.put(
-                "registrations_changes", accepted.withColumn("__batch", F.lit(batch_id).cast("bigint")), label
-            ),
+            "registrations_changes": kept.add(
+                "registrations_changes", accepted.withColumn("__batch", F.lit(batch_id).cast("bigint")), label, latest_rows),
+            "seats": kept.add("seats", seats.union(stored) if stored else seats, label, total_seats),
         })
         ledger.mark(batch_id)
 

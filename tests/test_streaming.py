@@ -68,6 +68,53 @@ def test_stream_captures_over_several_batches(spark, tmp_path):
     assert _rows(got) == _rows(want)
 
 
+def _parts_per_batch(monkeypatch):
+    """Record how many folders each read of earlier batches' rows takes."""
+    seen = []
+    read = S.BatchState.parts
+
+    def parts(self, table):
+        found = read(self, table)
+        seen.append((self.ledger.finished(), len(found)))
+        return found
+
+    monkeypatch.setattr(S.BatchState, "parts", parts)
+    return seen
+
+
+def test_old_streams_read_as_few_folders_as_young_ones(spark, tmp_path, monkeypatch):
+    src = os.path.join(data_root(), "sf0.001")
+    want = {}
+    for job, table, column, batch in ((S.stream_admissions, "attempts", "ts", admit_registrations),
+                                      (S.stream_captures, "webhooks", "received_at", finalize_gateway_payments)):
+        dst = str(tmp_path / table)
+        _split_log(spark, src, dst, table, column, 7)
+        with monkeypatch.context() as patch:
+            seen = _parts_per_batch(patch)
+            got = job(spark, dst, root=str(tmp_path / f"{table}-state"), glob=f"{table}-part*.parquet", max_files=1, restarts=0)
+        assert _rows(got) == _rows(batch(spark, src))
+        want[table] = [max(n for last, n in seen if last == batch_id) for batch_id in range(6)]
+    assert all(max(parts) == S.MOST_PARTS == max(parts[:4]) for parts in want.values()), want
+
+
+def test_admissions_never_count_stored_registrations_again(spark, tmp_path, monkeypatch):
+    from campusflow.operators import registrations as R
+
+    src = os.path.join(data_root(), "sf0.001")
+    given, admit = [], R.admit_registrations
+
+    def spy(attempts, events, regs, **more):
+        given.append((more["seats"].inputFiles(), regs.columns))
+        return admit(attempts, events, regs, **more)
+
+    monkeypatch.setattr(S.R, "admit_registrations", spy)
+    dst = str(tmp_path / "tables")
+    _split_log(spark, src, dst, "attempts", "ts", 3)
+    S.stream_admissions(spark, dst, root=str(tmp_path / "a"), glob="attempts-part*.parquet", max_files=1, restarts=0)
+    assert len(given) == 3
+    assert not any("registrations.parquet" in path for files, _ in given for path in files)
+
+
 def test_stream_admissions_over_several_batches(spark, tmp_path):
     src = os.path.join(data_root(), "sf0.01")
     dst = str(tmp_path / "tables")
