@@ -58,10 +58,11 @@ def page_text(html: Column) -> Column:
     for pattern, put in (
         (r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->", ""),
         (r"(?i)</?(p|div|li|ul|ol|h[1-6]|br|tr|table|nav|article|section|header|footer)\b[^>]*>", "\n"),
-        (r"<[^>]*>", ""), ("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", "\""), ("&amp;", "&"), (r"\s*\n\s*", "\n"),
+        (r"<[^>]*>", ""), ("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", "\""), ("&amp;", "&"),
     ):
         html = F.regexp_replace(html, pattern, put)
-    return F.btrim(html, F.lit(WHITE))
+    lines = F.transform(F.split(html, "\n", -1), lambda line: F.btrim(line, F.lit(WHITE)))
+    return F.array_join(F.filter(lines, lambda line: line != ""), "\n")
 
 
 def clean_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from campusflow.llm.tables import corpus, staged, uniform
 
 FEATURES = 4096
 CENTROIDS = 4
-# The model is fitted on about so many texts of each language; more change it very little.
+# The model is fitted on about so many different texts of each language; more change it very little.
 TRAINING_TEXTS = 1500
 # A text is rejected below this share of the similarity that all but 1% of the training texts reach.
 REJECTION = 0.25
@@ -88,16 +88,17 @@ def cluster(vectors: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit_languages(examples: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit a model on rows (text, lang), of which about ``texts`` per language are drawn.
+    """Fit a model on rows (text, lang), of which about ``texts`` different texts per language are drawn.
 
-    Rows without text or language are left out. Without any rows the model knows no language.
+    Copies of a text count once. Rows without text or language are left out. Without any rows the model
+    knows no language.
     """
-    usable = examples.filter("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    usable = examples.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    counts = {r["lang"]: r["count"] for r in usable.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros(0, int), np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros(0))
     rate = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(min(1.0, texts / n)))])
-    drawn = staged(usable.filter(uniform(F.xxhash64("text")) < rate[F.col("lang")]).select("lang", "text"))
+    drawn = staged(usable.filter(uniform(F.col("key")) < rate[F.col("lang")]).dropDuplicates(["lang", "key"]).select("lang", "text"))
 
     def frequencies(batches):
         for batch in filter(len, batches):

@@ -108,17 +108,27 @@ def taken_words(size: Column, key: Column) -> Column:
     return (F.col("passes") * size + part).cast("long")
 
 
+def document_key(quality: Column | None, seed: int) -> Column:
+    """The place of a document in its source: better ones tend to come first.
+
+    A missing weight, or one that isn't above 0, puts a document behind practically all others.
+    """
+    weight = tidiness(F.col("text")) if quality is None else F.greatest(F.coalesce(quality.cast("double"), F.lit(0.0)), F.lit(1e-9))
+    return draw(F.col("doc_id"), F.col("text"), weight, seed)
+
+
 def mix_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.0,
-                  most: float = MOST_PASSES, seed: int = 17) -> DataFrame:
+                  most: float = MOST_PASSES, seed: int = 17, quality: Column | None = None) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
     Needs doc_id, text and source; other columns are left out. A null text has no words and is
-    never taken; a null source is a source of its own; repeated rows are drawn together. Returns
+    never taken; a null source is a source of its own; repeated rows are drawn together. ``quality`` is a
+    column of weights, such as a score of another operator; without it, texts full of symbols weigh less. Returns
     doc_id, size, source, source_size, target, taken.
     """
     rows = staged(documents.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
-        draw(F.col("doc_id"), F.col("text"), tidiness(F.col("text")), seed).alias("key")))
+        document_key(quality, seed).alias("key")))
     plan = plan_mix(rows, source_targets(rows, weights, share, most))
     joined = rows.alias("r").join(broadcast_if_small(plan).alias("p"), F.expr("r.source <=> p.source"))
     return joined.select("doc_id", "size", "r.source", "source_size", "target",
@@ -126,12 +136,12 @@ def mix_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, shar
 
 
 def mixed_corpus(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.0,
-                 most: float = MOST_PASSES, seed: int = 17) -> DataFrame:
+                 most: float = MOST_PASSES, seed: int = 17, quality: Column | None = None) -> DataFrame:
     """The documents of the mix with all their columns, a document once for each pass that takes it.
 
-    The document at which a source's budget ends is cut after the words that are left.
+    Arguments are those of ``mix_documents``. The document at which a source's budget ends is cut after the words that are left.
     """
-    size, key = word_count(F.col("text")), draw(F.col("doc_id"), F.col("text"), tidiness(F.col("text")), seed)
+    size, key = word_count(F.col("text")), document_key(quality, seed)
     rows = staged(documents.select("source", size.alias("size"), key.alias("key")))
     plan = plan_mix(rows, source_targets(rows, weights, share, most))
     plan = broadcast_if_small(plan)

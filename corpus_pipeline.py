@@ -25,18 +25,24 @@ def measured(docs: DataFrame) -> DataFrame:
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in one of the languages the corpus is labelled with.
 
-    Texts without a letter are in none. A missing language is filled in.
+    Texts without a letter are in none. A missing language is filled in. When no document has a
+    language label there is nothing to tell languages by, and all documents stay as they are.
     """
     model = language.fit_languages(docs.select("text", "lang"))
-    found = docs.withColumn("found", language.identified(spark, model, F.col("text"))).filter(~F.col("found.rejected"))
-    return found.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(docs.columns)
+    if not model.languages:
+        return docs
+    found = docs.select(F.struct("*").alias("doc"), language.identified(spark, model, F.col("text")).alias("found"))
+    return found.filter(~F.col("found.rejected")).select(
+        *[F.coalesce("doc.lang", "found.lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and documents that had no others."""
-    cleaned = boilerplate.drop_boilerplate(docs, "source")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc")
+    cleaned = boilerplate.drop_boilerplate(docs.select("source", "text", others), "source")
     emptied = (F.col("lines_removed") > 0) & (F.btrim("text") == "")
-    return measured(cleaned.filter(~F.coalesce(emptied, F.lit(False))).select(docs.columns))
+    return measured(cleaned.filter(~F.coalesce(emptied, F.lit(False))).select(
+        *["text" if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
