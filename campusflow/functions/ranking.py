@@ -15,6 +15,8 @@ even if a task is retried.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,14 @@ def _ranged(df: DataFrame, keys: Sequence[Column], partitions: int | None) -> Da
     return ranged.checkpoint(eager=True)
 
 
+def _with_slice(ranged: DataFrame, slices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to each row what ``slices`` holds for its group and partition; a NULL key is a group of its own."""
+    keys = [*by, _PID]
+    named = slices.select(*[F.col(c).alias(f"__of_{c}") for c in keys], *[c for c in slices.columns if c not in keys])
+    same = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in keys]
+    return ranged.join(named, reduce(and_, same), "inner").drop(*[f"__of_{c}" for c in keys])
+
+
 def _asc(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
@@ -64,7 +74,7 @@ def with_position(
     before = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     if by:
         offsets = stats.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-        joined = ranged.join(offsets.drop("__n"), [*by, _PID], "inner")
+        joined = _with_slice(ranged, offsets.drop("__n"), by)
     else:
         # Only one count per partition reaches the driver.
         counts = sorted((r[_PID], r["__n"], r["__first"]) for r in stats.collect())
@@ -102,7 +112,7 @@ def count_before(
     local = Window.partitionBy(*by, _PID).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, -1)
     counted = ranged.withColumn("__local", F.coalesce(F.sum("__flag").over(local), F.lit(0)))
     return (
-        counted.join(offsets, [*by, _PID], "inner")
+        _with_slice(counted, offsets, by)
         .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
         .drop(_PID, _ORD, "__offset", "__local", "__flag")
     )
@@ -129,7 +139,7 @@ def last_before(
     local = Window.partitionBy(*by, _PID).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, -1)
     seen = ranged.withColumn("__local", F.last("__val", ignorenulls=True).over(local))
     return (
-        seen.join(carry, [*by, _PID], "inner")
+        _with_slice(seen, carry, by)
         .withColumn(name, F.coalesce("__local", "__carry"))
         .drop(_PID, _ORD, "__val", "__local", "__carry")
     )

@@ -82,7 +82,10 @@ def sort_order(sort: str | None) -> list[Column]:
 def rank_events(
     events: DataFrame, sort: str | None = None, priority: Sequence[str] = PRIORITY_COLLEGES
 ) -> DataFrame:
-    """Add ``tier`` and ``position``: college tier, then boosted first, then the date order."""
+    """Add ``tier`` and ``position``: college tier, then boosted first, then the date order.
+
+    All columns are sorted along, so callers should bring only those that they show.
+    """
     tiered = events.withColumn("tier", college_tier("college", priority))
     order = [
         F.col("tier").asc(),
@@ -94,8 +97,9 @@ def rank_events(
 
 
 def event_listing(events: DataFrame, users: DataFrame) -> DataFrame:
-    ranked = rank_events(with_organizer(listed(events), users))
-    return ranked.select(
+    shown = with_organizer(listed(events), users).select(
+        "id", "name", "college", "city", "event_type", "is_boosted", "event_date", "organizer_name", "reg_count")
+    return rank_events(shown).select(
         "id", "name", "college", "city", "event_type", "is_boosted", "event_date",
         "organizer_name", "reg_count", "tier", "position",
     )
@@ -112,8 +116,10 @@ def event_search(
     sort: str | None = "newest",
 ) -> DataFrame:
     found = discover_events(events, college, city, types, fee, search)
-    ranked = rank_events(with_organizer(found, users), sort=sort)
-    return ranked.select(
+    shown = with_organizer(found, users).select(
+        "id", "name", "college", "city", "event_type", "is_paid", "organizer_name",
+        "is_boosted", "event_date", "created_at", "updated_at")
+    return rank_events(shown, sort=sort).select(
         "id", "name", "college", "city", "event_type", "is_paid", "created_at",
         "organizer_name", "tier", "position",
     )

@@ -215,11 +215,14 @@ def delete_events(
         F.col("id").alias("request_id"), "ts", "actor_id", F.col("target_id").alias("event_id")
     )
     owners = events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("__owner"))
+    # Registrations, members and payments are only looked at for the events that requests name.
+    asked = reqs.select("event_id").distinct()
+    regs = regs.select("id", "event_id").join(asked, "event_id", "left_semi")
     reg_counts = regs.groupBy("event_id").agg(F.count(F.lit(1)).alias("__regs"))
-    member_counts = members.groupBy("registration_id").agg(F.count(F.lit(1)).alias("__m")).join(
+    member_counts = members.select("registration_id").join(
         regs.select(F.col("id").alias("registration_id"), "event_id"), "registration_id", "inner"
-    ).groupBy("event_id").agg(F.sum("__m").alias("__members"))
-    by_event = payments.filter(F.col("event_id").isNotNull()).select("event_id")
+    ).groupBy("event_id").agg(F.count(F.lit(1)).alias("__members"))
+    by_event = payments.select("event_id").join(asked, "event_id", "left_semi")
     by_reg = payments.filter(F.col("registration_id").isNotNull()).select("registration_id").join(
         regs.select(F.col("id").alias("registration_id"), "event_id"), "registration_id", "inner"
     ).select("event_id")

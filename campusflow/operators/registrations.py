@@ -256,21 +256,15 @@ def review_payments(
     owner = events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("__owner"))
     reg = regs.select(
         F.col("id").alias("registration_id"), "event_id", F.col("student_id").alias("__student"),
-        F.col("payment_status").alias("__status0"), F.col("utr_number").alias("__utr0"),
-        F.col("payment_time").alias("__ptime0"), F.col("approved_by").alias("__by0"),
-        F.col("approved_at").alias("__at0"), F.col("rejection_reason").alias("__reason0"),
-        F.col("payment_screenshot").alias("__proof0"),
-    ).join(owner, "event_id", "left")
-    acts = actions.dropDuplicates(["id"]).filter(F.col("action").isin("submit", "approve", "reject"))
+        F.col("payment_status").alias("__status0"),
+    ).join(owner, "event_id", "left").drop("event_id")
+    # Payloads stay behind: only what decides an action is de-duplicated, sorted and checkpointed.
+    acts = actions.filter(F.col("action").isin("submit", "approve", "reject")).select(
+        "id", "ts", "registration_id", "actor_id", "action", "utr_number", "reason").dropDuplicates(["id"])
     acts = acts.join(reg, "registration_id", "inner").filter(
         F.when(F.col("action") == "submit", F.col("actor_id") == F.col("__student"))
         .otherwise(F.col("actor_id") == F.col("__owner"))
-    )
-    if proofs is not None:
-        keys = proofs.select(F.col("action_id").alias("id"), proof_key("action_id", "extension").alias("__proof"))
-        acts = acts.join(keys, "id", "left")
-    else:
-        acts = acts.withColumn("__proof", F.lit(None).cast("string"))
+    ).drop("__student", "__owner")
 
     decision = F.when(F.col("action") != "submit", F.col("action"))
     utr = strip("utr_number")
@@ -292,14 +286,11 @@ def review_payments(
         return F.max_by(F.struct(value.alias("v")), F.when(counted & cond, key))
 
     folded = acts.groupBy("registration_id").agg(
-        F.first("__status0").alias("__status0"), F.first("__utr0").alias("__utr0"),
-        F.first("__ptime0").alias("__ptime0"), F.first("__by0").alias("__by0"),
-        F.first("__at0").alias("__at0"), F.first("__reason0").alias("__reason0"),
-        F.first("__proof0").alias("__proof0"),
+        F.first("__status0").alias("__status0"),
         F.max_by("action", F.when(counted, key)).alias("__last"),
         last_of(is_submit, utr).alias("__utr"),
         last_of(is_submit, F.col("ts")).alias("__ptime"),
-        last_of(is_submit, F.coalesce("__proof", F.lit(""))).alias("__proof"),
+        last_of(is_submit, F.col("id")).alias("__submission"),
         last_of(~is_submit, F.when(F.col("action") == "approve", F.col("actor_id"))).alias("__by"),
         last_of(~is_submit, F.col("ts")).alias("__at"),
         last_of(
@@ -318,6 +309,18 @@ def review_payments(
     def pick(new: str, old: str) -> Column:
         return F.when(F.col(new).isNotNull(), F.col(f"{new}.v")).otherwise(F.col(old))
 
+    # Proofs and stored values are joined to the few folded rows.
+    if proofs is not None:
+        keys = proofs.select(F.col("action_id").alias("__action"), proof_key("action_id", "extension").alias("__key"))
+        folded = folded.join(keys, F.col("__submission.v") == F.col("__action"), "left")
+    else:
+        folded = folded.withColumn("__key", F.lit(None).cast("string"))
+    folded = folded.withColumn("__proof", F.when(F.col("__submission").isNotNull(), F.struct(F.coalesce("__key", F.lit("")).alias("v"))))
+    folded = folded.join(regs.select(
+        F.col("id").alias("registration_id"), F.col("utr_number").alias("__utr0"), F.col("payment_time").alias("__ptime0"),
+        F.col("approved_by").alias("__by0"), F.col("approved_at").alias("__at0"), F.col("rejection_reason").alias("__reason0"),
+        F.col("payment_screenshot").alias("__proof0"),
+    ), "registration_id")
     return folded.select(
         "registration_id", status.alias("payment_status"),
         pick("__utr", "__utr0").alias("utr_number"),

@@ -1,8 +1,8 @@
 """Roster export: one CSV file set with a header per event, in a folder keyed by event and slug.
 
-Rows are range-partitioned on (event, position) and sorted inside each task before
-the partitioned write, so every file holds its rows in position order and a very
-large roster is written by several tasks as several files of one folder. NULL is written as ``\\N`` so that it
+Rows come range-partitioned on (event, position), as numbering them leaves them, and are
+sorted inside each task before the partitioned write. So every file holds its rows in position
+order and a very large roster is written by several tasks as several files of one folder. NULL is written as ``\\N`` so that it
 stays distinct from ``''`` when the files are read back.
 """
 
@@ -42,11 +42,10 @@ def write_rosters(rows: DataFrame, path: str) -> None:
     ``path`` must not exist yet; the export never replaces files.
     """
     data_cols = [f.name for f in ROSTER_SCHEMA.fields if f.name not in ("event_id", "slug")]
-    # Range partitions on (event, position): a popular event's roster is split over
-    # several tasks, each writing its own part file (with a header) in position order.
+    # Numbering has spread a popular event over several partitions; each task writes its own
+    # part file (with a header) in position order, without another shuffle.
     (
-        rows.repartitionByRange("event_id", "position")
-        .sortWithinPartitions("event_id", "slug", "position")
+        rows.sortWithinPartitions("event_id", "slug", "position")
         .select(*data_cols, "event_id", "slug")
         .write.mode("errorifexists")
         .options(**CSV_OPTIONS)

@@ -51,3 +51,33 @@ def test_hot_groups_are_windowed_by_range_partition(spark, tmp_path):
         assert lines
         for line in lines:
             assert "__part" in line, line
+
+
+def _checkpointed(monkeypatch):
+    """Record the columns of every table that is sorted into ranges and checkpointed."""
+    from campusflow.functions import ranking
+
+    seen, ranged = [], ranking._ranged
+    monkeypatch.setattr(ranking, "_ranged", lambda df, *more: seen.append(set(df.columns)) or ranged(df, *more))
+    return seen
+
+
+def test_no_description_or_screenshot_is_checkpointed(spark, sf0001, monkeypatch):
+    from campusflow.plans import discovery, registrations
+
+    seen = _checkpointed(monkeypatch)
+    for job in (discovery.event_listing, discovery.event_search, registrations.review_payments):
+        job(spark, sf0001)
+    assert len(seen) == 3
+    wide = {"description", "special_instructions", "screenshot_base64", "payment_screenshot", "__proof0"}
+    assert not any(columns & wide or len(columns) > 14 for columns in seen), seen
+
+
+def test_rosters_are_put_in_order_once(spark, sf0001, monkeypatch, tmp_path):
+    from campusflow.plans.exports import export_rosters
+
+    calls, kind = [], type(spark.range(1))
+    ranged = kind.repartitionByRange
+    monkeypatch.setattr(kind, "repartitionByRange", lambda df, *keys: calls.append(keys) or ranged(df, *keys))
+    export_rosters(spark, sf0001, path=str(tmp_path / "rosters"))
+    assert len(calls) == 1
