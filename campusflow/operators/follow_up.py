@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusflow.functions.text import blank, strip
+from campusflow.functions.ranking import last_before
+from campusflow.functions.text import blank, empty_to_null, strip
 from campusflow.operators.discovery import listed
 from campusflow.operators.payments import CONFIRMED, capture_amounts
 
@@ -100,3 +101,24 @@ def related_events(regs: DataFrame, events: DataFrame, top: int = 5) -> DataFram
     return pairs.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= top).select(
         "event_id", "position", "related_event_id", "shared"
     )
+
+
+def registration_sources(regs: DataFrame, views: DataFrame) -> DataFrame:
+    """Registrations per event and the channel of the student's last view before registering.
+
+    A view counts however long before, up to the moment of registering; of views at one time, the one
+    with the highest id. ``unknown`` stands for a view without a channel, ``none`` for no view at all.
+    Views and registrations of a student and event are put in one order, in which each registration takes
+    the last view before it, so nobody's views are multiplied by their registrations.
+    """
+    pair = ["event_id", "student_id"]
+    seen = views.select("event_id", F.col("viewer_id").alias("student_id"), "ts", "id", F.col("source")).join(
+        regs.select(*pair), pair, "left_semi")
+    channel = F.coalesce(empty_to_null(F.lower(strip("source"))), F.lit("unknown"))
+    steps = seen.select(*pair, "ts", F.lit(0).alias("kind"), F.col("id").cast("string").alias("id"), F.col("id").alias("view_id"),
+                        channel.alias("source"), F.lit(None).cast("boolean").alias("confirmed")).unionByName(
+        regs.select(*pair, F.col("created_at").alias("ts"), F.lit(1).alias("kind"), "id", F.lit(None).cast("bigint").alias("view_id"),
+                    F.lit(None).cast("string").alias("source"), F.coalesce(F.col("payment_status").isin(*CONFIRMED), F.lit(False)).alias("confirmed")))
+    credited = last_before(steps, F.col("source"), ["ts", "kind", "view_id", "id"], pair, "credited").filter("kind = 1")
+    return credited.groupBy("event_id", F.coalesce("credited", F.lit("none")).alias("source")).agg(
+        F.count("*").alias("registrations"), F.count_if("confirmed").alias("confirmed"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from campusflow.operators.analytics import roster_rows
 from campusflow.session import work_dir
 from campusflow.sources.rosters import read_rosters, write_rosters
-from campusflow.sources.schemas import SCHEMAS
-from campusflow.sources.snapshot import export_tables, read_snapshot
+from campusflow.sources.schemas import SCHEMAS, SIDE_SCHEMAS
+from campusflow.sources.snapshot import absent_rows, export_tables, read_snapshot
 from campusflow.sources.store import TableStore
 from campusflow.sources.tables import Tables, table_profile
 
@@ -62,6 +62,27 @@ EXPORT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
 )
 
 
+def restore_snapshot(spark: SparkSession, base: str, path: str, store: TableStore | None = None) -> DataFrame:
+    """Rows that a snapshot has and the live tables lost are added; publishes the tables they belong to.
+
+    Live rows stay as they are. The whole snapshot is read before any table changes, so a value that
+    doesn't fit its column stops the job and leaves all tables alone. Returns one row per table of the
+    snapshot: rows saved, live rows before, and rows restored.
+    """
+    store = store or TableStore.new(spark)
+    t, label = Tables(spark, base, store), "restore_snapshot"
+    saved = {name: store.stage(f"saved_{name}", df, label) for name, df in read_snapshot(spark, path, SCHEMAS | SIDE_SCHEMAS).items()}
+    parts = {name: store.put_append(name, absent_rows(t[name], df), label, t.parts(name)) for name, df in saved.items()}
+    figures = ("snapshot_rows", "kept", "restored")
+    counts = [
+        df.agg(F.lit(name).alias("table_name"), *[(F.count("*") if c == figure else F.lit(0)).cast("bigint").alias(c) for c in figures])
+        for name, df in saved.items() for figure, df in zip(figures, (df, t[name], spark.read.parquet(parts[name][-1])), strict=True)]
+    report = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(*[F.sum(c).alias(c) for c in figures])
+    told = store.stage("restored_rows", report, label)
+    store.commit(label, parts)
+    return told
+
+
 def export_rosters(spark: SparkSession, base: str, path: str | None = None, store: TableStore | None = None) -> DataFrame:
     """Write one registration roster per event as CSV and return the rows read back."""
     t = Tables(spark, base, store)

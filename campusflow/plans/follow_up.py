@@ -79,3 +79,22 @@ SELECT event_id, (row_number() OVER (PARTITION BY event_id ORDER BY shared DESC,
        related_event_id, shared
 FROM p QUALIFY position <= 5
 """
+
+
+def registration_sources(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Per event and channel: the registrations whose student last saw the event through it."""
+    t = Tables(spark, base, store)
+    return U.registration_sources(t.registrations, t.view_log)
+
+
+REGISTRATION_SOURCES_SQL = r"""
+WITH v AS (SELECT DISTINCT ON (id) id, ts, event_id, viewer_id, source FROM view_log ORDER BY id),
+r AS (
+  SELECT g.event_id, g.payment_status, (
+    SELECT {'s': coalesce(nullif(regexp_replace(lower(v.source), '^\s+|\s+$', '', 'g'), ''), 'unknown')} FROM v
+    WHERE v.event_id = g.event_id AND v.viewer_id = g.student_id AND v.ts <= g.created_at ORDER BY v.ts DESC, v.id DESC LIMIT 1) AS seen
+  FROM registrations g)
+SELECT event_id, coalesce(seen.s, 'none') AS source, count(*) AS registrations,
+  count(*) FILTER (WHERE payment_status IN ('confirmed', 'free_confirmed')) AS confirmed
+FROM r GROUP BY ALL
+"""

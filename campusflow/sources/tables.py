@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campusflow.sources.json_rows import read_json
 from campusflow.sources.schemas import SCHEMAS, SIDE_SCHEMAS
 from campusflow.sources.store import TableStore
 
@@ -21,8 +22,8 @@ class SchemaMismatch(ValueError):
     """A stored table does not carry a declared column with its declared type."""
 
 
-def table_path(base: str, table: str) -> str:
-    return f"{base.rstrip('/')}/{table}.parquet"
+def table_path(base: str, table: str, kind: str = "parquet") -> str:
+    return f"{base.rstrip('/')}/{table}.{kind}"
 
 
 def _same_type(declared: T.DataType, stored: T.DataType) -> bool:
@@ -54,10 +55,16 @@ def check_schema(table: str, stored: T.StructType, declared: T.StructType) -> No
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-def load_table(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Read one raw table with its declared schema, failing on a mismatch."""
+def load_table(spark: SparkSession, base: str, table: str, kind: str = "parquet") -> DataFrame:
+    """Read one raw table with its declared schema, failing on a mismatch.
+
+    ``kind`` is ``parquet``, or ``json`` for files with one object a line. JSON has no types in a
+    footer, so there a mismatch stops the job once the row is read.
+    """
     declared = (SCHEMAS | SIDE_SCHEMAS)[table]
-    path = table_path(base, table)
+    path = table_path(base, table, kind)
+    if kind == "json":
+        return read_json(spark, path, declared)
     check_schema(table, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
 
