@@ -54,7 +54,7 @@ def usable(vector: Column, label: Column) -> Column:
 def packed(rows: DataFrame, size: int) -> DataFrame:
     """Rows (id, label, vector, positives, tops) in blocks of about ``size``, each with vectors of one width.
 
-    Numbers are stored as 64-bit ones, components as whole multiples of 1 / SCALE.
+    Components are whole multiples of 1 / SCALE, stored in 16 bits if all of a block fit.
     """
 
     def blocks(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +65,9 @@ def packed(rows: DataFrame, size: int) -> DataFrame:
             vectors = part["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
             numbers = [part["id"], part["label"], pc.list_value_length(part["tops"]), pc.list_flatten(part["positives"]), pc.list_flatten(part["tops"])]
             data = [column.to_numpy().astype("<i8").tobytes() for column in numbers]
-            data.append(np.ascontiguousarray(np.floor(SCALE * vectors).astype("<i8").T).tobytes())
+            components = np.floor(SCALE * vectors)
+            small = np.abs(components).max(initial=0) < 1 << 15
+            data.append(np.ascontiguousarray(components.astype("<i2" if small else "<i8").T).tobytes())
             yield pa.RecordBatch.from_arrays([*(pa.array([x], pa.binary()) for x in data), pa.array([width], pa.int32())], [*Block._fields, "width"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +93,10 @@ def compared(anchors: DataFrame, blocks: DataFrame, best: Callable[[Block, Block
     pairs = blocks.select(F.struct("*").alias("rows")).crossJoin(anchors.select(F.struct("*").alias("anchors"))).filter("rows.width = anchors.width")
 
     def unpacked(row: dict) -> Block:
-        *lines, components = (np.frombuffer(row[name], "<i8") for name in Block._fields)
-        return Block(*lines, components.reshape(row["width"], len(lines[0])))
+        lines = [np.frombuffer(row[name], "<i8") for name in Block._fields[:-1]]
+        numbers = row["width"] * len(lines[0])
+        kind = "<i2" if len(row["components"]) == 2 * numbers else "<i8"
+        return Block(*lines, np.frombuffer(row["components"], kind).reshape(row["width"], -1))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,14 +155,14 @@ def first_best(ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
 
 
 def bounds(rows: Block) -> tuple[np.ndarray, np.ndarray]:
-    return rows.components.min(1, initial=0), rows.components.max(1, initial=0)
+    return rows.components.min(1, initial=0).astype(np.int64), rows.components.max(1, initial=0).astype(np.int64)
 
 
 def positives_in(anchors: Block, rows: Block, count: int) -> Iterator[tuple]:
     """Each anchor's ``count`` best rows of its own label, as its positives."""
     least, greatest = bounds(rows)
     members = {label: np.flatnonzero(rows.labels == label) for label in np.unique(anchors.labels)}
-    for anchor_id, label, vector in zip(anchors.ids, anchors.labels, anchors.components.T, strict=True):
+    for anchor_id, label, vector in zip(anchors.ids, anchors.labels, anchors.components.T.astype(np.int64), strict=True):
         others = members[label][rows.ids[members[label]] != anchor_id]
         found, scores = scan(vector, rows.components, least, greatest, others, among_best(count))
         for place in first_best(rows.ids[found], scores, count):
@@ -170,7 +174,7 @@ def negatives_in(anchors: Block, rows: Block, count: int, least_percent: int) ->
     least, greatest = bounds(rows)
     strangers = {label: np.flatnonzero(rows.labels != label) for label in np.unique(anchors.labels)}
     ends = np.cumsum(anchors.counts)
-    for anchor_id, label, vector, end, number in zip(anchors.ids, anchors.labels, anchors.components.T, ends, anchors.counts, strict=True):
+    for anchor_id, label, vector, end, number in zip(anchors.ids, anchors.labels, anchors.components.T.astype(np.int64), ends, anchors.counts, strict=True):
         positives, tops = anchors.positives[end - number:end], anchors.tops[end - number:end]
         floors = -(-least_percent * tops // 100)
         found, scores = scan(vector, rows.components, least, greatest, strangers[label], in_windows(floors, tops, count))

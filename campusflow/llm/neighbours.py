@@ -11,6 +11,8 @@ length. Scores are computed again on the original vectors in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +22,6 @@ from campusflow.llm.tables import corpus, staged
 
 SHARDS = 8
 SHARD_VECTORS = 100_000
-QUERY_BLOCK = 20_000
 DEGREE = 32
 BEAM = 64
 SEARCH_BEAM = 128
@@ -136,26 +137,52 @@ def index_shard(group: pa.Table) -> pa.Table:
         "ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))})
 
 
-def search_shard(index: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best rows of one shard for each query, without the query's own."""
-    out: tuple[list, list, list] = ([], [], [])
-    if index.num_rows and queries.num_rows:
+class Shard:
+    """The graph of one shard, ready for queries."""
+
+    def __init__(self, index: pa.Table):
         index = index.sort_by("place")
-        vectors, edges = as_matrix(index.column("embedding")), as_matrix(index.column("edges"))
-        points = np.column_stack([vectors, index.column("extra").to_numpy()]).astype(np.float32)
-        ids, entry = index.column("ids").to_pylist(), np.flatnonzero(index.column("entry").to_numpy())
-        asked, own = as_matrix(queries.column("embedding")), queries.column("vec_id").to_numpy()
+        self.vectors, self.edges = as_matrix(index.column("embedding")), as_matrix(index.column("edges"))
+        self.points = np.column_stack([self.vectors, index.column("extra").to_numpy()]).astype(np.float32)
+        self.ids, self.entry = index.column("ids").to_pylist(), np.flatnonzero(index.column("entry").to_numpy(zero_copy_only=False))
+
+    def search(self, queries: pa.Table, k: int) -> pa.RecordBatch:
+        """The ``k`` best rows of the shard for each query, without the query's own."""
+        out: tuple[list, list, list] = ([], [], [])
+        asked, own = as_matrix(queries.column("embedding")), queries.column("place").to_numpy()
         for low in range(0, len(asked), POINTS_AT_ONCE):
             some = asked[low:low + POINTS_AT_ONCE].astype(np.float64)
             # Only a query's direction matters; at the points' length, distances stay comparable.
-            scale = np.linalg.norm(points[0]) / np.linalg.norm(some, axis=1, keepdims=True)
-            found, _ = beam_search(points, edges, entry, np.column_stack([some * scale, np.zeros(len(some))]).astype(np.float32), max(SEARCH_BEAM, 2 * k))
-            scores = (vectors[found].astype(np.float64) * some[:, None]).sum(2)
+            scale = np.linalg.norm(self.points[0]) / np.linalg.norm(some, axis=1, keepdims=True)
+            found, _ = beam_search(self.points, self.edges, self.entry, np.column_stack([some * scale, np.zeros(len(some))]).astype(np.float32),
+                                   max(SEARCH_BEAM, 2 * k))
+            scores = (self.vectors[found].astype(np.float64) * some[:, None]).sum(2)
             for query, places, score in zip(own[low:low + POINTS_AT_ONCE].tolist(), found.tolist(), scores.tolist(), strict=True):
-                hits = [(-s, i) for p, s in zip(places, score, strict=True) if p >= 0 for i in ids[p][:k + 1] if i != query]
+                hits = [(-s, i) for p, s in zip(places, score, strict=True) if p >= 0 for i in self.ids[p][:k + 1] if i != query]
                 for s, i in sorted(hits)[:k]:
                     out[0].append(query), out[1].append(i), out[2].append(-s)
-    return pa.table({"query_id": pa.array(out[0], pa.int64()), "vec_id": pa.array(out[1], pa.int64()), "score": pa.array(out[2], pa.float64())})
+        return pa.RecordBatch.from_arrays(
+            [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.float64())], ["query_id", "vec_id", "score"])
+
+
+def search_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Answer queries shard by shard: a shard's graph comes first, then all queries, a batch at a time."""
+    name, graph, shard = None, [], None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        keys = list(zip(*(table.column(c).to_pylist() for c in ("dims", "shard", "asked")), strict=True))
+        starts = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]]
+        for low, high in zip(starts, [*starts[1:], len(keys)], strict=True):
+            *own, asked = keys[low]
+            if own != name:
+                name, graph, shard = own, [], None
+            part = table.slice(low, high - low)
+            if not asked:
+                graph.append(part)
+            elif graph or shard:
+                shard = shard or Shard(pa.concat_tables(graph))
+                graph = []
+                yield shard.search(part, k)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shards: int = SHARDS) -> DataFrame:
@@ -173,17 +200,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
 
     vectors, queries = usable(vectors), usable(queries)
     shards = max(shards, -(-vectors.count() // SHARD_VECTORS))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     kind = vectors.schema["embedding"].dataType.simpleString()
     dealt = vectors.withColumns({"dims": F.size("embedding"), "shard": F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(shards)).cast("int")})
     index = staged(dealt.groupBy("dims", "shard").applyInArrow(
         index_shard, f"dims int, shard int, place bigint, entry boolean, extra double, embedding {kind}, edges array<bigint>, ids array<bigint>"))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = queries.select("*", F.size("embedding").alias("dims"), F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(blocks)).cast("int").alias("block"))
-    by = ("dims", "shard", "block")
-    found = index.withColumn("block", every(blocks)).groupBy(*by).cogroup(
-        asked.withColumn("shard", every(shards)).groupBy(*by)).applyInArrow(
-        lambda one, other: search_shard(one, other, k), "query_id bigint, vec_id bigint, score double")
+    # Queries go to every shard; a shard's graph travels once, however many queries there are.
+    asked = queries.select(F.size("embedding").alias("dims"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+                           F.col("vec_id").alias("place"), F.col("embedding").cast(kind).alias("embedding"), F.lit(True).alias("asked"))
+    met = index.withColumn("asked", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+    found = met.repartition(shards, "dims", "shard").sortWithinPartitions("dims", "shard", "asked").mapInArrow(
+        lambda batches: search_shards(batches, k), "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
