@@ -7,7 +7,8 @@ which common passages cause. Partners met in a list are kept when enough of all
 collide, and links are confirmed on the full sets of shingles.
 
 Documents with equal sets are one class from the start, and a list hands on no more links than
-it has members, as links only serve to connect. Long lists are compared in blocks.
+it has members, as links only serve to connect. Members of a long list first meet its centre,
+one of them; those linked to it are connected, and only the others meet all, in blocks.
 """
 
 from __future__ import annotations
@@ -106,15 +107,37 @@ def post(classes: DataFrame, matches: int) -> DataFrame:
     return met.filter(room > 0).select("id", F.explode(F.slice("lists", F.lit(1), room)).alias("list")).select("id", "list.key", "list.count")
 
 
+def around_centres(postings: DataFrame, centres: DataFrame) -> DataFrame:
+    """Lists in which the members of a long list meet nobody but its centre; columns as in_blocks adds them."""
+    met = staged(postings.join(centres, "key").filter("id != centre").select("centre", "id").distinct())
+    sizes = met.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    place = F.struct(F.col("centre").alias("key"), "one", F.lit(-1).alias("two")).alias("list")
+    members = met.join(sizes, "centre").withColumn("one", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    repeated = sizes.withColumn("one", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return members.select("id", place, F.lit(1).alias("side"), F.lit(True).alias("across")).unionByName(
+        repeated.select(F.col("centre").alias("id"), place, F.lit(0).alias("side"), F.lit(True).alias("across")))
+
+
+def mark_near(postings: DataFrame, centres: DataFrame, links: DataFrame) -> DataFrame:
+    """Add near, whether a member is linked to its list's centre or is it, and how many blocks such members and others need."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("one").alias("centre"), F.col("two").alias("id")),
+                                         F.struct(F.col("two").alias("centre"), F.col("one").alias("id"))))).distinct()
+    marked = postings.join(centres, "key").join(ends.withColumn("found", F.lit(True)), ["centre", "id"], "left").select(
+        "id", "key", (F.col("found").isNotNull() | (F.col("id") == F.col("centre"))).alias("near"))
+    needed = lambda members: F.ceil(F.count_if(members) / BLOCK).cast("int")
+    return marked.join(marked.groupBy("key").agg(needed(F.col("near")).alias("near_blocks"), needed(~F.col("near")).alias("blocks")), "key")
+
+
 def in_blocks(postings: DataFrame) -> DataFrame:
     """Split long lists into blocks; each block meets itself and, in a list of its own, every other one.
 
+    Members near their list's centre are connected already: their blocks only meet those of the others.
     Adds list (to group by), side (0 or 1; in a list of two blocks only sides are compared).
     """
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return postings.select("id", "key", blocks.alias("blocks"), own.alias("own")).select("id", "key", "own", other).select(
+    block = lambda blocks: F.pmod(F.xxhash64("id"), F.greatest(blocks, F.lit(1)))
+    own = F.when(F.col("near"), F.col("blocks") + block("near_blocks")).otherwise(block("blocks")).cast("int")
+    met = F.when(F.col("near"), F.col("blocks")).otherwise(F.col("blocks") + F.col("near_blocks"))
+    return postings.filter("blocks > 0").select("id", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other")).select(
         "id", F.struct("key", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")).alias("list"),
         (F.col("own") > F.col("other")).cast("int").alias("side"), (F.col("own") != F.col("other")).alias("across"))
 
@@ -208,23 +231,10 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def find_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Group documents whose sets of 5-word shingles are linked by a Jaccard similarity of ``similarity`` or more.
-
-    Needs doc_id and text. Words are compared without regard to the case of A-Z; a text with fewer
-    words is one shingle; null and empty texts are linked with nothing. Rows that repeat a doc_id
-    count as different documents with one name; rows without doc_id are left out. Returns doc_id,
-    n_shingles, component_id (smallest doc_id of the group) and kept (whether the row is that one).
-    """
-    matches = least_matches(similarity)
-    named = documents.filter("doc_id is not null")
-    signed = staged(sign(named))
-    by = ["n_shingles", "set_1", "set_2"]
-    classes = staged(signed.filter("n_shingles > 0").groupBy(*by).agg(
-        F.min("doc_id").alias("id"), F.min("signature").alias("signature")))
-    # A doc_id may stand for several texts; each class gets a number of its own.
-    classes = staged(classes.withColumn("doc_id", F.col("id")).withColumn("id", F.monotonically_increasing_id()))
-    lists = in_blocks(post(classes, matches)).join(classes.select("id", "n_shingles", "signature"), "id")
+def link_members(lists: DataFrame, classes: DataFrame, named: DataFrame, similarity: float) -> DataFrame:
+    """Links (one, two) that connect the members of each list that are similar enough."""
+    matches, by = least_matches(similarity), ["n_shingles", "set_1", "set_2"]
+    lists = lists.join(classes.select("id", "n_shingles", "signature"), "id")
     member = "id bigint, list struct<key: bigint, one: int, two: int>, side int, across boolean"
     members = staged(lists.repartition("list").sortWithinPartitions("list").mapInArrow(
         lambda batches: colliding(batches, similarity, matches), member))
@@ -247,8 +257,37 @@ def find_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
         broadcast_if_small(staged(wanted.select("doc_id").distinct()), BROADCAST_IDS), "doc_id", "left_semi")
     full = staged(texts.mapInArrow(sets, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, shingles binary").join(
         wanted, ["doc_id", *by]).select("id", "shingles").dropDuplicates(["id"]))
-    links = staged(members.join(full, "id").repartition("list").sortWithinPartitions("list").mapInArrow(
+    return staged(members.join(full, "id").repartition("list").sortWithinPartitions("list").mapInArrow(
         lambda batches: linked(batches, similarity), "one bigint, two bigint"))
+
+
+def find_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Group documents whose sets of 5-word shingles are linked by a Jaccard similarity of ``similarity`` or more.
+
+    Needs doc_id and text. Words are compared without regard to the case of A-Z; a text with fewer
+    words is one shingle; null and empty texts are linked with nothing. Rows that repeat a doc_id
+    count as different documents with one name; rows without doc_id are left out. Returns doc_id,
+    n_shingles, component_id (smallest doc_id of the group) and kept (whether the row is that one).
+    """
+    matches = least_matches(similarity)
+    named = documents.filter("doc_id is not null")
+    signed = staged(sign(named))
+    by = ["n_shingles", "set_1", "set_2"]
+    classes = staged(signed.filter("n_shingles > 0").groupBy(*by).agg(
+        F.min("doc_id").alias("id"), F.min("signature").alias("signature")))
+    # A doc_id may stand for several texts; each class gets a number of its own.
+    classes = staged(classes.withColumn("doc_id", F.col("id")).withColumn("id", F.monotonically_increasing_id()))
+    postings = staged(post(classes, matches))
+    short, long = postings.filter(F.col("count") <= BLOCK), postings.filter(F.col("count") > BLOCK)
+    lists = short.select("id", "key", F.lit(False).alias("near"), F.lit(0).alias("near_blocks"), F.lit(1).alias("blocks"))
+    links = None
+    if not long.isEmpty():
+        # Chosen by hash, lists with much the same members have one centre.
+        centres = staged(long.groupBy("key").agg(F.min_by("id", F.xxhash64("id")).alias("centre")))
+        links = link_members(around_centres(long, centres), classes, named, similarity)
+        lists = lists.unionByName(staged(mark_near(long, centres, links)))
+    others = link_members(in_blocks(lists), classes, named, similarity)
+    links = others if links is None else links.unionByName(others)
     # Groups are found among names: classes with one smallest doc_id belong together as well.
     name = classes.select(F.col("id"), F.col("doc_id").alias("name"))
     edges = links.join(name.withColumnsRenamed({"id": "one", "name": "a"}), "one").join(
