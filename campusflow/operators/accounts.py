@@ -58,36 +58,21 @@ def seed_users_by_email(users: DataFrame, requests: DataFrame) -> DataFrame:
     return existing.unionByName(winners)
 
 
-def intake_accounts(requests: DataFrame, users: DataFrame, legacy: bool = False) -> DataFrame:
+def intake_accounts(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Validate signups; the earliest valid signup per free email creates the account.
 
-    Current rules require name, email, college and city, and an email is taken by
-    any account. Older rules require both names of a student or the college name,
-    email, city and state of an organizer, and an email is only taken within a role.
+    Name, email, college and city are required, and an email is taken by any account.
     """
     reqs = requests.filter(F.col("kind") == "signup").select(
         F.col("id").alias("request_id"), "ts",
         F.when(_b("role") == "organizer", F.lit("organizer")).otherwise(F.lit("student")).alias("role"),
         _b("email").alias("email"), _b("name").alias("name"), _b("college").alias("college"),
         _b("city").alias("city"), _b("phone").alias("phone"), _b("organization").alias("organization"),
-        _b("first_name").alias("first_name"), _b("last_name").alias("last_name"),
-        _b("college_name").alias("college_name"), _b("state").alias("state"),
     )
-    if legacy:
-        student_ok = present("first_name") & present("last_name") & present("email") & present("college") & present("city")
-        org_ok = present("college_name") & present("email") & present("city") & present("state")
-        complete = F.when(F.col("role") == "organizer", org_ok).otherwise(student_ok)
-        reqs = reqs.withColumn(
-            "name", F.when(F.col("role") == "organizer", F.col("college_name"))
-            .otherwise(F.concat_ws(" ", "first_name", "last_name"))
-        ).withColumn("college", F.coalesce("college", "college_name"))
-        scope = ["email", "role"]
-    else:
-        complete = present("name") & present("email") & present("college") & present("city")
-        scope = ["email"]
-    taken = users.select(*scope).distinct().withColumn("__taken", F.lit(True))
-    valid = reqs.filter(complete).join(taken, scope, "left").filter(F.col("__taken").isNull())
-    firsts = valid.groupBy(*scope).agg(F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id"))
+    complete = present("name") & present("email") & present("college") & present("city")
+    taken = users.select("email").distinct().withColumn("__taken", F.lit(True))
+    valid = reqs.filter(complete).join(taken, "email", "left").filter(F.col("__taken").isNull())
+    firsts = valid.groupBy("email").agg(F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id"))
     firsts = firsts.select("request_id", F.lit(True).alias("__first"))
     rows = reqs.join(firsts, "request_id", "left")
     outcome = (

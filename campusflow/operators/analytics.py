@@ -188,60 +188,25 @@ def user_directory(users: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def event_details(
-    events: DataFrame, users: DataFrame, profiles: DataFrame | None = None,
-    regs: DataFrame | None = None, legacy: bool = False,
-) -> DataFrame:
-    """Every event of a known organizer with that organizer's name and email.
-
-    ``legacy`` gives the older detail view instead: the organizer's name, verified
-    flag and UPI id, and the event's live registration counts.
-    """
+def event_details(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Every event of a known organizer with that organizer's name and email."""
     org = users.select(
         F.col("id").alias("organizer_id"),
         F.col("name").alias("organizer_name"),
         F.col("email").alias("organizer_email"),
     )
-    if not legacy:
-        return events.join(org, "organizer_id", "inner").select(
-            "id", "name", "event_type", "college", "city", "event_date", "status",
-            "registration_fee", "views", "organizer_id", "organizer_name", "organizer_email",
-        )
-    prof = profiles.select(
-        F.col("user_id").alias("organizer_id"),
-        F.coalesce("verified", F.lit(False)).alias("organizer_verified"),
-        F.col("upi_id").alias("organizer_upi_id"),
-    )
-    counts = registration_counts(regs).withColumnRenamed("event_id", "id")
-    return (
-        events.join(org, "organizer_id", "inner")
-        .join(prof, "organizer_id", "left")
-        .join(counts, "id", "left")
-        .fillna(0, subset=["reg_count", "confirmed_count", "pending_count"])
-        .select(
-            "id", "name", "event_type", "college", "city", "event_date", "status", "registration_fee",
-            "views", "organizer_id", "organizer_name",
-            F.coalesce("organizer_verified", F.lit(False)).alias("organizer_verified"),
-            "organizer_upi_id", "reg_count", "confirmed_count", "pending_count",
-        )
+    return events.join(org, "organizer_id", "inner").select(
+        "id", "name", "event_type", "college", "city", "event_date", "status",
+        "registration_fee", "views", "organizer_id", "organizer_name", "organizer_email",
     )
 
 
-def organizer_events(events: DataFrame, regs: DataFrame | None = None, legacy: bool = False) -> DataFrame:
-    """Each organizer's events in any status, newest first.
-
-    ``reg_count`` is the stored counter, or with ``legacy`` the live count of
-    registrations in any status.
-    """
+def organizer_events(events: DataFrame) -> DataFrame:
+    """Each organizer's events in any status, newest first, with the stored count of registrations."""
     ev = events.select(
         "organizer_id", F.col("id").alias("event_id"), "name", "status", "created_at",
         F.col("current_registrations").alias("reg_count"),
     )
-    if legacy:
-        live = regs.groupBy("event_id").agg(F.count(F.lit(1)).cast("int").alias("__live"))
-        ev = ev.join(live, "event_id", "left").withColumn(
-            "reg_count", F.coalesce("__live", F.lit(0)).cast("int")
-        ).drop("__live")
     return with_position(ev, [F.col("created_at").desc_nulls_last(), "event_id"], by=["organizer_id"])
 
 

@@ -203,13 +203,11 @@ def events_after_patches(events: DataFrame, winners: DataFrame) -> DataFrame:
 
 def delete_events(
     requests: DataFrame, events: DataFrame, regs: DataFrame, members: DataFrame, payments: DataFrame,
-    legacy: bool = False,
 ) -> DataFrame:
     """Delete events by id and owner, cascading to registrations and members.
 
     A payment naming the event or one of its registrations blocks the deletion. The
     first owned, unblocked request for an event deletes it; later ones find nothing.
-    Under ``legacy`` rules any registration blocks the deletion and nothing cascades.
     """
     reqs = requests.filter((F.col("kind") == "event_delete") & F.col("target_id").isNotNull()).select(
         F.col("id").alias("request_id"), "ts", "actor_id", F.col("target_id").alias("event_id")
@@ -227,8 +225,6 @@ def delete_events(
         regs.select(F.col("id").alias("registration_id"), "event_id"), "registration_id", "inner"
     ).select("event_id")
     blockers = by_event.unionByName(by_reg)
-    if legacy:
-        blockers = blockers.unionByName(regs.select("event_id"))
     blocked = blockers.distinct().withColumn("__blocked", F.lit(True))
     rows = reqs.join(owners, "event_id", "left").join(blocked, "event_id", "left")
     owned = F.coalesce(F.col("__owner") == F.col("actor_id"), F.lit(False))

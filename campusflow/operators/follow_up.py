@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +14,10 @@ from campusflow.functions.text import blank, empty_to_null, strip
 from campusflow.operators.discovery import listed
 from campusflow.operators.payments import CONFIRMED, capture_amounts
 
+# Students of more events than this have their events compared in blocks.
+MOST_PAIRED = 1000
+BLOCK_EVENTS = 1000
+
 
 def confirmation_mails(
     regs: DataFrame, users: DataFrame, events: DataFrame, members: DataFrame, mails: DataFrame,
@@ -82,23 +90,71 @@ def audit_payments(regs: DataFrame, payments: DataFrame, webhooks: DataFrame) ->
     return by_status.unionByName(reused).unionByName(differs)
 
 
-def related_events(regs: DataFrame, events: DataFrame, top: int = 5) -> DataFrame:
+def _best_of_blocks(top: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Counts the students that the events of two blocks share and keeps the ``top`` related events of each."""
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        counted = rows["shared"].notna()
+        busy, pairs = rows[~counted], rows[counted]
+        sides = [busy[~busy["related"]], busy[busy["related"]]]
+        events, others = (np.sort(side["event_id"].unique()) for side in sides)
+        shared = np.zeros((len(events), len(others)), np.int64)
+        students = pd.Index(busy["student_id"].unique())
+        for low in range(0, len(students), BLOCK_EVENTS):
+            held = []
+            for side, names in zip(sides, (events, others), strict=True):
+                place = students.get_indexer(side["student_id"]) - low
+                here = (place >= 0) & (place < BLOCK_EVENTS)
+                held.append(np.zeros((len(names), BLOCK_EVENTS), np.float32))
+                held[-1][np.searchsorted(names, side["event_id"][here]), place[here]] = 1
+            shared += (held[0] @ held[1].T).astype(np.int64)
+        shared[np.searchsorted(events, pairs["event_id"]), np.searchsorted(others, pairs["related_event_id"])] += pairs["shared"].to_numpy(np.int64)
+        shared[events[:, None] == others[None]] = 0
+        best = np.argsort(-shared, axis=1, kind="stable")[:, :top]
+        row = np.repeat(np.arange(len(events)), best.shape[1])
+        made = pd.DataFrame({"event_id": events[row], "related_event_id": others[best.ravel()], "shared": shared[row, best.ravel()]})
+        return made[made["shared"] > 0]
+
+    return count
+
+
+def related_events(regs: DataFrame, events: DataFrame, top: int = 5, most_paired: int = MOST_PAIRED) -> DataFrame:
     """Per event, the listed events that most of its students also joined.
 
-    Pairs are made per student, so they grow with the registrations that one student
-    has, not with the size of an event, and are counted before they are shuffled.
+    Pairs are made per student and counted before they are shuffled. Students of more than
+    ``most_paired`` events would make too many; their events are compared in blocks, which
+    hand on only each event's best.
     """
     joined = regs.select("student_id", "event_id").filter("student_id IS NOT NULL").distinct().join(
         events.select(F.col("id").alias("event_id")), "event_id", "left_semi"
     )
-    others = joined.join(listed(events).select(F.col("id").alias("event_id")), "event_id", "left_semi").select(
-        "student_id", F.col("event_id").alias("related_event_id")
-    )
-    pairs = joined.join(others, "student_id").filter("event_id != related_event_id").groupBy(
+    shown = listed(events).select(F.col("id").alias("event_id"))
+    many = joined.groupBy("student_id").count().filter(F.col("count") > most_paired).select("student_id")
+    usual = joined.join(many, "student_id", "left_anti")
+    others = usual.join(shown, "event_id", "left_semi").select("student_id", F.col("event_id").alias("related_event_id"))
+    pairs = usual.join(others, "student_id").filter("event_id != related_event_id").groupBy(
         "event_id", "related_event_id"
     ).agg(F.count(F.lit(1)).alias("shared"))
-    best = Window.partitionBy("event_id").orderBy(F.desc("shared"), "related_event_id")
-    return pairs.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= top).select(
+    busy = joined.join(many, "student_id", "left_semi")
+    met = busy.select("event_id").distinct()
+    blocks = -(-met.count() // BLOCK_EVENTS)
+    if blocks:
+        block = lambda event: F.pmod(F.xxhash64(event), F.lit(blocks)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        sides = busy.select("student_id", "event_id", F.lit(False).alias("related"), block("event_id").alias("one"), every.alias("two")).unionByName(
+            busy.join(shown, "event_id", "left_semi").select(
+                "student_id", "event_id", F.lit(True).alias("related"), every.alias("one"), block("event_id").alias("two")))
+        marked = pairs.join(met.withColumn("__a", F.lit(True)), "event_id", "left").join(
+            met.select(F.col("event_id").alias("related_event_id"), F.lit(True).alias("__b")), "related_event_id", "left")
+        inside = F.coalesce(F.col("__a") & F.col("__b"), F.lit(False))
+        columns = ["event_id", "related_event_id", "shared"]
+        within = marked.filter(inside).select(*columns, block("event_id").alias("one"), block("related_event_id").alias("two"))
+        # Pairs counted before go along with the students' events; only they have a count.
+        best = sides.unionByName(within.withColumn("related", F.lit(False)), allowMissingColumns=True).groupBy("one", "two").applyInPandas(
+            _best_of_blocks(top), "event_id string, related_event_id string, shared bigint")
+        pairs = marked.filter(~inside).select(*columns).unionByName(best)
+    order = Window.partitionBy("event_id").orderBy(F.desc("shared"), "related_event_id")
+    return pairs.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= top).select(
         "event_id", "position", "related_event_id", "shared"
     )
 

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from campusflow.operators import accounts as AC
+from campusflow.operators import follow_up
 from campusflow.operators import payments as P
 from campusflow.plans import admin, payments, registrations
 from campusflow.sources.schemas import WEBHOOKS
@@ -83,3 +84,10 @@ def test_accounts_keep_what_later_logins_and_links_gave(spark):
         "request_id bigint, user_id string, outcome string, external_id string, avatar_url string",
     ).withColumn("ts", F.timestamp_seconds("request_id"))
     assert AC.users_after_links(users, links).first()["avatar_url"] == "new"
+
+
+def test_students_of_many_events_count_the_same_in_blocks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(follow_up, "BLOCK_EVENTS", 20)
+    tables = Tables(spark, sf0001)
+    want, got = (_sorted(follow_up.related_events(tables.registrations, tables.campus_events, most_paired=n)) for n in (10**6, 3))
+    assert want and got == want

@@ -13,6 +13,7 @@ from campusflow.operators import analytics as A
 from campusflow.operators import discovery as D
 from campusflow.operators import event_admin as EA
 from campusflow.operators import lifecycle as L
+from campusflow.operators import older_rules
 from campusflow.operators import payments as P
 from campusflow.operators import registrations as R
 from campusflow.sources.schemas import (
@@ -194,7 +195,7 @@ def test_delete_with_one_registration(spark):
     members = frame(spark, TEAM_MEMBERS, [dict(id="m", registration_id="r", name="M", email="m@x")])
     none = frame(spark, PAYMENTS, [])
     paid = frame(spark, PAYMENTS, [dict(id="p", user_id="s", registration_id="r", type="registration", amount=1)])
-    assert EA.delete_events(reqs, ev, regs, members, none, legacy=True).first()["outcome"] == "blocked"
+    assert older_rules.delete_events(reqs, ev, regs).first()["outcome"] == "blocked"
     row = EA.delete_events(reqs, ev, regs, members, none).first()
     assert (row["outcome"], row["registrations_removed"], row["members_removed"]) == ("deleted", 1, 1)
     assert EA.delete_events(reqs, ev, regs, members, paid).first()["outcome"] == "blocked"
