@@ -33,12 +33,14 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def log_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """A file stream of one log table in ``folder``, with its declared schema.
 
-    ``glob`` selects the table's files inside the folder (``<table>.parquet`` by default).
+    ``glob`` selects the table's files inside the folder (``<table>.parquet`` by default). What it
+    selects may be single files or folders of part files.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob or f"{table}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # The braces make the path a pattern, and a stream takes a single file only by a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/{glob or f'{table}{{.parquet}}'}")
 
 
 # Layout of the state each job keeps beside its checkpoint; a new layout starts new folders

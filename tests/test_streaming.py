@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from campusflow.plans.payments import finalize_gateway_payments
 from campusflow.plans.registrations import admit_registrations
+from campusflow.sources.schemas import SCHEMAS
 from campusflow.sources.store import TableStore
 from campusflow.streaming import jobs as S
 from conftest import data_root
@@ -26,6 +27,14 @@ def test_stream_views_equals_distinct_count(spark, tmp_path):
     assert _rows(again) == _rows(want)
 
 
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    # Made-up views: five ids, three of them logged twice.
+    views = [(i % 5, None, f"e{i % 5 % 2}", None, None) for i in range(8)]
+    spark.createDataFrame(views, SCHEMAS["view_log"]).repartition(3).write.parquet(str(tmp_path / "view_log.parquet"))
+    got = S.stream_views(spark, str(tmp_path), root=str(tmp_path / "v"))
+    assert _rows(got) == [("e0", "3"), ("e1", "2")]
+
+
 def test_stream_admissions_equals_batch(spark, tmp_path):
     base = os.path.join(data_root(), "sf0.001")
     got = S.stream_admissions(spark, base, root=str(tmp_path / "a"))
