@@ -104,6 +104,7 @@ def admit_registrations(
     regs: DataFrame,
     open_statuses: Sequence[str] = OPEN_STATUSES,
     seats: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Decide every attempt as the one-at-a-time flow would, in (ts, id) order per event.
 
@@ -117,13 +118,14 @@ def admit_registrations(
     several tasks instead of being sorted in one.
 
     ``seats`` may give the seats taken before (event_id, taken), so that ``regs`` need not be
-    counted; they are then only searched for the students who try.
+    counted; they are then only searched for the students who try. ``distinct`` tells that no
+    attempt comes twice, so that copies need not be looked for in each step that reads them.
 
     Returns one row per distinct attempt with its outcome and, for accepted rows, the
     payment status, amount and packed notes, plus the form columns needed to append
     the registration.
     """
-    tries = attempts.dropDuplicates(["id"])
+    tries = attempts if distinct else attempts.dropDuplicates(["id"])
     ev = events.select(
         F.col("id").alias("event_id"),
         F.col("status").alias("__status"),
@@ -137,24 +139,22 @@ def admit_registrations(
         "outcome",
         F.when(F.col("__known").isNull(), F.lit("not_found")).otherwise(F.lit("not_open")),
     )
-    live = rows.filter(F.coalesce(F.col("__known"), F.lit(False)) & is_open)
 
     taken = seats if seats is not None else regs.groupBy("event_id").agg(F.count(F.lit(1)).alias("taken"))
     existing = taken.select("event_id", F.col("taken").alias("__existing"))
+    # The seats taken join the events, which are few, so that the attempts are dealt out by event only once.
+    open_events = ev.filter(is_open)
+    live = tries.join(
+        open_events.join(existing, "event_id", "left").withColumn("__existing", F.coalesce("__existing", F.lit(0))), "event_id")
     # A student's first attempt per event, found by aggregation so no pair is sorted whole.
     pair = ["event_id", "student_id"]
-    tried = live.groupBy(*pair).agg(F.min(F.struct("ts", "id")).alias("__first"))
+    tried = tries.join(open_events, "event_id", "left_semi").groupBy(*pair).agg(F.min(F.struct("ts", "id")).alias("__first"))
     registered = regs.select(*pair).join(tried.select(*pair), pair, "left_semi")
     firsts = (
         tried.join(registered, pair, "left_anti")
         .select(F.col("__first.id").alias("id"), F.lit(True).alias("__candidate"))
     )
-    live = (
-        live.join(firsts, "id", "left")
-        .withColumn("__candidate", F.coalesce("__candidate", F.lit(False)))
-        .join(existing, "event_id", "left")
-        .withColumn("__existing", F.coalesce("__existing", F.lit(0)))
-    )
+    live = live.join(firsts, "id", "left").withColumn("__candidate", F.coalesce("__candidate", F.lit(False)))
     live = count_before(live, "__candidate", ["ts", "id"], ["event_id"], "__before")
     cap = F.col("__cap")
     full = cap.isNotNull() & (cap > 0) & ((F.col("__existing") + F.col("__before")) >= cap)

@@ -18,7 +18,9 @@ def admit_registrations(spark: SparkSession, base: str, store: TableStore | None
     """
     t = Tables(spark, base, store)
     store = store or TableStore.new(spark)
-    decisions = R.admit_registrations(t.attempts, t.campus_events, t.registrations)
+    # Several steps read the attempts, so copies are dropped once and not in each of them.
+    tries = store.stage("distinct_attempts", t.attempts.dropDuplicates(["id"]), "admit_registrations")
+    decisions = R.admit_registrations(tries, t.campus_events, t.registrations, distinct=True)
     decided = store.stage("admission_decisions", decisions, "admit_registrations")
     new_rows = R.accepted_registrations(decided)
     # Appended: the published version is the stored registrations plus the new rows.

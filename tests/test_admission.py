@@ -82,3 +82,21 @@ def test_admission_matches_sequential_model(spark, seed):
     ).select("attempt_id", "outcome").collect()
     assert {r["attempt_id"]: r["outcome"] for r in got} == want
     assert len(got) == len(want)
+
+
+def test_copies_of_attempts_are_dropped_once(spark, tmp_path, monkeypatch):
+    from campusflow.plans import registrations
+    from campusflow.sources.store import TableStore
+
+    # Made-up attempts: each of four was sent twice; the event has two seats, one of them taken.
+    tries = [{f.name: None for f in ATTEMPTS.fields} | {"id": i, "ts": T0 + dt.timedelta(seconds=i), "event_id": "e", "student_id": f"s{i}"}
+             for i in range(4)]
+    tables = {"attempts": (tries * 2, ATTEMPTS), "campus_events": ([_event_row("e", "live", 2)], CAMPUS_EVENTS),
+              "registrations": ([_reg_row(0, "e", "s9")], REGISTRATIONS)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    given, admit = [], registrations.R.admit_registrations
+    monkeypatch.setattr(registrations.R, "admit_registrations", lambda tries, *more, **named: given.append(tries) or admit(tries, *more, **named))
+    decided = registrations.admit_registrations(spark, str(tmp_path), TableStore(spark, str(tmp_path / "store")))
+    assert given[0].count() == 4
+    assert sorted((r["attempt_id"], r["outcome"]) for r in decided.collect()) == [(0, "accepted"), (1, "full"), (2, "full"), (3, "full")]
