@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusflow.plans.exports import export_rosters
+from campusflow.sources import rosters
 from campusflow.sources.rosters import read_rosters
 from campusflow.sources.schemas import SCHEMAS
 from campusflow.sources.snapshot import export_tables, read_snapshot, restore_absent, saved_at
@@ -62,6 +63,42 @@ def test_roster_files_are_in_position_order(spark, tmp_path):
     assert _multiset(back.select(*rows.columns)) == _multiset(rows)
 
 
+def _contents(root):
+    """Every visible file under ``root``: its bytes by folder, part files of one folder in order."""
+    found = {}
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if not f.startswith((".", "_"))):
+            with open(os.path.join(folder, name), "rb") as file:
+                found.setdefault(os.path.relpath(folder, root), []).append(file.read())
+    return found
+
+
+def test_roster_files_on_disk_equal_those_of_other_storage(spark, tmp_path):
+    # Names and ids are made up for the test: they hold every character that CSV or a folder name must escape.
+    odd = ["a,b", 'say "hi"', "two\nlines", "cr\rhere", " blanks ", "", None, "\\N", "back\\slash", '\\"', "Zoë 李", "#1", "'"]
+    made = [(i + 1, f"r{i}", text, text, text, text, text, text or "", "paid", event, "made-up")
+            for event in ("e1", "a/b:c=%d", "x [1]{2}^*?#'\"\\", "e 2") for i, text in enumerate(odd)]
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rosters.ROSTER_SCHEMA if f.name != "registration_date")
+    rows = spark.createDataFrame(made, kinds).withColumn("registration_date", F.expr("timestamp_micros(1700000000123456 + position)"))
+    disk, other = str(tmp_path / "disk"), str(tmp_path / "other")
+    one = rows.repartition(3, "event_id")
+    rosters.write_rosters(one, disk)
+    rosters._write_remote(one.sortWithinPartitions("event_id", "slug", "position").select(*rosters.ROSTER_SCHEMA.names), other)
+    assert _contents(disk) == _contents(other)
+    assert len(_contents(disk)) == 4
+    assert _multiset(read_rosters(spark, disk)) == _multiset(read_rosters(spark, other))
+
+
+def test_a_roster_costs_one_new_file(spark, sf0001, tmp_path):
+    """On a mounted disk each new file may cost a process, so none is made beside the rosters."""
+    out = str(tmp_path / "rosters")
+    export_rosters(spark, sf0001, path=f"file:{out}")
+    made = [f for folder, _, files in os.walk(out) if folder != out for f in files]
+    assert made and all(f.endswith(".csv") for f in made)
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    assert os.listdir(tmp_path) == ["rosters"]
+
+
 def test_store_publishes_current_version(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write("t", spark.range(3), "a")
